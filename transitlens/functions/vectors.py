@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .sqltext import balanced_sum, double_literal, ident
+from .sqltext import double_literal
 
 
 def sum_of(terms: Sequence[Column]) -> Column:
@@ -23,19 +23,21 @@ def sum_of(terms: Sequence[Column]) -> Column:
     return terms[0]
 
 
-def squared_distance_sql(names: Sequence[str], centre: Sequence[float]) -> str:
-    """SQL: squared Euclidean distance between named columns and a fixed point.
+def array_literal_sql(values: Sequence[float]) -> str:
+    return "array(" + ", ".join(double_literal(v) for v in values) + ")"
 
-    Written out as flat arithmetic, so it compiles into the scan's generated
-    code instead of running an interpreted lambda per element.
+
+def squared_distance_sql(vec: str, centre: Sequence[float]) -> str:
+    """SQL: squared Euclidean distance between the array column ``vec`` and a fixed point.
+
+    Elements past the shorter of the two count as missing (null) - callers
+    check lengths.  The centre is one array literal, so the expression stays
+    small however long the vectors are.
     """
-    if len(names) != len(centre):
-        raise ValueError(f"vector has {len(names)} entries, centre has {len(centre)}")
-    terms = []
-    for n, c in zip(names, centre):
-        d = f"({ident(n)} - {double_literal(c)})"
-        terms.append(f"({d} * {d})")
-    return balanced_sum(terms)
+    return (
+        f"aggregate(zip_with({vec}, {array_literal_sql(centre)}, (x, c) -> (x - c) * (x - c)), "
+        f"0.0D, (acc, d) -> acc + d)"
+    )
 
 
 def nearest_sql(distances: Sequence[tuple[int, str]]) -> str:

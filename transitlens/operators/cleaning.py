@@ -1,79 +1,51 @@
 """Cleaning the delivered weekly activity export into numeric slot vectors.
 
 The export is wide: a key plus one text column per weekday-hour slot.  The
-cleaning is a single projection (no shuffle): each cell is trimmed and read
-as a plain decimal number, and anything else - null, blank, ``x``, ``NaN`` -
-becomes 0.0.  Slot values are kept as separate double columns ``s0 ... sN``
-so distance and sum expressions stay flat arithmetic inside whole-stage
-code generation; ``slots_array_sql`` packs them when an array is wanted.
+cleaning is a single projection (no shuffle) that reads each cell as a plain
+decimal number - anything else, null, blank, ``x``, ``NaN``, becomes 0.0 -
+and packs the slots into one ``array<double>`` column in export order.  A
+single array column keeps every later operator narrow (Spark's whole-stage
+code generation gives up on plans wider than ``spark.sql.codegen.maxFields``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import clean_count_sql, is_blank_sql, parse_decimal_sql
-from ..functions.sqltext import balanced_sum, ident, string_literal
+from ..functions.sqltext import ident, string_literal
 from .layout import WeekLayout, layout_of
 
 
-def slot_name(pos: int) -> str:
-    return f"s{pos}"
-
-
-def slot_names(size: int) -> list[str]:
-    return [slot_name(p) for p in range(size)]
-
-
-def slot_cols(size: int) -> list[Column]:
-    return [F.col(n) for n in slot_names(size)]
-
-
 def clean_export(df: DataFrame, layout: WeekLayout | None = None, key: str = "cardId") -> tuple[DataFrame, WeekLayout]:
-    """``(card_id, s0 ... s{n-1})`` with every slot cell cleaned to a double."""
+    """``(card_id, slots array<double>)`` with every slot cell cleaned, in export column order."""
     layout = layout or layout_of(df, key=key)
-    exprs = [f"{ident(layout.key)} AS card_id"]
-    exprs += [f"{clean_count_sql(ident(s.column_name))} AS {slot_name(s.pos)}" for s in layout.slots]
-    return df.selectExpr(*exprs), layout
+    cells = ", ".join(clean_count_sql(ident(s.column_name)) for s in layout.slots)
+    return df.selectExpr(f"{ident(layout.key)} AS card_id", f"array({cells}) AS slots"), layout
 
 
-def slots_array_sql(size: int) -> str:
-    return "array(" + ", ".join(slot_names(size)) + ")"
-
-
-def slot_total_sql(size: int) -> str:
-    return balanced_sum(slot_names(size))
-
-
-def export_vectors(df: DataFrame, key: str = "cardId") -> tuple[DataFrame, WeekLayout]:
-    """``(card_id, slots array<double>)`` in export column order."""
-    wide, layout = clean_export(df, key=key)
-    return wide.selectExpr("card_id", f"{slots_array_sql(layout.size)} AS slots"), layout
+def vector_sum_sql(vec: str) -> str:
+    return f"aggregate({vec}, 0.0D, (acc, x) -> acc + x)"
 
 
 def cell_classes(df: DataFrame, layout: WeekLayout) -> DataFrame:
     """Per slot column: counts of null, blank, unreadable and number cells.
 
-    One global aggregate with three conditional counts per column, so the
-    table is read once and only one partial row per task is shuffled.
+    Cells are unpivoted to ``(pos, cell)`` and counted per position; partial
+    aggregation leaves one row per task and slot before the shuffle.
     """
-    aggs = [F.expr("count(1) AS rows")]
-    for s in layout.slots:
-        c = ident(s.column_name)
-        aggs += [
-            F.expr(f"count_if({c} IS NULL) AS n{s.pos}"),
-            F.expr(f"count_if({is_blank_sql(c)}) AS e{s.pos}"),
-            F.expr(f"count_if(({parse_decimal_sql(c)}) IS NOT NULL) AS v{s.pos}"),
-        ]
-    counts = df.agg(*aggs)
-    entries = ", ".join(
-        f"named_struct('pos', {s.pos}, 'column_name', {string_literal(s.column_name)}, "
-        f"'null_cells', n{s.pos}, 'empty_cells', e{s.pos}, "
-        f"'bad_cells', rows - n{s.pos} - e{s.pos} - v{s.pos}, 'number_cells', v{s.pos})"
+    cells = ", ".join(
+        f"named_struct('pos', {s.pos}, 'column_name', {string_literal(s.column_name)}, 'cell', {ident(s.column_name)})"
         for s in layout.slots
     )
-    return counts.selectExpr(f"inline(array({entries}))")
+    long = df.selectExpr(f"inline(array({cells}))")
+    return long.groupBy("pos", "column_name").agg(
+        F.expr("count_if(cell IS NULL) AS null_cells"),
+        F.expr(f"count_if({is_blank_sql('cell')}) AS empty_cells"),
+        F.expr(f"count_if(cell IS NOT NULL AND NOT {is_blank_sql('cell')} AND ({parse_decimal_sql('cell')}) IS NULL) AS bad_cells"),
+        F.expr(f"count_if(({parse_decimal_sql('cell')}) IS NOT NULL) AS number_cells"),
+    )
 
 
 def duplicate_keys(df: DataFrame, key: str = "cardId") -> DataFrame:

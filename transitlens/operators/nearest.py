@@ -1,9 +1,9 @@
 """Nearest-centre scoring against a fixed, small set of centres.
 
 Centres are model-sized (a handful of vectors), so they are read once to the
-driver behind an explicit size check and compiled into the scoring
-expression as literals.  Scoring is then a narrow projection over the data:
-no join, no broadcast of data that grows, and no shuffle.
+driver behind an explicit size check and written into the scoring expression
+as array literals.  Scoring is then a narrow projection over the data: no
+join, no broadcast of data that grows, and no shuffle.
 """
 
 from __future__ import annotations
@@ -33,12 +33,12 @@ def collect_centres(
     return out
 
 
-def nearest_centre_sql(names: Sequence[str], centres: Sequence[tuple[int, Sequence[float]]]) -> str:
+def nearest_centre_sql(vec: str, centres: Sequence[tuple[int, Sequence[float]]]) -> str:
     """SQL struct ``(distance, cluster)``: nearest centre by squared distance, ties to the lower id."""
-    return nearest_sql([(cid, squared_distance_sql(names, vec)) for cid, vec in centres])
+    return nearest_sql([(cid, squared_distance_sql(vec, c)) for cid, c in centres])
 
 
-def assign(df: DataFrame, names: Sequence[str], centres: Sequence[tuple[int, Sequence[float]]], keep: Sequence[str]) -> DataFrame:
-    """``keep`` columns plus ``cluster`` and ``distance`` for every row."""
-    best = df.selectExpr(*keep, f"{nearest_centre_sql(names, centres)} AS best")
+def assign(df: DataFrame, vec: str, centres: Sequence[tuple[int, Sequence[float]]], keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus ``cluster`` and ``distance`` for every row of the array column ``vec``."""
+    best = df.selectExpr(*keep, f"{nearest_centre_sql(vec, centres)} AS best")
     return best.selectExpr(*keep, "best.cluster AS cluster", "best.distance AS distance")

@@ -1,58 +1,78 @@
 """Per-segment slot statistics: sizes, slot totals, means and shares.
 
-Everything comes from one grouped aggregate over the assigned rows: a row
-count and one sum per slot.  The aggregate is partial on the map side, so
-only one buffer row per task and segment crosses the shuffle, however many
-rows a segment holds.  Means divide by the segment's row count, so rows
-without trips in a slot stay in the denominator.
+Labelled vectors are unpivoted to ``(cluster, pos, x)`` and summed per
+cluster and slot.  The aggregate is partial on the map side, so at most one
+buffer row per task, segment and slot crosses the shuffle, however many rows
+a segment holds.  Means divide by the segment's row count, so rows without
+trips in a slot stay in the denominator.  The results are model-sized
+(segments x slots) and are reshaped with small per-segment collections.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ..functions.sqltext import balanced_sum
-from .cleaning import slot_names
 from .layout import WeekLayout
 from .reshape import explode_week, week_array_sql
 
 
-def slot_sums(assigned: DataFrame, size: int, key: str = "cluster") -> DataFrame:
-    """``(key, n, t0 ... t{size-1})``: rows and slot totals per group."""
-    return assigned.groupBy(key).agg(
-        F.expr("count(1) AS n"), *[F.expr(f"sum({s}) AS t{p}") for p, s in enumerate(slot_names(size))]
-    )
+def slot_sums(labelled: DataFrame, vec: str = "slots", key: str = "cluster") -> DataFrame:
+    """``(key, pos, n, total)``: rows and the slot's total per group and slot position."""
+    exploded = labelled.selectExpr(key, f"posexplode({vec}) AS (pos, x)")
+    return exploded.groupBy(key, "pos").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("total")
+    ).select(F.col(key).cast("int").alias(key), F.col("pos").cast("int").alias("pos"), "n", "total")
 
 
-def _long(sums: DataFrame, size: int, value_sql, name: str, key: str = "cluster", with_n: bool = False) -> DataFrame:
-    entries = ", ".join(f"named_struct('pos', {p}, '{name}', {value_sql(p)})" for p in range(size))
-    keep = [f"CAST({key} AS INT) AS {key}"] + (["n"] if with_n else [])
-    return sums.selectExpr(*keep, f"inline(array({entries}))")
+def group_sizes(sums: DataFrame, key: str = "cluster") -> DataFrame:
+    return sums.groupBy(key).agg(F.max("n").alias("n"))
 
 
-def slot_totals_long(sums: DataFrame, size: int, key: str = "cluster") -> DataFrame:
-    return _long(sums, size, lambda p: f"t{p}", "total", key)
+def slot_totals_long(sums: DataFrame, key: str = "cluster") -> DataFrame:
+    return sums.select(key, "pos", "total")
 
 
-def slot_means_long(sums: DataFrame, size: int, key: str = "cluster") -> DataFrame:
-    return _long(sums, size, lambda p: f"t{p} / n", "mean", key, with_n=True)
+def slot_means_long(sums: DataFrame, key: str = "cluster") -> DataFrame:
+    return sums.select(key, "n", "pos", (F.col("total") / F.col("n")).alias("mean"))
 
 
-def slot_shares_long(sums: DataFrame, size: int, key: str = "cluster") -> DataFrame:
+def slot_shares_long(sums: DataFrame, key: str = "cluster") -> DataFrame:
     """Mean profile rescaled by its fixed total, so shares sum to 1; null when the total is 0."""
-    with_total = sums.selectExpr("*", f"{balanced_sum([f't{p} / n' for p in range(size)])} AS grand")
-    return _long(with_total, size, lambda p: f"try_divide(t{p} / n, grand)", "share", key)
+    mean = F.col("total") / F.col("n")
+    grand = F.sum(mean).over(Window.partitionBy(key))
+    return sums.select(key, "pos", F.try_divide(mean, grand).alias("share"))
+
+
+def _slot_map(sums: DataFrame, value, key: str) -> DataFrame:
+    return sums.groupBy(key).agg(
+        F.max("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("pos", value))).alias("m")
+    )
+
+
+def mean_vectors(sums: DataFrame, size: int, key: str = "cluster") -> DataFrame:
+    """``(key, n, mean array<double>)`` in slot order; each group collects ``size`` entries."""
+    grouped = _slot_map(sums, F.col("total") / F.col("n"), key)
+    return grouped.selectExpr(key, "n", f"transform(sequence(0, {size - 1}), p -> coalesce(m[p], 0.0D)) AS mean")
+
+
+def week_totals(sums: DataFrame, layout: WeekLayout, key: str = "cluster") -> DataFrame:
+    """``(key, n, day, hour, total)``: each group's slot totals over the 168 hours, 0.0 where no slot."""
+    grouped = _slot_map(sums, F.col("total"), key)
+    week = week_array_sql([f"coalesce(m[{p}], 0.0D)" for p in range(layout.size)], layout)
+    return explode_week(grouped, week, [key, "n"], "total")
 
 
 def mean_week(sums: DataFrame, layout: WeekLayout, key: str = "cluster") -> DataFrame:
     """``(key, n, day, hour, value)``: each group's mean slot value over the 168 hours."""
-    means = [f"t{p} / n" for p in range(layout.size)]
-    framed = sums.selectExpr(f"CAST({key} AS INT) AS {key}", "n", f"{week_array_sql(means, layout)} AS week")
-    return explode_week(framed, "week", [key, "n"])
+    totals = week_totals(sums, layout, key)
+    return totals.select(key, "n", "day", "hour", (F.col("total") / F.col("n")).alias("value"))
 
 
-def mean_slots_array(sums: DataFrame, size: int, key: str = "cluster") -> DataFrame:
-    """``(cluster, n, mean array<double>)``."""
-    means = ", ".join(f"t{p} / n" for p in range(size))
-    return sums.selectExpr(f"CAST({key} AS INT) AS {key}", "n", f"array({means}) AS mean")
+def week_lines(week: DataFrame, key: str = "cluster", sep: str = "\t") -> DataFrame:
+    """``(key, day, line)`` from ``(key, day, hour, value)``: 24 hourly values per line."""
+    grouped = week.groupBy(key, "day").agg(F.array_sort(F.collect_list(F.struct("hour", "value"))).alias("h"))
+    return grouped.select(
+        key, "day", F.array_join(F.transform("h", lambda s: s["value"].cast("string")), sep).alias("line")
+    )

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from .layout import HOURS_PER_WEEK, WeekLayout
 
@@ -35,27 +34,3 @@ def explode_week(df: DataFrame, week_sql: str, keep: Sequence[str], value_name:
         "CAST(week_hour % 24 AS INT) AS hour",
         value_name,
     )
-
-
-def week_grid_lines(df: DataFrame, week_col: str, keep: Sequence[str], sep: str = "\t") -> DataFrame:
-    """Seven text lines per row, Monday first: the day's 24 values joined by ``sep``."""
-    sep_sql = "'" + sep.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    days = ", ".join(
-        f"named_struct('day', {d}, 'line', array_join(transform(slice({week_col}, {d * 24 + 1}, 24), "
-        f"v -> CAST(v AS STRING)), {sep_sql}))"
-        for d in range(7)
-    )
-    return df.selectExpr(*keep, f"inline(array({days}))")
-
-
-def slot_vector_from_counts(df: DataFrame, key: str, pos_col: str, count_col: str, size: int) -> DataFrame:
-    """Pack long ``(key, pos, count)`` rows into wide ``(key, s0 ... s{size-1})`` doubles.
-
-    Uses ``pivot`` with the full list of positions, so missing positions exist
-    as columns and are filled with 0.0.  Each key holds at most ``size`` rows
-    at this point, so a key with very many source rows is not a hot group.
-    """
-    wide = df.groupBy(key).pivot(pos_col, list(range(size))).agg(F.sum(count_col))
-    return wide.selectExpr(
-        key, *[f"coalesce(CAST(`{p}` AS DOUBLE), 0.0D) AS s{p}" for p in range(size)]
-    )

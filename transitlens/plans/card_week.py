@@ -5,27 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.sqltext import balanced_sum
-from ..operators import cleaning, layout as layout_ops, reshape
+from ..functions.vectors import l1_normalize
+from ..operators import cleaning, layout as layout_ops, profiles, reshape
+from ..operators.partitioning import spread
 from ..sources.tables import read_table
 from ..session import fresh_output
 
 
-def _export(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "card_week")
+def _export(spark: SparkSession, base: str, spread_rows: bool = True) -> DataFrame:
+    df = read_table(spark, base, "card_week")
+    return spread(df) if spread_rows else df
 
 
 def card_slot_layout(spark: SparkSession, base: str) -> DataFrame:
     """Slot position, column name, weekday and hour of every slot column, from the schema."""
-    lay = layout_ops.layout_of(_export(spark, base))
-    return lay.to_frame(spark)
+    return layout_ops.layout_of(_export(spark, base, False)).to_frame(spark)
 
 
 def card_week_long(spark: SparkSession, base: str) -> DataFrame:
     """Every export row as 168 rows of (day, hour, cleaned trips), 0.0 for hours without a column."""
-    wide, lay = cleaning.clean_export(_export(spark, base))
-    week = reshape.week_array_sql(cleaning.slot_names(lay.size), lay)
-    return reshape.explode_week(wide, week, ["card_id"], "trips")
+    vectors, lay = cleaning.clean_export(_export(spark, base))
+    week = reshape.week_array_sql([f"get(slots, {p})" for p in range(lay.size)], lay)
+    return reshape.explode_week(vectors, week, ["card_id"], "trips")
 
 
 def card_week_dirty_cells(spark: SparkSession, base: str) -> DataFrame:
@@ -36,49 +37,39 @@ def card_week_dirty_cells(spark: SparkSession, base: str) -> DataFrame:
 
 def card_week_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Card numbers held by several rows, with the number of distinct row variants."""
-    return cleaning.duplicate_keys(_export(spark, base))
+    return cleaning.duplicate_keys(_export(spark, base, False))
 
 
 def card_week_sample(spark: SparkSession, base: str, n: int = 1000) -> DataFrame:
     """A working sample of n cleaned vectors; a plain row limit, as used before trial fits."""
-    vectors, _ = cleaning.export_vectors(_export(spark, base))
+    vectors, _ = cleaning.clean_export(_export(spark, base, False))
     return vectors.limit(n)
 
 
 def card_week_l1_shares(spark: SparkSession, base: str) -> DataFrame:
     """Each card's slots divided by the sum of their absolute values (all-zero rows stay zero)."""
-    wide, lay = cleaning.clean_export(_export(spark, base))
-    names = cleaning.slot_names(lay.size)
-    normed = wide.selectExpr("card_id", *names, f"{balanced_sum([f'abs({n})' for n in names])} AS _l1")
-    shares = ", ".join(f"CASE WHEN _l1 = 0 THEN {n} ELSE {n} / _l1 END" for n in names)
-    return normed.selectExpr("card_id", f"array({shares}) AS shares")
+    vectors, _ = cleaning.clean_export(_export(spark, base))
+    return vectors.select("card_id", l1_normalize("slots").alias("shares"))
 
 
 def card_week_profile(spark: SparkSession, base: str) -> DataFrame:
     """Network-wide total and mean trips per card for every weekday and hour.
 
-    One global aggregate (a sum per slot and a row count) then a reshape of
-    its single row into 168 rows.
+    Slots are unpivoted and summed per position (partial aggregation keeps
+    the shuffle to one row per task and slot); the 145 totals are then laid
+    out over the 168 hours of the week.
     """
-    wide, lay = cleaning.clean_export(_export(spark, base))
-    sums = wide.agg(
-        F.expr("count(1) AS n"), *[F.expr(f"sum({s}) AS t{p}") for p, s in enumerate(cleaning.slot_names(lay.size))]
-    )
-    totals = [f"t{p}" for p in range(lay.size)]
-    framed = sums.selectExpr("n", f"{reshape.week_array_sql(totals, lay)} AS week")
-    long = reshape.explode_week(framed, "week", ["n"], "total")
-    return long.select(
-        "day", "hour", "total", (F.col("total") / F.col("n")).alias("mean")
-    )
+    vectors, lay = cleaning.clean_export(_export(spark, base))
+    sums = profiles.slot_sums(vectors.withColumn("cluster", F.lit(0)))
+    week = profiles.week_totals(sums, lay)
+    return week.select("day", "hour", "total", (F.col("total") / F.col("n")).alias("mean"))
 
 
 def clean_vectors_with_total(df: DataFrame) -> DataFrame:
     """``(card_id, slots, total)`` after validating the export's column names."""
     lay = layout_ops.layout_of(df, key="cardId", strict=True)
-    wide, lay = cleaning.clean_export(df, lay)
-    return wide.selectExpr(
-        "card_id", f"{cleaning.slots_array_sql(lay.size)} AS slots", f"{cleaning.slot_total_sql(lay.size)} AS total"
-    )
+    vectors, _ = cleaning.clean_export(df, lay)
+    return vectors.selectExpr("card_id", "slots", f"{cleaning.vector_sum_sql('slots')} AS total")
 
 
 def load_export(spark: SparkSession, input_df: DataFrame, output_path: str) -> DataFrame:
@@ -100,17 +91,12 @@ def card_week_load(spark: SparkSession, base: str) -> DataFrame:
 def slot_count_percentiles(spark: SparkSession, base: str, accuracy: int = 1000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of each slot's cleaned counts.
 
-    One pass with a mergeable quantile sketch per slot; rank error is at most
-    rows / accuracy.
+    Slots are unpivoted and sketched per position with a mergeable quantile
+    sketch; rank error is at most rows / accuracy.
     """
-    wide, lay = cleaning.clean_export(_export(spark, base))
-    sketches = wide.agg(
-        *[
-            F.expr(f"percentile_approx({s}, array(0.5D, 0.9D, 0.99D), {int(accuracy)}) AS q{p}")
-            for p, s in enumerate(cleaning.slot_names(lay.size))
-        ]
-    )
-    entries = ", ".join(
-        f"named_struct('pos', {p}, 'p50', q{p}[0], 'p90', q{p}[1], 'p99', q{p}[2])" for p in range(lay.size)
+    vectors, _ = cleaning.clean_export(_export(spark, base))
+    long = vectors.selectExpr("posexplode(slots) AS (pos, x)")
+    q = long.groupBy("pos").agg(F.percentile_approx("x", [0.5, 0.9, 0.99], accuracy).alias("q"))
+    return q.select(
+        F.col("pos").cast("int").alias("pos"), F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
-    return sketches.selectExpr(f"inline(array({entries}))")

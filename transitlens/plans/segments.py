@@ -1,9 +1,9 @@
 """Scoring the weekly export against the fixed reference segment centres.
 
 Centres come from the ``segment_centres`` table (a handful of rows, checked)
-and are inlined into one projection that labels every export row with its
+and are written into one projection that labels every export row with its
 nearest centre.  Profiles are a single grouped aggregate over the labelled
-rows; the only shuffle carries one partial buffer per task and segment.
+rows; the only shuffle carries partial buffers per task, segment and slot.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, nearest, profiles, reshape
-from ..operators.layout import WeekLayout
+from ..operators.layout import WeekLayout, layout_of
+from ..operators.partitioning import spread
 from ..sources import sinks
 from ..sources.tables import read_table
 from ..session import fresh_output
@@ -23,16 +24,15 @@ def reference_centres(spark: SparkSession, base: str) -> list[tuple[int, list[fl
 
 
 def labelled_export(spark: SparkSession, base: str, keep_slots: bool = True) -> tuple[DataFrame, WeekLayout]:
-    """``(card_id, s0..s144, cluster, distance)`` for every export row."""
-    wide, lay = cleaning.clean_export(read_table(spark, base, "card_week"))
-    centres = reference_centres(spark, base)
-    keep = ["card_id"] + (cleaning.slot_names(lay.size) if keep_slots else [])
-    return nearest.assign(wide, cleaning.slot_names(lay.size), centres, keep), lay
+    """``(card_id, [slots,] cluster, distance)`` for every export row."""
+    vectors, lay = cleaning.clean_export(spread(read_table(spark, base, "card_week")))
+    keep = ["card_id"] + (["slots"] if keep_slots else [])
+    return nearest.assign(vectors, "slots", reference_centres(spark, base), keep), lay
 
 
 def _sums(spark: SparkSession, base: str) -> tuple[DataFrame, WeekLayout]:
     labelled, lay = labelled_export(spark, base)
-    return profiles.slot_sums(labelled, lay.size), lay
+    return profiles.slot_sums(labelled), lay
 
 
 def segment_assign_given_centres(spark: SparkSession, base: str) -> DataFrame:
@@ -56,18 +56,18 @@ def segment_profiles_given_centres(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_slot_totals_given_centres(spark: SparkSession, base: str) -> DataFrame:
-    sums, lay = _sums(spark, base)
-    return profiles.slot_totals_long(sums, lay.size)
+    sums, _ = _sums(spark, base)
+    return profiles.slot_totals_long(sums)
 
 
 def segment_slot_means_given_centres(spark: SparkSession, base: str) -> DataFrame:
-    sums, lay = _sums(spark, base)
-    return profiles.slot_means_long(sums, lay.size)
+    sums, _ = _sums(spark, base)
+    return profiles.slot_means_long(sums)
 
 
 def segment_slot_shares_given_centres(spark: SparkSession, base: str) -> DataFrame:
-    sums, lay = _sums(spark, base)
-    return profiles.slot_shares_long(sums, lay.size)
+    sums, _ = _sums(spark, base)
+    return profiles.slot_shares_long(sums)
 
 
 def nonzero_segment_cards(spark: SparkSession, base: str) -> DataFrame:
@@ -75,10 +75,16 @@ def nonzero_segment_cards(spark: SparkSession, base: str) -> DataFrame:
     return labelled.where(F.col("cluster") > 0).select("card_id", "cluster")
 
 
+def size_lines(sizes: DataFrame) -> DataFrame:
+    """``cluster<TAB>n`` text lines."""
+    return sizes.select(
+        F.concat_ws("\t", F.col("cluster").cast("string"), F.col("n").cast("string")).alias("line")
+    )
+
+
 def write_segment_sizes(sizes: DataFrame, path: str) -> None:
     """``cluster<TAB>n`` lines, no header, in one file of a new folder."""
-    lines = sizes.select(F.concat_ws("\t", F.col("cluster").cast("string"), F.col("n").cast("string")).alias("line"))
-    sinks.write_single_text_file(lines, path)
+    sinks.write_single_text_file(size_lines(sizes), path)
 
 
 def segment_sizes_tsv(spark: SparkSession, base: str) -> DataFrame:
@@ -88,14 +94,8 @@ def segment_sizes_tsv(spark: SparkSession, base: str) -> DataFrame:
     return sinks.read_text_lines(spark, out).select(F.col("value").alias("line"))
 
 
-def grid_lines(sums: DataFrame, lay: WeekLayout) -> DataFrame:
-    """``(cluster, day, line)``: seven lines per segment of 24 tab-separated hourly means."""
-    means = [f"t{p} / n" for p in range(lay.size)]
-    framed = sums.selectExpr("CAST(cluster AS INT) AS cluster", f"{reshape.week_array_sql(means, lay)} AS week")
-    return reshape.week_grid_lines(framed, "week", ["cluster"])
-
-
 def write_segment_grids(lines: DataFrame, path: str) -> None:
+    """One file per segment below ``path/cluster=<i>/``: seven lines, Monday first."""
     sinks.write_grouped_text_files(lines, path, "cluster", "day")
 
 
@@ -103,7 +103,7 @@ def segment_grid_tsv(spark: SparkSession, base: str) -> DataFrame:
     """Write one seven-line grid file per segment; returns ``(cluster, day, line)`` read back."""
     sums, lay = _sums(spark, base)
     out = fresh_output(spark, "segment_grids")
-    write_segment_grids(grid_lines(sums, lay), out)
+    write_segment_grids(profiles.week_lines(profiles.mean_week(sums, lay)), out)
     return sinks.read_grouped_text_files(spark, out, "cluster", "day")
 
 
@@ -113,14 +113,8 @@ def centre_week_grid(spark: SparkSession, base: str) -> DataFrame:
     The layout is taken from the export's column names; centres are read as a
     table, so this runs as a projection over ``segment_centres``.
     """
-    lay = _export_layout(spark, base)
+    lay = layout_of(read_table(spark, base, "card_week"))
     centres = read_table(spark, base, "segment_centres")
-    values = [f"get(centre, {p})" for p in range(lay.size)]
-    framed = centres.selectExpr("CAST(centre_id AS INT) AS cluster", f"{reshape.week_array_sql(values, lay)} AS week")
-    return reshape.explode_week(framed, "week", ["cluster"])
-
-
-def _export_layout(spark: SparkSession, base: str) -> WeekLayout:
-    from ..operators.layout import layout_of
-
-    return layout_of(read_table(spark, base, "card_week"))
+    week = reshape.week_array_sql([f"get(centre, {p})" for p in range(lay.size)], lay)
+    framed = centres.selectExpr("CAST(centre_id AS INT) AS cluster", "centre")
+    return reshape.explode_week(framed, week, ["cluster"])
