@@ -135,17 +135,25 @@ def hourly_line_entries_stream(taps: DataFrame, max_delay_hours: int = 6, max_cl
         "make_timestamp_ntz(year(tap_ts), month(tap_ts), day(tap_ts), hour(tap_ts), 0, 0) AS window_start",
     )
     delay_minutes = (int(max_delay_hours) + 1) * 60 + int(max_clock_ahead_minutes)
-    # Every arriving record moves the watermark, counted or not.
-    counted = keyed.withWatermark("window_event", f"{delay_minutes} minutes").where(
+    qualifies = (
         F.col("line_code").isNotNull()
         & tap_ops.is_entry()
         & (F.col("received_at") <= F.col("tap_ts") + F.expr(f"INTERVAL {int(max_delay_hours)} HOURS"))
     )
+    # Nothing is filtered out before the watermark, so every arrival moves it.
+    # Copies of a tap share its event fields; only the arrival delay can differ,
+    # and the earliest copy qualifies whenever any copy does, so keeping one
+    # copy per (tap, qualifies) and counting the qualifying ones counts each
+    # tap once.
+    marked = keyed.withWatermark("window_event", f"{delay_minutes} minutes").select(
+        "tap_id", F.upper(F.trim("line_code")).alias("line"), "window_event", "window_start",
+        qualifies.alias("qualifies"),
+    )
     return (
-        counted.select("tap_id", F.upper(F.trim("line_code")).alias("line"), "window_event", "window_start")
-        .dropDuplicates(["tap_id", "window_event"])
+        marked.dropDuplicates(["tap_id", "window_event", "qualifies"])
         .groupBy("line", "window_event", "window_start")
-        .agg(F.count(F.lit(1)).alias("entries"))
+        .agg(F.count_if("qualifies").alias("entries"))
+        .where(F.col("entries") > 0)
         .select("line", "window_start", "entries")
     )
 
