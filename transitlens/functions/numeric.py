@@ -43,9 +43,14 @@ def parse_decimal_sql(cell: str) -> str:
 def clean_count_sql(cell: str) -> str:
     """SQL: the cell as a double, with null, blank, unreadable text and NaN read as 0.0.
 
-    Exact ``'0'`` - by far the most common cell - skips the pattern check.
+    Exact ``'0'`` - by far the most common cell - and whole numbers, read by
+    Spark's strict integer cast, skip the pattern check; only the rest (blank,
+    decimal forms, junk) goes through it.
     """
-    return f"CASE WHEN {cell} = '0' THEN 0.0D ELSE coalesce({parse_decimal_sql(cell)}, 0.0D) END"
+    return (
+        f"CASE WHEN {cell} = '0' THEN 0.0D "
+        f"ELSE coalesce(CAST(try_cast({cell} AS BIGINT) AS DOUBLE), {parse_decimal_sql(cell)}, 0.0D) END"
+    )
 
 
 def is_blank_sql(cell: str) -> str:

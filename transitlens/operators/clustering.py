@@ -30,10 +30,16 @@ class KMeansFit:
     sizes: dict[int, int]
     wssse: float
     steps: int
+    totals: dict[int, list[float]]
+
+    def sums_frame(self, spark) -> DataFrame:
+        """``(cluster, pos, n, total)``: the final labels' slot totals, as ``profiles.slot_sums`` returns."""
+        rows = [(c, p, self.sizes[c], t) for c, tot in self.totals.items() for p, t in enumerate(tot)]
+        return spark.createDataFrame(rows, "cluster int, pos int, n bigint, total double")
 
 
 def _step(data: DataFrame, vec: str, centres: list[tuple[int, list[float]]]):
-    """One exact Lloyd step: ``[(n, cost, mean)]`` per non-empty cluster, in cluster order.
+    """One exact Lloyd step: ``[(n, cost, mean, totals)]`` per non-empty cluster, in cluster order.
 
     One job: labelled rows are unpivoted to ``(cluster, distance, pos, x)``
     and summed per cluster and slot; every row appears once per slot, so any
@@ -45,14 +51,14 @@ def _step(data: DataFrame, vec: str, centres: list[tuple[int, list[float]]]):
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("total"), F.sum("distance").alias("cost")
     ).collect()
     size = len(centres[0][1])
-    means: dict[int, list[float]] = {}
+    totals: dict[int, list[float]] = {}
     stats: dict[int, tuple[int, float]] = {}
     for r in rows:
         c = int(r["cluster"])
-        means.setdefault(c, [0.0] * size)[int(r["pos"])] = float(r["total"]) / int(r["n"])
+        totals.setdefault(c, [0.0] * size)[int(r["pos"])] = float(r["total"])
         if int(r["pos"]) == 0:
             stats[c] = (int(r["n"]), float(r["cost"]))
-    return [(stats[c][0], stats[c][1], means[c]) for c in sorted(stats)]
+    return [(stats[c][0], stats[c][1], [t / stats[c][0] for t in totals[c]], totals[c]) for c in sorted(stats)]
 
 
 def _moved(a: list[tuple[int, list[float]]], b: list[tuple[int, list[float]]], rel_tol: float) -> bool:
@@ -72,15 +78,16 @@ def polish(data: DataFrame, vec: str, start: list[list[float]], max_steps: int =
     while True:
         stats = _step(data, vec, centres)
         steps += 1
-        means = [(i, m) for i, (_, _, m) in enumerate(stats)]
+        means = [(i, m) for i, (_, _, m, _) in enumerate(stats)]
         if not _moved(centres, means, rel_tol) or steps >= max_steps:
             # The labels that produced ``stats`` come from ``centres``; the
             # means moved by at most rel_tol, so they describe the same split.
             return KMeansFit(
                 centres=means,
-                sizes={i: n for i, (n, _, _) in enumerate(stats)},
-                wssse=float(sum(c for _, c, _ in stats)),
+                sizes={i: n for i, (n, _, _, _) in enumerate(stats)},
+                wssse=float(sum(c for _, c, _, _ in stats)),
                 steps=steps,
+                totals={i: t for i, (_, _, _, t) in enumerate(stats)},
             )
         centres = means
 

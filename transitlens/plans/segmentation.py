@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, clustering, nearest, profiles
+from ..operators import cleaning, clustering, profiles
 from ..operators import taps as tap_ops
 from ..operators.layout import HOURS_PER_WEEK, Slot, WeekLayout
 from ..operators.partitioning import spread
@@ -28,10 +28,9 @@ def cleaned_export(df: DataFrame) -> tuple[DataFrame, WeekLayout]:
     return cleaning.clean_export(spread(df))
 
 
-def labelled_sums(vectors: DataFrame, fit: clustering.KMeansFit) -> DataFrame:
-    """``(cluster, pos, n, total)`` of the rows labelled with the fitted means."""
-    labelled = nearest.assign(vectors, "slots", fit.centres, ["slots"])
-    return profiles.slot_sums(labelled)
+def labelled_sums(spark: SparkSession, fit: clustering.KMeansFit) -> DataFrame:
+    """``(cluster, pos, n, total)`` of the rows under the final labels (from the fit's last exact step)."""
+    return fit.sums_frame(spark)
 
 
 def weekly_segments(spark: SparkSession, base: str, k: int = 6, seed: int = 1) -> DataFrame:
@@ -65,7 +64,7 @@ def run_weekly_segments(spark: SparkSession, export: DataFrame, output_dir: str,
     vectors = vectors.persist()
     try:
         fit = clustering.fit_kmeans(vectors, "slots", k=k, seed=seed)
-        week = profiles.mean_week(labelled_sums(vectors, fit), lay).persist()
+        week = profiles.mean_week(labelled_sums(spark, fit), lay).persist()
         week.write.mode("errorifexists").parquet(f"{output_dir}/profile")
         segments.write_segment_sizes(week.select("cluster", "n").distinct(), f"{output_dir}/sizes")
         segments.write_segment_grids(profiles.week_lines(week), f"{output_dir}/grids")
@@ -130,7 +129,7 @@ def tap_weekly_segments(spark: SparkSession, base: str, k: int = 6, seed: int =
     vectors = tap_week_vectors(read_table(spark, base, "card_taps")).persist()
     try:
         fit = clustering.fit_kmeans(vectors, "slots", k=k, seed=seed)
-        week = profiles.mean_week(labelled_sums(vectors, fit), tap_layout())
+        week = profiles.mean_week(labelled_sums(spark, fit), tap_layout())
         return spark.createDataFrame(week.collect(), week.schema)
     finally:
         vectors.unpersist()
