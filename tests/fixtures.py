@@ -1,4 +1,7 @@
-"""Small inputs built in the tests: the 145-slot export layout and helpers."""
+"""Small inputs built in the tests: the 145-slot export layout and helpers.
+
+Every row built from these helpers is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -57,6 +57,7 @@ def test_sparse_scoring_matches_dense(spark):
 
 
 def test_validation_counts(spark):
+    # Made-up records, each failing one or more checks.
     rows = [
         (1, None, T0, None, "l01", "IN", None, "G", T0),
         (2, "12345", T0, 1, "L01", "in", None, "G", T0 - dt.timedelta(seconds=5)),
