@@ -18,7 +18,7 @@ from ..operators import taps as tap_ops
 from ..operators.layout import HOURS_PER_WEEK, Slot, WeekLayout
 from ..operators.partitioning import spread
 from ..sources.tables import read_any, read_table
-from ..session import fresh_output
+from ..session import fresh_output, shared_dir
 from . import segments
 
 SWEEP_KS = tuple(range(2, 10))
@@ -125,14 +125,16 @@ def tap_week_vectors(taps: DataFrame) -> DataFrame:
 
 
 def tap_weekly_segments(spark: SparkSession, base: str, k: int = 6, seed: int = 1) -> DataFrame:
-    """Segmentation from raw taps: 168-hour entry vectors per card, k-means, sizes and mean weeks."""
-    vectors = tap_week_vectors(read_table(spark, base, "card_taps")).persist()
-    try:
-        fit = clustering.fit_kmeans(vectors, "slots", k=k, seed=seed)
-        week = profiles.mean_week(labelled_sums(spark, fit), tap_layout())
-        return spark.createDataFrame(week.collect(), week.schema)
-    finally:
-        vectors.unpersist()
+    """Segmentation from raw taps: 168-hour entry vectors per card, k-means, sizes and mean weeks.
+
+    The vectors come out of three shuffles; they are checkpointed to the
+    shared folder before the iterative fit, so a lost executor costs a re-read
+    of the checkpoint rather than a re-run of those shuffles.
+    """
+    shared_dir(spark)
+    vectors = tap_week_vectors(read_table(spark, base, "card_taps")).checkpoint(eager=True)
+    fit = clustering.fit_kmeans(vectors, "slots", k=k, seed=seed)
+    return profiles.mean_week(labelled_sums(spark, fit), tap_layout())
 
 
 # Gaussian mixtures.  Full covariances over all 145 slots are k x 145 x 145 and
