@@ -79,9 +79,3 @@ def parse_decimal(col: str) -> Column:
 def clean_count(col: str) -> Column:
     """The named cell as a double, 0.0 for null, blank, unreadable text and NaN."""
     return F.expr(clean_count_sql(_sql_of(col)))
-
-
-def safe_log(col: Column | str) -> Column:
-    """Natural logarithm for positive values, null otherwise."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c > 0, F.log(c))

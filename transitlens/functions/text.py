@@ -43,8 +43,3 @@ def strip_trailing_whitespace(line: Column | str) -> Column:
 def drop_one_trailing_cr(line: Column | str) -> Column:
     c = F.col(line) if isinstance(line, str) else line
     return F.regexp_replace(c, r"\r\z", "")
-
-
-def format_delimited(values: list[Column], sep: str = "\t") -> Column:
-    """Join scalar columns into one text line."""
-    return F.concat_ws(sep, *[v.cast("string") for v in values])

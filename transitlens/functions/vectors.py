@@ -10,19 +10,6 @@ from pyspark.sql import functions as F
 from .sqltext import double_literal
 
 
-def sum_of(terms: Sequence[Column]) -> Column:
-    """Balanced sum of many columns, so the expression tree stays shallow."""
-    terms = list(terms)
-    if not terms:
-        return F.lit(0.0)
-    while len(terms) > 1:
-        paired = [terms[i] + terms[i + 1] for i in range(0, len(terms) - 1, 2)]
-        if len(terms) % 2:
-            paired.append(terms[-1])
-        terms = paired
-    return terms[0]
-
-
 def array_literal_sql(values: Sequence[float]) -> str:
     return "array(" + ", ".join(double_literal(v) for v in values) + ")"
 
@@ -46,12 +33,6 @@ def nearest_sql(distances: Sequence[tuple[int, str]]) -> str:
     return structs[0] if len(structs) == 1 else "least(" + ", ".join(structs) + ")"
 
 
-def array_elements(arr: Column | str, length: int) -> list[Column]:
-    """The first ``length`` elements of an array column, 0-based, null past the end."""
-    a = F.col(arr) if isinstance(arr, str) else arr
-    return [F.get(a, i) for i in range(length)]
-
-
 def l1_normalize(arr: Column | str) -> Column:
     """Divide each element by the sum of absolute values; an all-zero array stays as is."""
     a = F.col(arr) if isinstance(arr, str) else arr
@@ -64,8 +45,3 @@ def linf_normalize(arr: Column | str) -> Column:
     a = F.col(arr) if isinstance(arr, str) else arr
     norm = F.array_max(F.transform(a, lambda x: F.abs(x)))
     return F.when(norm == 0, a).otherwise(F.transform(a, lambda x: x / norm))
-
-
-def scale_columns(values: Sequence[Column], divisor: Column) -> list[Column]:
-    """Each value divided by ``divisor``; null when the divisor is 0."""
-    return [F.try_divide(v, divisor) for v in values]

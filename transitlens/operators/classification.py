@@ -10,7 +10,6 @@ at this boundary.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,10 +21,6 @@ REPORTED_PARAMS = (
 )
 
 
-def with_vector(df: DataFrame, array_col: str, out: str = "features") -> DataFrame:
-    return df.withColumn(out, array_to_vector(F.col(array_col)))
-
-
 def estimator(max_iter: int = 10, reg: float = 0.01, **overrides) -> LogisticRegression:
     return LogisticRegression(maxIter=max_iter, regParam=reg, **overrides)
 
@@ -73,10 +68,6 @@ def param_rows(models: list[tuple[int, LogisticRegressionModel]]) -> list[tuple[
     return rows
 
 
-def probability_of_one(prob_col: str) -> F.Column:
-    return vector_to_array(F.col(prob_col))[1]
-
-
 def score_with_coefficients(df: DataFrame, features_col: str, intercept: float, weights: list[float], threshold: float) -> DataFrame:
     """Adds ``probability`` = sigmoid(b + w.x) and ``prediction`` (1.0 when above ``threshold``)."""
     z = F.lit(float(intercept))

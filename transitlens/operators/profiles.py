@@ -26,10 +26,6 @@ def slot_sums(labelled: DataFrame, vec: str = "slots", key: str = "cluster") ->
     ).select(F.col(key).cast("int").alias(key), F.col("pos").cast("int").alias("pos"), "n", "total")
 
 
-def group_sizes(sums: DataFrame, key: str = "cluster") -> DataFrame:
-    return sums.groupBy(key).agg(F.max("n").alias("n"))
-
-
 def slot_totals_long(sums: DataFrame, key: str = "cluster") -> DataFrame:
     return sums.select(key, "pos", "total")
 
@@ -51,12 +47,6 @@ def _slot_map(sums: DataFrame, value, key: str) -> DataFrame:
     )
 
 
-def mean_vectors(sums: DataFrame, size: int, key: str = "cluster") -> DataFrame:
-    """``(key, n, mean array<double>)`` in slot order; each group collects ``size`` entries."""
-    grouped = _slot_map(sums, F.col("total") / F.col("n"), key)
-    return grouped.selectExpr(key, "n", f"transform(sequence(0, {size - 1}), p -> coalesce(m[p], 0.0D)) AS mean")
-
-
 def week_totals(sums: DataFrame, layout: WeekLayout, key: str = "cluster") -> DataFrame:
     """``(key, n, day, hour, total)``: each group's slot totals over the 168 hours, 0.0 where no slot."""
     grouped = _slot_map(sums, F.col("total"), key)

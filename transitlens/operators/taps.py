@@ -20,9 +20,6 @@ from ..functions.calendar import hour, weekday
 from ..functions.sqltext import double_literal
 from .layout import WeekLayout
 
-TAP_COLUMNS = [
-    "tap_id", "card_id", "tap_ts", "station_id", "line_code", "direction", "fare_cents", "device_id", "received_at",
-]
 
 
 def direction_norm(col: str = "direction") -> Column:
@@ -108,12 +105,3 @@ def first_received(taps: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("tap_id").orderBy(F.col("received_at").asc())
     return taps.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def week_vectors(counts: DataFrame, key: str = "card_id", size: int = 168) -> DataFrame:
-    """Dense ``(key, week array<double>)`` from ``(key, slot, n)`` rows; at most ``size`` rows per key."""
-    grouped = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("m"))
-    return grouped.select(
-        key,
-        F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("double")).alias("week"),
-    )

@@ -10,6 +10,7 @@ line reaches the driver, to name the columns.
 
 from __future__ import annotations
 
+import csv
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,15 +94,9 @@ def header_names(lines: DataFrame, sep: str = ",", order_col: str = "line_no", v
     head = header_line(lines, order_col, value_col)
     if head is None:
         raise ValueError("no header line")
+    # Only the header line is split here, on the driver, honouring double quotes.
     head = re.sub(r"\r\Z", "", head)
-    return next(iter_csv_fields(head, sep))
-
-
-def iter_csv_fields(line: str, sep: str):
-    """Split one header line honouring double quotes (the header only, on the driver)."""
-    import csv
-
-    yield next(csv.reader([line], delimiter=sep))
+    return next(csv.reader([head], delimiter=sep))
 
 
 def split_lines(
