@@ -43,3 +43,15 @@ def strip_trailing_whitespace(line: Column | str) -> Column:
 def drop_one_trailing_cr(line: Column | str) -> Column:
     c = F.col(line) if isinstance(line, str) else line
     return F.regexp_replace(c, r"\r\z", "")
+
+
+def format_delimited(values: list[Column | str], sep: str = "\t") -> Column:
+    """Scalars joined into one text line with ``sep`` (plain decimal text for numbers)."""
+    cols = [F.col(v) if isinstance(v, str) else v for v in values]
+    return F.concat_ws(sep, *[c.cast("string") for c in cols])
+
+
+def join_array(arr: Column | str, sep: str = "\t") -> Column:
+    """The elements of an array column joined into one text line."""
+    a = F.col(arr) if isinstance(arr, str) else arr
+    return F.array_join(F.transform(a, lambda v: v.cast("string")), sep)

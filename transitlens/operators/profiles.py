@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.text import join_array
 from .layout import WeekLayout
 from .reshape import explode_week, week_array_sql
 
@@ -63,6 +64,9 @@ def mean_week(sums: DataFrame, layout: WeekLayout, key: str = "cluster") -> Data
 def week_lines(week: DataFrame, key: str = "cluster", sep: str = "\t") -> DataFrame:
     """``(key, day, line)`` from ``(key, day, hour, value)``: 24 hourly values per line."""
     grouped = week.groupBy(key, "day").agg(F.array_sort(F.collect_list(F.struct("hour", "value"))).alias("h"))
-    return grouped.select(
-        key, "day", F.array_join(F.transform("h", lambda s: s["value"].cast("string")), sep).alias("line")
-    )
+    return grouped.select(key, "day", join_array(F.col("h.value"), sep).alias("line"))
+
+
+def profile_lookup(vectors: DataFrame, key_value: int, size: int, key: str = "cluster", vec: str = "mean") -> DataFrame:
+    """The row of one group whose vector has exactly ``size`` entries (empty when there is none)."""
+    return vectors.where((F.col(key) == F.lit(key_value)) & (F.size(vec) == F.lit(size)))

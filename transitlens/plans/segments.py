@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import format_delimited
 from ..operators import cleaning, nearest, profiles, reshape
 from ..operators.layout import WeekLayout, layout_of
 from ..operators.partitioning import spread
@@ -77,9 +78,7 @@ def nonzero_segment_cards(spark: SparkSession, base: str) -> DataFrame:
 
 def size_lines(sizes: DataFrame) -> DataFrame:
     """``cluster<TAB>n`` text lines."""
-    return sizes.select(
-        F.concat_ws("\t", F.col("cluster").cast("string"), F.col("n").cast("string")).alias("line")
-    )
+    return sizes.select(format_delimited(["cluster", "n"]).alias("line"))
 
 
 def write_segment_sizes(sizes: DataFrame, path: str) -> None:

@@ -36,9 +36,16 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def inline_table(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:
+    """A small literal table (layouts, centres, settings); not for data that grows."""
     return spark.createDataFrame(rows, schema)
 
 
+def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Register ``df`` as the session view ``name`` and run ``sql`` against it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
+
+
 def header_line(lines: DataFrame, order_col: str = "line_no", value_col: str = "value") -> str | None:
     """The text of the first line (smallest ``order_col``), or None for no lines."""
     row = lines.agg(F.min_by(value_col, order_col).alias("v")).first()
