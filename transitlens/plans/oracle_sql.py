@@ -184,6 +184,15 @@ FROM xbest x JOIN cw w ON w.rid = x.rid JOIN tap_best t ON t.card_id = w.cardId
 WHERE w.cardId IS NOT NULL
 GROUP BY x.export_cluster, t.cluster"""
 
+STATION_HOUR_ENTRIES_SQL = """SELECT station_id, CAST(isodow(tap_ts) - 1 AS INTEGER) AS day, CAST(hour(tap_ts) AS INTEGER) AS hour,
+  CAST(count(DISTINCT tap_id) AS BIGINT) AS entries
+FROM card_taps WHERE card_id IS NOT NULL AND lower(trim(direction)) = 'in' AND station_id IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+CARD_ACTIVE_DAYS_SQL = """SELECT card_id, CAST(count(DISTINCT CAST(tap_ts AS DATE)) AS BIGINT) AS active_days,
+  min(CAST(tap_ts AS DATE)) AS first_day, max(CAST(tap_ts AS DATE)) AS last_day
+FROM card_taps WHERE card_id IS NOT NULL AND lower(trim(direction)) = 'in' GROUP BY card_id"""
+
 # --- crime table and lines ----------------------------------------------------
 
 CRIME_AREAS_NUMERIC_SQL = f"SELECT {_num('COLUMNS(*)')} FROM crime_areas"
@@ -273,6 +282,8 @@ ORACLE_SQL = {
     "tap_feed_validation": TAP_FEED_VALIDATION_SQL,
     "tap_segment_assign": TAP_SEGMENT_ASSIGN_SQL,
     "segment_crosstab_export_vs_taps": SEGMENT_CROSSTAB_SQL,
+    "station_hour_entries": STATION_HOUR_ENTRIES_SQL,
+    "card_active_days": CARD_ACTIVE_DAYS_SQL,
     "crime_areas_numeric": CRIME_AREAS_NUMERIC_SQL,
     "crime_areas_over_2km": CRIME_AREAS_OVER_2KM_SQL,
     "crime_feature_order": CRIME_FEATURE_ORDER_SQL,
