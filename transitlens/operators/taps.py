@@ -97,11 +97,17 @@ def sparse_nearest(counts: DataFrame, centres: Sequence[tuple[int, Sequence[floa
     )
 
 
+# Order of copies of one tap: earliest arrival first; records that arrived at
+# the same instant but differ are ordered by their other fields (nulls first),
+# so the choice is the same in batch and streaming jobs.
+COPY_ORDER = ["received_at", "tap_ts", "card_id", "station_id", "line_code", "direction", "fare_cents", "device_id"]
+
+
 def first_received(taps: DataFrame) -> DataFrame:
     """One row per ``tap_id``: the copy with the earliest ``received_at``, all columns unchanged.
 
     Planned as a per-tap top-1: the window group limit runs before the
     shuffle, so each task forwards at most one copy per tap_id.
     """
-    w = Window.partitionBy("tap_id").orderBy(F.col("received_at").asc())
+    w = Window.partitionBy("tap_id").orderBy(*[F.col(c).asc_nulls_first() for c in COPY_ORDER])
     return taps.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

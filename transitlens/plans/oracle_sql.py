@@ -132,7 +132,9 @@ TAP_ACTIVITY_PIVOT_SQL = f"""WITH {_ENTRIES}
 SELECT card_id, day, hour, CAST(count(DISTINCT tap_id) AS BIGINT) AS trips FROM entries GROUP BY card_id, day, hour"""
 
 TAP_DEDUP_SQL = """SELECT tap_id, card_id, tap_ts, station_id, line_code, direction, fare_cents, device_id, received_at
-FROM (SELECT *, row_number() OVER (PARTITION BY tap_id ORDER BY received_at) AS rn FROM card_taps) WHERE rn = 1"""
+FROM (SELECT *, row_number() OVER (PARTITION BY tap_id ORDER BY received_at NULLS FIRST, tap_ts NULLS FIRST,
+        card_id NULLS FIRST, station_id NULLS FIRST, line_code NULLS FIRST, direction NULLS FIRST,
+        fare_cents NULLS FIRST, device_id NULLS FIRST) AS rn FROM card_taps) WHERE rn = 1"""
 
 BUSIEST_CARDS_SQL = f"""WITH {_ENTRIES},
 per_card AS (SELECT card_id, CAST(count(DISTINCT tap_id) AS BIGINT) AS entries FROM entries GROUP BY card_id)

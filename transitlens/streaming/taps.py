@@ -63,6 +63,8 @@ def dedup_stream(taps: DataFrame) -> DataFrame:
     ``received_at`` order, a copy in a later batch is never earlier.
     """
 
+    order = list(tap_ops.COPY_ORDER)
+
     # Defined here so that it is shipped to the Python workers by value.
     def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -70,7 +72,9 @@ def dedup_stream(taps: DataFrame) -> DataFrame:
         parts = list(batches)
         pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         state.update((True,))
-        yield pdf if len(pdf) == 1 else pdf.loc[[pdf["received_at"].idxmin()]]
+        if len(pdf) > 1:
+            pdf = pdf.sort_values(order, na_position="first", kind="mergesort").iloc[[0]]
+        yield pdf
 
     return taps.groupBy("tap_id").applyInPandasWithState(
         first_copy,
@@ -95,7 +99,10 @@ def activity_counts_stream(taps: DataFrame) -> DataFrame:
     entries = tap_ops.counted_entries(taps).select(
         "tap_id", "card_id", weekday("tap_ts").alias("day"), hour("tap_ts").alias("hour")
     )
-    return entries.dropDuplicates(["tap_id"]).groupBy("card_id", "day", "hour").agg(F.count(F.lit(1)).alias("trips"))
+    # A tap id is counted once per (card, weekday, hour) it is recorded under,
+    # exactly as the batch pivot counts distinct tap ids per group.
+    unique = entries.dropDuplicates(["tap_id", "card_id", "day", "hour"])
+    return unique.groupBy("card_id", "day", "hour").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def start_activity_counts(spark: SparkSession, source: str, table: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
@@ -120,37 +127,33 @@ def _event_micros(ts: str) -> str:
 def hourly_line_entries_stream(taps: DataFrame, max_delay_hours: int = 6, max_clock_ahead_minutes: int = 60) -> DataFrame:
     """Entries per line and hour of ``tap_ts``, each window emitted once it is final.
 
-    A tap counts once, when its first copy arrives at most ``max_delay_hours``
-    after ``tap_ts`` and is an entry on a known line.  Because records arrive
-    in ``received_at`` order, a window can only change while the newest
-    arrival is less than ``max_delay_hours`` past its end; the watermark on
-    the window start trails the newest window by that delay plus one hour
-    plus ``max_clock_ahead_minutes`` (how far a gate clock may run ahead of
+    Each tap id is decided by its earliest-received record (``dedup_stream``):
+    it counts when that record is an entry on a known line that arrived at
+    most ``max_delay_hours`` after ``tap_ts``.  Because records arrive in
+    ``received_at`` order, a window can only change while the newest arrival
+    is less than ``max_delay_hours`` past its end; the watermark on the window
+    start trails the newest window by that delay plus one hour plus
+    ``max_clock_ahead_minutes`` (how far a gate clock may run ahead of
     arrival), after which the window is written once and its state dropped.
     """
+    first = dedup_stream(taps)
     hour_start = f"(({_event_micros('tap_ts')}) DIV 3600000000L) * 3600000000L"
-    keyed = taps.selectExpr(
-        "*",
-        f"timestamp_micros({hour_start}) AS window_event",
-        "make_timestamp_ntz(year(tap_ts), month(tap_ts), day(tap_ts), hour(tap_ts), 0, 0) AS window_start",
-    )
-    delay_minutes = (int(max_delay_hours) + 1) * 60 + int(max_clock_ahead_minutes)
     qualifies = (
         F.col("line_code").isNotNull()
         & tap_ops.is_entry()
         & (F.col("received_at") <= F.col("tap_ts") + F.expr(f"INTERVAL {int(max_delay_hours)} HOURS"))
     )
-    # Nothing is filtered out before the watermark, so every arrival moves it.
-    # Copies of a tap share its event fields; only the arrival delay can differ,
-    # and the earliest copy qualifies whenever any copy does, so keeping one
-    # copy per (tap, qualifies) and counting the qualifying ones counts each
-    # tap once.
-    marked = keyed.withWatermark("window_event", f"{delay_minutes} minutes").select(
-        "tap_id", F.upper(F.trim("line_code")).alias("line"), "window_event", "window_start",
+    keyed = first.select(
+        F.upper(F.trim("line_code")).alias("line"),
+        F.expr(f"timestamp_micros({hour_start})").alias("window_event"),
+        F.expr("make_timestamp_ntz(year(tap_ts), month(tap_ts), day(tap_ts), hour(tap_ts), 0, 0)").alias("window_start"),
         qualifies.alias("qualifies"),
     )
+    delay_minutes = (int(max_delay_hours) + 1) * 60 + int(max_clock_ahead_minutes)
+    # Nothing is filtered out before the watermark, so every arrival moves it;
+    # groups without a qualifying tap are dropped after counting.
     return (
-        marked.dropDuplicates(["tap_id", "window_event", "qualifies"])
+        keyed.withWatermark("window_event", f"{delay_minutes} minutes")
         .groupBy("line", "window_event", "window_start")
         .agg(F.count_if("qualifies").alias("entries"))
         .where(F.col("entries") > 0)
@@ -175,7 +178,9 @@ def segment_scoring_stream(taps: DataFrame, layout: WeekLayout, centres: Sequenc
     entries = tap_ops.counted_entries(taps).select(
         "tap_id", "card_id", weekday("tap_ts").alias("day"), hour("tap_ts").alias("hour")
     )
-    placed = entries.dropDuplicates(["tap_id"]).select("card_id", tap_ops.layout_position(layout).alias("pos"))
+    placed = entries.dropDuplicates(["tap_id", "card_id", "day", "hour"]).select(
+        "card_id", tap_ops.layout_position(layout).alias("pos")
+    )
     counters = [F.count_if(F.col("pos") == p).alias(f"c{p}") for p in range(layout.size)]
     counts = placed.groupBy("card_id").agg(*counters)
     vec = "array(" + ", ".join(f"CAST(c{p} AS DOUBLE)" for p in range(layout.size)) + ")"
