@@ -109,3 +109,19 @@ def test_segment_sizes_add_up(spark):
     assert sum(sizes.values()) == spark.read.parquet(f"{base}/card_week.parquet").count()
     assert sorted(sizes) == list(range(len(sizes)))
     assert nearest is not None
+
+
+def test_tap_segments_laws(spark):
+    base = f"{data_root()}/sf0.01"
+    week = segmentation.tap_weekly_segments(spark, base).collect()
+    sizes = {r.cluster: r.n for r in week}
+    pivot = taps.tap_activity_pivot(spark, base).collect()
+    assert sum(sizes.values()) == len({r.card_id for r in pivot})
+    assert sorted(sizes) == list(range(len(sizes))) and len(sizes) <= 6
+    per_slot = {}
+    for r in pivot:
+        per_slot[(r.day, r.hour)] = per_slot.get((r.day, r.hour), 0) + r.trips
+    got = {}
+    for r in week:
+        got[(r.day, r.hour)] = got.get((r.day, r.hour), 0.0) + r.n * r.value
+    assert all(abs(per_slot.get(k, 0) - got.get(k, 0.0)) < 1e-6 for k in set(per_slot) | set(got))

@@ -18,7 +18,7 @@ from ..operators import taps as tap_ops
 from ..operators.layout import HOURS_PER_WEEK, Slot, WeekLayout
 from ..operators.partitioning import spread
 from ..sources.tables import read_any, read_table
-from ..session import fresh_output, shared_dir
+from ..session import fresh_output
 from . import segments
 
 SWEEP_KS = tuple(range(2, 10))
@@ -127,13 +127,18 @@ def tap_week_vectors(taps: DataFrame) -> DataFrame:
 def tap_weekly_segments(spark: SparkSession, base: str, k: int = 6, seed: int = 1) -> DataFrame:
     """Segmentation from raw taps: 168-hour entry vectors per card, k-means, sizes and mean weeks.
 
-    The vectors come out of three shuffles; they are checkpointed to the
-    shared folder before the iterative fit, so a lost executor costs a re-read
-    of the checkpoint rather than a re-run of those shuffles.
+    The vectors come out of three shuffles; they are written once as a
+    Parquet table in the shared folder and read back for the iterative fit,
+    so a lost executor costs a re-read of that table rather than a re-run of
+    those shuffles.
     """
-    shared_dir(spark)
-    vectors = tap_week_vectors(read_table(spark, base, "card_taps")).checkpoint(eager=True)
-    fit = clustering.fit_kmeans(vectors, "slots", k=k, seed=seed)
+    table = fresh_output(spark, "tap_week_vectors")
+    tap_week_vectors(read_table(spark, base, "card_taps")).write.mode("errorifexists").parquet(table)
+    vectors = spark.read.parquet(table).persist()
+    try:
+        fit = clustering.fit_kmeans(vectors, "slots", k=k, seed=seed)
+    finally:
+        vectors.unpersist()
     return profiles.mean_week(labelled_sums(spark, fit), tap_layout())
 
 
