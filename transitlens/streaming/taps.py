@@ -65,16 +65,22 @@ def dedup_stream(taps: DataFrame) -> DataFrame:
 
     order = list(tap_ops.COPY_ORDER)
 
-    # Defined here so that it is shipped to the Python workers by value.
+    # Defined here so that it is shipped to the Python workers by value.  A
+    # tap's copies arrive in chunks; only the best row so far is kept, so a
+    # tap with very many copies never sits in memory at once.
     def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             return
-        parts = list(batches)
-        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        best = None
+        for chunk in batches:
+            candidates = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
+            if len(candidates) > 1:
+                candidates = candidates.sort_values(order, na_position="first", kind="mergesort").iloc[[0]]
+            best = candidates
+        if best is None:
+            return
         state.update((True,))
-        if len(pdf) > 1:
-            pdf = pdf.sort_values(order, na_position="first", kind="mergesort").iloc[[0]]
-        yield pdf
+        yield best
 
     return taps.groupBy("tap_id").applyInPandasWithState(
         first_copy,
