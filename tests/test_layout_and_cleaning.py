@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from transitlens.functions.numeric import clean_count, parse_decimal
 from transitlens.functions.text import field_count
@@ -95,4 +94,3 @@ def test_cell_classes(spark):
     assert got["mon_05"] == (0, 2, 0, 0)
     assert got["mon_06"] == (0, 0, 1, 1)
     assert got["mon_07"] == (0, 0, 0, 2)
-    assert F is not None

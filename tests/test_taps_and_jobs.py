@@ -3,7 +3,6 @@ import os
 
 import pytest
 
-from transitlens.operators import nearest
 from transitlens.operators import taps as tap_ops
 from transitlens.operators.layout import layout_from_columns
 from transitlens.plans import segmentation, taps
@@ -108,7 +107,6 @@ def test_segment_sizes_add_up(spark):
     sizes = {r.cluster: r.n for r in week}
     assert sum(sizes.values()) == spark.read.parquet(f"{base}/card_week.parquet").count()
     assert sorted(sizes) == list(range(len(sizes)))
-    assert nearest is not None
 
 
 def test_tap_segments_laws(spark):
