@@ -91,10 +91,52 @@ def dedup_stream(taps: DataFrame) -> DataFrame:
     )
 
 
+def first_copies_update(taps: DataFrame) -> DataFrame:
+    """Per tap id touched in a micro-batch: its first record so far and when it was first seen.
+
+    A JVM streaming aggregate keyed by ``tap_id``: ``min_by`` keeps the record
+    first in arrival order (ties broken as in the batch job), and the
+    micro-batch timestamp - constant within a batch, replayed unchanged after
+    a failure - records the first and the latest batch that saw the tap.  In
+    update mode a tap is emitted whenever a copy of it arrives; it is new in
+    the batch exactly when both timestamps are equal.
+    """
+    order = F.struct(*[F.col(c) for c in tap_ops.COPY_ORDER])
+    record = F.struct(*[F.col(f.name) for f in TAP_SCHEMA.fields])
+    return (
+        taps.withColumn("_batch_ts", F.current_timestamp())
+        .groupBy("tap_id")
+        .agg(
+            F.min_by(record, order).alias("first"),
+            F.min("_batch_ts").alias("first_seen"),
+            F.max("_batch_ts").alias("last_seen"),
+        )
+    )
+
+
+def new_taps_writer(path: str):
+    """``foreachBatch`` function writing the taps first seen in a batch, once, under ``path``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where(F.col("first_seen") == F.col("last_seen")).select("first.*")
+        fresh.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
+
+    return write
+
+
 def start_dedup(spark: SparkSession, source: str, table: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Append each tap once to the Parquet table at ``table``."""
-    out = dedup_stream(read_tap_stream(spark, source))
-    return _start(out, checkpoint, "append", lambda w: w.format("parquet").option("path", table).start(), trigger_once)
+    """Append each tap once, as first received, to the Parquet table at ``table``.
+
+    Runs entirely in the JVM: keyed state in the checkpoint, and per batch a
+    folder ``batch_id=<n>`` that a replayed batch overwrites.
+    """
+    out = first_copies_update(read_tap_stream(spark, source))
+    return _start(out, checkpoint, "update", lambda w: w.foreachBatch(new_taps_writer(table)).start(), trigger_once)
+
+
+def dedup_table(spark: SparkSession, table: str) -> DataFrame:
+    """The clean tap table written by ``start_dedup``, in the feed's nine columns."""
+    return spark.read.parquet(table).select(*[f.name for f in TAP_SCHEMA.fields])
 
 
 # --- per-card weekday-hour counts -------------------------------------------
