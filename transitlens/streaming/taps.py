@@ -172,19 +172,17 @@ def _event_micros(ts: str) -> str:
     )
 
 
-def hourly_line_entries_stream(taps: DataFrame, max_delay_hours: int = 6, max_clock_ahead_minutes: int = 60) -> DataFrame:
-    """Entries per line and hour of ``tap_ts``, each window emitted once it is final.
-
-    Each tap id is decided by its earliest-received record (``dedup_stream``):
-    it counts when that record is an entry on a known line that arrived at
-    most ``max_delay_hours`` after ``tap_ts``.  Because records arrive in
-    ``received_at`` order, a window can only change while the newest arrival
-    is less than ``max_delay_hours`` past its end; the watermark on the window
-    start trails the newest window by that delay plus one hour plus
+def hourly_line_entries_from_first(first: DataFrame, max_delay_hours: int = 6, max_clock_ahead_minutes: int = 60) -> DataFrame:
+    """Entries per line and hour of ``tap_ts`` from a stream holding each tap's first record once.
+
+    A tap counts when its first record is an entry on a known line that
+    arrived at most ``max_delay_hours`` after ``tap_ts``.  Because records
+    arrive in ``received_at`` order, a window can only change while the newest
+    arrival is less than ``max_delay_hours`` past its end; the watermark on the
+    window start trails the newest window by that delay plus one hour plus
     ``max_clock_ahead_minutes`` (how far a gate clock may run ahead of
     arrival), after which the window is written once and its state dropped.
     """
-    first = dedup_stream(taps)
     hour_start = f"(({_event_micros('tap_ts')}) DIV 3600000000L) * 3600000000L"
     qualifies = (
         F.col("line_code").isNotNull()
@@ -209,8 +207,20 @@ def hourly_line_entries_stream(taps: DataFrame, max_delay_hours: int = 6, max_cl
     )
 
 
-def start_hourly_line_entries(spark: SparkSession, source: str, table: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    out = hourly_line_entries_stream(read_tap_stream(spark, source))
+def hourly_line_entries_stream(taps: DataFrame, max_delay_hours: int = 6, max_clock_ahead_minutes: int = 60) -> DataFrame:
+    """Hourly line entries straight from the raw feed, first records chosen by Python keyed state."""
+    return hourly_line_entries_from_first(dedup_stream(taps), max_delay_hours, max_clock_ahead_minutes)
+
+
+def read_clean_tap_stream(spark: SparkSession, table: str) -> DataFrame:
+    """The clean tap table written by ``start_dedup``, read as a stream of new batches."""
+    schema = T.StructType([*TAP_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    return spark.readStream.schema(schema).parquet(table)
+
+
+def start_hourly_line_entries(spark: SparkSession, clean_table: str, table: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Hourly line entries downstream of the clean tap table (each tap once, first record)."""
+    out = hourly_line_entries_from_first(read_clean_tap_stream(spark, clean_table))
     return _start(out, checkpoint, "append", lambda w: w.format("parquet").option("path", table).start(), trigger_once)
 
 
