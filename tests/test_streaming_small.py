@@ -53,3 +53,14 @@ def test_hourly_entries_from_raw_feed(spark, scratch):
              .trigger(availableNow=True).format("parquet").option("path", f"{root}/out").start())
     got = {(r.line, r.window_start): r.entries for r in spark.read.parquet(f"{root}/out").collect()}
     assert got == {("L01", dt.datetime(2026, 3, 2, 8)): 2, ("L02", dt.datetime(2026, 3, 2, 9)): 1}
+
+
+def test_replayed_batch_is_not_written_twice(spark, scratch):
+    from transitlens.streaming import changelog
+
+    path = os.path.join(scratch, "log")
+    rows = spark.createDataFrame([("c1", 1)], "card_id string, trips bigint")
+    changelog.write_batch_once(rows, path, 0)
+    first = sorted(os.listdir(os.path.join(path, "batch_id=0")))
+    changelog.write_batch_once(rows, path, 0)
+    assert sorted(os.listdir(os.path.join(path, "batch_id=0"))) == first

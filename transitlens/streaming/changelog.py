@@ -1,9 +1,11 @@
 """A keyed table maintained from a streaming query in update mode.
 
 Each micro-batch's changed rows are written to their own folder,
-``<path>/batch_id=<n>``, overwriting that folder if the batch is replayed
-after a failure - so the write is idempotent per batch.  The current table
-keeps, for every key, the row from the latest batch that changed it.
+``<path>/batch_id=<n>``.  A batch replayed after a failure finds its folder
+already committed and writes nothing, or overwrites a partial attempt, so
+every batch lands exactly once and downstream readers never see its files
+twice.  The current table keeps, for every key, the row from the latest
+batch that changed it.
 """
 
 from __future__ import annotations
@@ -14,11 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_batch_once(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``path/batch_id=<n>`` unless an earlier attempt committed them."""
+    folder = f"{path}/batch_id={int(batch_id)}"
+    if committed(batch.sparkSession, folder):
+        return
+    batch.write.mode("overwrite").parquet(folder)
+
+
 def batch_writer(path: str):
     """``foreachBatch`` function appending a batch's changed rows under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
+        write_batch_once(batch, path, batch_id)
 
     return write
 

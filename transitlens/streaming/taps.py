@@ -119,7 +119,7 @@ def new_taps_writer(path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.where(F.col("first_seen") == F.col("last_seen")).select("first.*")
-        fresh.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
+        changelog.write_batch_once(fresh, path, batch_id)
 
     return write
 
@@ -128,7 +128,7 @@ def start_dedup(spark: SparkSession, source: str, table: str, checkpoint: str, t
     """Append each tap once, as first received, to the Parquet table at ``table``.
 
     Runs entirely in the JVM: keyed state in the checkpoint, and per batch a
-    folder ``batch_id=<n>`` that a replayed batch overwrites.
+    folder ``batch_id=<n>`` written once (a replayed batch finds it committed).
     """
     out = first_copies_update(read_tap_stream(spark, source))
     return _start(out, checkpoint, "update", lambda w: w.foreachBatch(new_taps_writer(table)).start(), trigger_once)
