@@ -18,10 +18,10 @@ from ..plans.segmentation import run_weekly_segments_from_path
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Cluster cards by weekly activity and write segment profiles.")
-    parser.add_argument("--input", required=True)
-    parser.add_argument("--output", required=True)
-    parser.add_argument("--k", type=int, default=6)
-    parser.add_argument("--seed", type=int, default=1)
+    parser.add_argument("--input", required=True, help="export as Parquet, or CSV with header (cardId + <weekday>_<HH> columns)")
+    parser.add_argument("--output", required=True, help="new folder for sizes/, grids/ and profile/ (must not exist)")
+    parser.add_argument("--k", type=int, default=6, help="number of clusters (default 6)")
+    parser.add_argument("--seed", type=int, default=1, help="k-means seed (default 1)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("weekly-segments").getOrCreate()
     profile = run_weekly_segments_from_path(spark, args.input, args.output, k=args.k, seed=args.seed)
