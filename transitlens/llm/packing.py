@@ -28,8 +28,6 @@ from transitlens.llm.word_table import WordTable, blocks, per_text
 PACKED_TOGETHER = 20_000
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _PACKED = _PIECES + ", sequence_id long, offset long"
-#: Control characters that Python's split() takes for white space and Unicode doesn't.
-_NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
 _TABLES: dict[int, WordTable] = {}
 
@@ -42,8 +40,17 @@ def _word_ids(spec: str) -> WordTable:
         tokenizer = Tokenizer.from_str(spec)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+
+        def encode(words: list[bytes]) -> list[list[int]]:
+            """A word before a full stop or comma is encoded once, with and without it."""
+            split = [(w[:-1], w[-1:]) if w[-1:] in (b".", b",") and w[-2:-1].isalpha() else (w, b"") for w in words]
+            ids = {word: table.get(word) for word in {part for parts in split for part in parts}}
+            new = [word for word, known in ids.items() if known is None]
+            ids.update(zip(new, (e.ids for e in tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False))))
+            return [ids[word] + ids[mark] if mark else ids[word] for word, mark in split]
+
         _TABLES.clear()
-        _TABLES[key] = WordTable(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+        table = _TABLES[key] = WordTable(encode)
     return _TABLES[key]
 
 
@@ -56,7 +63,8 @@ def _cut(spec: str, window: int, end_id: int) -> Callable[[Iterator[pa.RecordBat
             for start, end in blocks(all_texts):
                 words, counts = [], []
                 for text in all_texts[start:end]:
-                    own = text.split(" ") if any(c in text for c in _NOT_SPACE) else text.split()
+                    raw = text.encode()
+                    own = (raw if b"<|" in raw else raw.lower()).split()  # the tokenizer ignores case, but not in special tokens
                     words.extend(own)
                     counts.append(len(own))
                 ids, lengths = table.take(words)

@@ -53,11 +53,18 @@ class Ragged:
 class WordTable:
     """Remembers the ids of up to ``most`` distinct words; then it starts anew, so its memory is bounded."""
 
-    def __init__(self, encode: Callable[[list], list], most: int = 400_000) -> None:
+    def __init__(self, encode: Callable[[list], list], most: int = 1_500_000) -> None:
         self.encode, self.most = encode, most
         self.rows: dict[Hashable, int] = {}
         self.ids = Ragged(np.uint32)
 
+    def get(self, word: Hashable) -> list[int] | None:
+        """The ids of a word if it is remembered."""
+        if (row := self.rows.get(word)) is None:
+            return None
+        start = self.ids.starts[row]
+        return self.ids.values[start : start + self.ids.lengths[row]].tolist()
+
     def take(self, words: list) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after the other, and how many each word has."""
         if len(self.rows) > self.most:
@@ -66,8 +73,9 @@ class WordTable:
         missing = np.flatnonzero(found < 0)
         if len(missing):
             new = list(dict.fromkeys(words[i] for i in missing))
-            self.rows.update(zip(new, range(self.ids.rows, self.ids.rows + len(new))))
+            first = self.ids.rows
             self.ids.extend(self.encode(new))
+            self.rows.update(zip(new, range(first, self.ids.rows)))
             found[missing] = np.fromiter((self.rows[words[i]] for i in missing), np.int64, len(missing))
         return self.ids.take(found)
 
