@@ -14,7 +14,7 @@ from math import exp, log
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from transitlens.llm.tables import documents, saved, texts
+from transitlens.llm.tables import documents, let, saved, texts
 
 SPACES = r"[\x20\x09-\x0D]+"
 #: Rounds of expectation-maximisation. Each only touches the vote patterns.
@@ -26,11 +26,6 @@ SMOOTHING = 0.5
 FALSE_ALARMS = 0.001
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` applied to ``value``, which is computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated(words: Column) -> Column:
     """How many words lie in three-word windows that occur twice or more."""
     after = lambda xs, i: F.get(xs, i)
@@ -38,7 +33,7 @@ def _repeated(words: Column) -> Column:
 
     def covered(own: Column) -> Column:
         same = lambda order, at, x: F.coalesce(after(order, at)["k"] == x["k"], F.lit(False))
-        starts = _let(
+        starts = let(
             F.sort_array(F.transform(own, lambda k, i: F.struct(k.alias("k"), i.alias("i")))),
             lambda order: F.sort_array(F.transform(F.filter(order, lambda x, i: same(order, i + 1, x) | (F.when(i > 0, same(order, i - 1, x)).otherwise(False))), lambda x: x["i"])),
         )
@@ -49,17 +44,17 @@ def _repeated(words: Column) -> Column:
         )
 
     counted = lambda own: F.when(F.size(F.array_distinct(own)) == F.size(own), 0).otherwise(covered(own))
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), lambda keys: _let(windows(keys), counted))
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda keys: let(windows(keys), counted))
 
 
 def measures(docs: DataFrame) -> DataFrame:
     """What the rules look at, for each row of ``docs``: counts of words, characters, symbols and repetitions."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     words = F.array_remove(F.split("text", SPACES), "")
-    of_words = _let(words, lambda w: F.struct(
+    of_words = let(words, lambda w: F.struct(
         F.size(w).alias("n_words"), F.char_length(F.array_join(w, "")).alias("word_chars"), _repeated(w).alias("n_repeat_words"), F.size(F.array_distinct(w)).alias("n_distinct"),
     ))
-    of_lines = _let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
+    of_lines = let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
     return texts(docs).select(
         "doc_id", of_words.alias("w"), of_lines.alias("l"), count(r"[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_capitals"), count("!").alias("n_calls"),

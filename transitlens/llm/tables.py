@@ -1,8 +1,10 @@
-"""Reading the corpus tables and cutting lineage through the shared folder."""
+"""What the corpus operators share: reading the tables, cutting lineage through the shared folder, naming a value."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from transitlens.session import fresh_output
 from transitlens.sources.tables import read_table
@@ -17,6 +19,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` applied to ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder in the cluster's shared folder and read it back.
 
