@@ -17,11 +17,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from transitlens.llm.tables import documents, saved, texts
 
@@ -29,13 +30,13 @@ from transitlens.llm.tables import documents, saved, texts
 WORDS, PERCENT = 5, 75
 #: Signature values per band and bands. A pair at the threshold shares no band with a probability of about 2 in 100,000.
 BAND, BANDS = 5, 40
-SIZE = BAND * BANDS
 #: Accepted chance that a pruned pair is similar enough, and the signature values compared before each decision.
-MISS, BATCHES = 1e-5, (40, 80, 120, 200)
+MISS, BATCHES = 1e-3, (40, 80, 160, 320)
+SIZE = BATCHES[-1]
 #: Documents of a bucket that one task compares; larger buckets are compared block by block.
 BLOCK = 2_000
-#: Candidates that a document proposes from a bucket in the first round; each later round allows eight times as many.
-PROPOSALS = 2
+#: Candidates that a document proposes in each of the first two rounds, most similar first, and how many times more each later round allows.
+PROPOSALS, MORE = 4, 512
 
 _SIGNED = "doc_id long, n_shingles long, words binary, signature binary"
 
@@ -54,17 +55,18 @@ def shingles(text: str) -> np.ndarray:
 
 
 @lru_cache
-def _multipliers() -> tuple[np.ndarray, np.ndarray]:
+def _permutations() -> tuple[np.ndarray, np.ndarray]:
+    """Odd factors and summands; each pair permutes the 32-bit numbers."""
     random = np.random.default_rng(7)
-    return random.integers(1, 2**63, (SIZE, 1), np.uint64) * np.uint64(2) + np.uint64(1), random.integers(0, 2**63, (SIZE, 1), np.uint64)
+    return random.integers(0, 2**32, (SIZE, 1), np.uint32) | np.uint32(1), random.integers(0, 2**32, (SIZE, 1), np.uint32)
 
 
 def signature(own: np.ndarray) -> np.ndarray:
-    """The MinHash signature of a set of shingles, 16 bits a value."""
-    by, plus = _multipliers()
-    least = np.full(SIZE, 2**32 - 1, np.uint64)
+    """The MinHash signature of a set of shingles: of each permutation's least value the last 16 bits."""
+    by, plus = _permutations()
+    own, least = (own >> np.uint64(32)).astype(np.uint32), np.full(SIZE, 2**32 - 1, np.uint32)
     for at in range(0, len(own), 2048):
-        least = np.minimum(least, ((own[None, at : at + 2048] * by + plus) >> np.uint64(32)).min(axis=1))
+        least = np.minimum(least, (own[None, at : at + 2048] * by + plus).min(axis=1))
     return least.astype(np.uint16)
 
 
@@ -110,11 +112,12 @@ def similar(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return rows, equal
 
 
-def candidates(ids: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np.ndarray, most: int, first: bool) -> tuple[list[tuple[int, int]], bool]:
-    """Pairs of documents of different groups that survive the test, and whether any was left out.
+def candidates(ids: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np.ndarray, most: int, first: bool) -> tuple[list[tuple[int, int, int]], bool]:
+    """Pairs of documents of different groups that survive the test, with their equal values, and whether any was left out.
 
     Only pairs across the two sides count if both are there.  In the first
-    round a document that was proposed isn't proposed again.
+    round a document that is surely similar to an earlier one, or maybe to
+    ``most``, isn't compared again.
     """
     pairs, left_out = [], False
     both = side.min() != side.max()
@@ -123,7 +126,7 @@ def candidates(ids: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np
         _, of, sizes = np.unique(groups, return_inverse=True, return_counts=True)
         order = np.lexsort((ids, groups, sizes[of]))
     ids, groups, side, signed = ids[order], groups[order], side[order], signed[order]
-    free = np.ones(len(ids), bool)
+    free, proposed = np.ones(len(ids), bool), np.zeros(len(ids), np.int64)
     for i in range(len(ids) - 1):
         if not first and groups[i] == groups[-1]:
             break
@@ -133,14 +136,14 @@ def candidates(ids: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np
         rows, equal = similar(signed[i], signed[later])
         found = later[rows]
         if first:
-            sure = equal >= 0.85 * SIZE
-            free[found[sure]] = False
-            unsure = found[~sure][np.argsort(-equal[~sure], kind="stable")]
-            left_out |= len(unsure) > most
-            found = np.concatenate([found[sure], unsure[:most]])
-        elif len(found) > most:
-            left_out, found = True, found[np.argsort(-equal, kind="stable")[:most]]
-        pairs += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in found]
+            proposed[found] += np.where(equal >= 0.85 * SIZE, most, 1)
+            free[found[proposed[found] >= most]] = False
+            pairs += zip(ids[found].tolist(), repeat(int(ids[i])), equal.tolist())
+            continue
+        if len(found) > most:
+            best = np.argsort(-equal, kind="stable")[:most]
+            left_out, found, equal = True, found[best], equal[best]
+        pairs += zip(repeat(int(ids[i])), ids[found].tolist(), equal.tolist())
     return pairs, left_out
 
 
@@ -148,17 +151,12 @@ def _compare(most: int, first: bool) -> Callable[[Iterator[pa.RecordBatch]], Ite
     """Over rows sorted by bucket and blocks: the candidates of each, and a row of nulls if any was left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        seen: set[tuple[int, int]] = set()
 
         def flush() -> pa.RecordBatch:
             ids, groups, side = (np.array([r[i] for r in held], np.int64) for i in (1, 2, 3))
             signed = np.frombuffer(b"".join(r[4] for r in held), np.uint16).reshape(len(held), SIZE)
             pairs, left_out = candidates(ids, groups, side, signed, most, first)
-            new = [p for p in dict.fromkeys(pairs) if p not in seen]
-            if len(seen) > 500_000:
-                seen.clear()
-            seen.update(new)
-            return pa.record_batch([pa.array([int(p[i]) for p in new] + [None] * left_out, pa.int64()) for i in (0, 1)], ["a", "b"])
+            return pa.record_batch([pa.array([p[i] for p in pairs] + [None] * left_out, pa.int64()) for i in range(3)], ["a", "b", "equal"])
 
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "doc_id", "component", "side", "signature", "p", "q"))):
@@ -240,17 +238,20 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
         )
         compared = saved(
             placed.join(distinct.select("doc_id", "signature"), "doc_id").repartition("bucket", "p", "q").sortWithinPartitions("bucket", "p", "q")
-            .mapInArrow(_compare(most, first), "a long, b long"),
+            .mapInArrow(_compare(2 if first else most, first), "a long, b long, equal long").distinct(),
             "candidates",
         )
-        pairs = compared.where("a is not null").distinct()
+        rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("equal"), "b"))
+        ranked = compared.where("a is not null").withColumn("rank", rank).where(F.col("rank") <= most + 1)
+        pairs = ranked.where(F.col("rank") <= most).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         text = lambda name: all_texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
         links = pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
+        links = saved(links, "confirmed")
         known = [groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))] if groups is not None else []
         groups = components(reduce(DataFrame.union, known, links))
-        if not first and compared.where("a is null").isEmpty():
+        if not first and compared.where("a is null").isEmpty() and ranked.where(F.col("rank") > most).isEmpty():
             break
-        most, first = most * 8, False
+        most, first = most if first else most * MORE, False
     named = distinct.select("words", F.col("doc_id").alias("first")).join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select("words", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles", "words").join(named, "words", "left").select(
