@@ -24,7 +24,7 @@ from transitlens.llm import gru
 from transitlens.llm.tables import documents, saved, texts
 
 #: Words that the model tells apart, and words whose counts are sent to every task.
-VOCABULARY, KNOWN = 2_048, 200_000
+VOCABULARY, KNOWN = 2_048, 100_000
 #: Training words grow with the square root of the corpus: this many times the root of its number of words.
 TRAINED = 250
 #: Tasks that train side by side, and how often their parameters are averaged.
@@ -59,6 +59,26 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out()
 
 
+def frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """The end of a text and the most frequent words, at most ``most``, with their counts.
+
+    Where words of similar counts don't all fit, none of them is taken.
+    """
+    level = F.floor(F.log2("n") * 32).cast("int")
+    words = counts.where(F.col("word") != F.lit(END))
+    lowest, taken = None, 1
+    for r in sorted(words.groupBy(level.alias("level")).count().collect(), reverse=True):  # 32 levels per doubling
+        taken += r["count"]
+        if taken > most:
+            break
+        lowest = r.level
+    ends = counts.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    if lowest is None:
+        return [(END, ends)]
+    found = words.where(level >= lowest).toArrow()
+    return [(END, ends), *sorted(zip(found["word"].to_pylist(), found["n"].to_pylist()), key=lambda x: (-x[1], x[0]))]
+
+
 def _train(model: dict[str, np.ndarray], numbers: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, trained, held, size = {k: v.copy() for k, v in model.items()}, 0, [], 0
@@ -139,9 +159,8 @@ def scored(docs: DataFrame) -> DataFrame:
     spark, all_texts = docs.sparkSession, texts(docs)
     counts = saved(all_texts.mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    first = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(KNOWN - 1).collect()
-    ends = counts.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    known = [(END, ends), *((bytes(r.word), r.n) for r in first)]
+    known = frequent(counts, KNOWN)
+    ends = known[0][1]
     own = known[:VOCABULARY]
     rare, rare_words = total - sum(n for _, n in own), distinct - sum(n > 0 for _, n in own)
 
