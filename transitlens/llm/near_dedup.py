@@ -112,12 +112,18 @@ def similar(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return rows, equal
 
 
-def candidates(ids: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np.ndarray, most: int, first: bool) -> tuple[list[tuple[int, int, int]], bool]:
+def _first_shared(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The first band in which each of ``others`` agrees with ``one``."""
+    return (others[:, : BAND * BANDS] == one[: BAND * BANDS]).reshape(len(others), BANDS, BAND).all(axis=2).argmax(axis=1)
+
+
+def candidates(ids: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np.ndarray, band: int, most: int, first: bool) -> tuple[list[tuple[int, int, int]], bool]:
     """Pairs of documents of different groups that survive the test, with their equal values, and whether any was left out.
 
     Only pairs across the two sides count if both are there.  In the first
     round a document that is surely similar to an earlier one, or maybe to
-    ``most``, isn't compared again.
+    ``most``, isn't compared again.  Later, a pair that shares several bands is
+    only reported for the first of them.
     """
     pairs, left_out = [], False
     both = side.min() != side.max()
@@ -140,6 +146,8 @@ def candidates(ids: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np
             free[found[proposed[found] >= most]] = False
             pairs += zip(ids[found].tolist(), repeat(int(ids[i])), equal.tolist())
             continue
+        new = _first_shared(signed[i], signed[found]) == band
+        found, equal = found[new], equal[new]
         if len(found) > most:
             best = np.argsort(-equal, kind="stable")[:most]
             left_out, found, equal = True, found[best], equal[best]
@@ -155,11 +163,11 @@ def _compare(most: int, first: bool) -> Callable[[Iterator[pa.RecordBatch]], Ite
         def flush() -> pa.RecordBatch:
             ids, groups, side = (np.array([r[i] for r in held], np.int64) for i in (1, 2, 3))
             signed = np.frombuffer(b"".join(r[4] for r in held), np.uint16).reshape(len(held), SIZE)
-            pairs, left_out = candidates(ids, groups, side, signed, most, first)
+            pairs, left_out = candidates(ids, groups, side, signed, held[0][7], most, first)
             return pa.record_batch([pa.array([p[i] for p in pairs] + [None] * left_out, pa.int64()) for i in range(3)], ["a", "b", "equal"])
 
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "doc_id", "component", "side", "signature", "p", "q"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "doc_id", "component", "side", "signature", "p", "q", "band"))):
                 if held and (row[0], row[5:]) != (held[0][0], held[0][5:]):
                     yield flush()
                     held = []
@@ -215,11 +223,11 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     alike = signed.where("words is not null").groupBy("words").agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("words", "first.*")
     distinct = saved(alike, "distinct-texts")
     band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", 2 * BAND * i + 1, 2 * BAND))
-    bands = distinct.select("doc_id", F.explode(F.array(*(band(i) for i in range(BANDS)))).alias("bucket"))
-    # Buckets with the same documents are compared once.
+    bands = distinct.select("doc_id", F.posexplode(F.array(*(band(i) for i in range(BANDS)))).alias("band", "bucket"))
+    # Of buckets with the same documents, the first band's is compared.
     buckets = (
-        bands.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"), F.min("doc_id").alias("least")).where("n > 1")
-        .groupBy("n", "who", "least").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
+        bands.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"), F.min("doc_id").alias("least"), F.min("band").alias("band")).where("n > 1")
+        .groupBy("n", "who", "least").agg(F.min(F.struct("band", "bucket")).alias("b")).select("b.bucket", "n")
     )
     members = saved(bands.join(buckets, "bucket"), "buckets")
     groups, most, first = None, PROPOSALS, True
@@ -234,7 +242,7 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
         blocks, own = F.ceil(F.col("n") / block), F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / block))
         others = F.array(own) if first else F.sequence(F.lit(0).cast("long"), blocks - 1)
         placed = placed.withColumn("own", own).withColumn("other", F.explode(others)).select(
-            "bucket", "doc_id", "component", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), (F.col("own") > F.col("other")).cast("int").alias("side")
+            "bucket", "band", "doc_id", "component", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), (F.col("own") > F.col("other")).cast("int").alias("side")
         )
         compared = saved(
             placed.join(distinct.select("doc_id", "signature"), "doc_id").repartition("bucket", "p", "q").sortWithinPartitions("bucket", "p", "q")
