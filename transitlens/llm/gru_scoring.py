@@ -166,7 +166,7 @@ def scored(docs: DataFrame) -> DataFrame:
 
     part = min(1.0, TRAINED / max(total, 1) ** 0.5)
     chosen = (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(FOLDS)) != HELD_OUT) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
-    sample = saved(all_texts.where(chosen), "training-texts").repartition(TRAINERS, "doc_id")
+    sample = saved(all_texts.where(chosen), "training-texts").repartition(TRAINERS)
     model = trained(sample, gru.initial(np.array([n for _, n in own], float), rare), {word: i for i, (word, _) in enumerate(own)})
 
     sent = spark.sparkContext.broadcast(([word for word, _ in known], [n for _, n in known]))  # KNOWN words at most
