@@ -44,10 +44,10 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret; ``n_chars`` follows the text where there is one."""
     found = secrets_in(docs).where(F.size("secrets") > 0).select(F.col("doc_id").alias("found_id"), F.col("secrets").alias("found_secrets")).dropDuplicates(["found_id"])
-    clean = docs.join(found, docs["doc_id"] == found["found_id"], "left").withColumn("text", redacted(F.col("text"), F.col("found_secrets")))
+    clean = docs.join(found, docs["doc_id"] == found["found_id"], "left").withColumn("text", redacted(docs["text"], found["found_secrets"]))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("found_id").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        clean = clean.withColumn("n_chars", F.when(found["found_id"].isNull(), docs["n_chars"]).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return clean.drop(found["found_id"], found["found_secrets"]).select(*docs.columns)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
