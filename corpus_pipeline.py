@@ -21,9 +21,9 @@ from transitlens.llm.tables import documents, saved
 
 
 def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id ``decisions`` keeps, each id once."""
-    kept = decisions.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """``docs`` without the ids of which ``decisions`` keeps no row. These are the few, so they travel and not the texts, as long as they fit."""
+    dropped = decisions.groupBy(F.col("doc_id").alias("dropped_id")).agg(F.max("kept").alias("dropped_kept")).where("not dropped_kept").select("dropped_id")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ class Ragged:
 class WordTable:
     """Remembers the ids of up to ``most`` distinct words; then it starts anew, so its memory is bounded."""
 
-    def __init__(self, encode: Callable[[list], list], most: int = 1_500_000) -> None:
+    def __init__(self, encode: Callable[[list], list], most: int = 800_000) -> None:
         self.encode, self.most = encode, most
         self.rows: dict[Hashable, int] = {}
         self.ids = Ragged(np.uint32)
