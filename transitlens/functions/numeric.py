@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 
 from .sqltext import ident, string_literal
 
-# Plain decimal number with optional surrounding spaces: sign, digits with an
+# Plain decimal number with optional surrounding white space: sign, digits with an
 # optional point (or a leading point), optional exponent.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+#: What counts as white space around a cell's value.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def trimmed_sql(cell: str) -> str:
-    return f"trim({cell})"
+    return f"trim(BOTH {string_literal(WHITE_SPACE)} FROM {cell})"
 
 
 def _finite(expr: str) -> str:
@@ -35,7 +39,7 @@ def parse_decimal_sql(cell: str) -> str:
 
     The pattern check runs before the cast because Java's parser also accepts
     ``NaN``, ``Infinity``, hex floats and ``d``/``f`` suffixes; the cast
-    itself ignores the surrounding spaces the pattern allows.
+    itself ignores the surrounding white space the pattern allows.
     """
     return _finite(f"CASE WHEN {cell} RLIKE {string_literal(DECIMAL_PATTERN)} THEN try_cast({cell} AS DOUBLE) END")
 

@@ -71,15 +71,15 @@ def _moved(a: list[tuple[int, list[float]]], b: list[tuple[int, list[float]]], r
     return False
 
 
-def polish(data: DataFrame, vec: str, start: list[list[float]], max_steps: int = 50, rel_tol: float = 1e-9) -> KMeansFit:
-    """Exact Lloyd steps from ``start`` until the means stop moving (or ``max_steps``)."""
+def polish(data: DataFrame, vec: str, start: list[list[float]], max_steps: int = 500, rel_tol: float = 1e-9) -> KMeansFit:
+    """Exact Lloyd steps from ``start`` until the means stop moving; an error if they still do after ``max_steps``."""
     centres = [(i, list(v)) for i, v in enumerate(start)]
     steps = 0
     while True:
         stats = _step(data, vec, centres)
         steps += 1
         means = [(i, m) for i, (_, _, m, _) in enumerate(stats)]
-        if not _moved(centres, means, rel_tol) or steps >= max_steps:
+        if not _moved(centres, means, rel_tol):
             # The labels that produced ``stats`` come from ``centres``; the
             # means moved by at most rel_tol, so they describe the same split.
             return KMeansFit(
@@ -89,13 +89,29 @@ def polish(data: DataFrame, vec: str, start: list[list[float]], max_steps: int =
                 steps=steps,
                 totals={i: t for i, (_, _, _, t) in enumerate(stats)},
             )
+        if steps >= max_steps:
+            raise RuntimeError(f"k-means has not settled after {steps} exact steps; allow more")
         centres = means
 
 
-def fit_kmeans(data: DataFrame, vec: str = "slots", k: int = 6, seed: int = 1, max_iter: int = 100, max_polish: int = 50) -> KMeansFit:
-    """k-means over the array column ``vec`` of ``data`` (which the caller should persist)."""
-    features = data.select(array_to_vector(vec).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(features)
+def fit_kmeans(
+    data: DataFrame, vec: str = "slots", k: int = 6, seed: int = 1, max_iter: int = 100, max_polish: int = 500, partitions: int = 16,
+) -> KMeansFit:
+    """k-means over the array column ``vec`` of ``data`` (which the caller should persist).
+
+    The seeded start depends on how rows are laid out, so they are first dealt
+    to ``partitions`` by a hash of the whole row and sorted there: the same
+    rows give the same clusters on any cluster.  Large inputs need more.
+    """
+    columns = [c for c, kind in data.dtypes if not kind.startswith("map")]
+    features = (
+        data.repartition(partitions, F.xxhash64(*columns)).sortWithinPartitions(*columns)
+        .select(array_to_vector(vec).alias("features")).persist()
+    )
+    try:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(features)
+    finally:
+        features.unpersist()
     start = [[float(x) for x in c] for c in model.clusterCenters()]
     return polish(data, vec, start, max_polish)
 

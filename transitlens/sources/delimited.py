@@ -22,7 +22,7 @@ from ..functions.text import drop_one_trailing_cr, split_fields, strip_trailing_
 
 def csv_scan(spark: SparkSession, path: str, sep: str = ",", header: bool = True, schema: T.StructType | None = None) -> DataFrame:
     """Delimited file(s) with names from the header and every column as a string."""
-    reader = spark.read.option("sep", sep).option("header", header)
+    reader = spark.read.option("sep", sep).option("escape", '"').option("header", header)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -72,7 +72,7 @@ def parse_csv_lines(
     """Parse body lines as delimited records into ``names`` text columns.
 
     One trailing carriage return is removed, empty lines give no row, a field
-    wholly in double quotes may hold the separator, empty and missing fields
+    wholly in double quotes may hold the separator and doubled quotes, empty and missing fields
     are null and fields past the last name are ignored.  Values are not
     trimmed.
     """
@@ -87,7 +87,7 @@ def parse_csv_lines(
             F.from_csv(
                 F.col("_line"),
                 schema.simpleString(),
-                {"sep": sep, "mode": "PERMISSIVE", "nullValue": "", "emptyValue": ""},
+                {"sep": sep, "escape": '"', "mode": "PERMISSIVE", "nullValue": "", "emptyValue": ""},
             ).alias("r"),
         )
     )

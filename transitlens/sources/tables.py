@@ -17,9 +17,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_any(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Parquet by default; delimited text with a header when the path ends in .csv/.tsv."""
+def read_any(spark: SparkSession, path: str, sep: str | None = None) -> DataFrame:
+    """Parquet by default; delimited text with a header when the path ends in .csv or .tsv, split at commas or tabs."""
     lower = path.lower()
     if lower.endswith(".csv") or lower.endswith(".tsv"):
-        return spark.read.csv(path, sep=sep, header=True, inferSchema=False)
+        return spark.read.csv(path, sep=sep or ("\t" if lower.endswith(".tsv") else ","), escape='"', header=True, inferSchema=False)
     return spark.read.parquet(path)
