@@ -21,9 +21,9 @@ from transitlens.llm.tables import documents, saved
 
 
 def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` without the ids of which ``decisions`` keeps no row. These are the few, so they travel and not the texts, as long as they fit."""
+    """``docs`` without the ids of which ``decisions`` keeps no row; joined the same way at every size, as these ids grow with the documents."""
     dropped = decisions.groupBy(F.col("doc_id").alias("dropped_id")).agg(F.max("kept").alias("dropped_kept")).where("not dropped_kept").select("dropped_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret; ``n_chars`` follows the text where there is one."""
     found = secrets_in(docs).where(F.size("secrets") > 0).select(F.col("doc_id").alias("found_id"), F.col("secrets").alias("found_secrets")).dropDuplicates(["found_id"])
-    clean = docs.join(found, docs["doc_id"] == found["found_id"], "left").withColumn("text", redacted(docs["text"], found["found_secrets"]))
+    clean = docs.join(found.hint("merge"), docs["doc_id"] == found["found_id"], "left").withColumn("text", redacted(docs["text"], found["found_secrets"]))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.when(found["found_id"].isNull(), docs["n_chars"]).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
     return clean.drop(found["found_id"], found["found_secrets"]).select(*docs.columns)
