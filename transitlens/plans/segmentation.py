@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, clustering, profiles
+from ..operators import cleaning, clustering, nearest, profiles
 from ..operators import taps as tap_ops
 from ..operators.layout import HOURS_PER_WEEK, Slot, WeekLayout
 from ..operators.partitioning import spread
@@ -142,6 +142,15 @@ def tap_weekly_segments(spark: SparkSession, base: str, k: int = 6, seed: int =
     return profiles.mean_week(labelled_sums(spark, fit), tap_layout())
 
 
+def tap_segment_members(spark: SparkSession, base: str, k: int = 6, seed: int = 1) -> DataFrame:
+    """Every card of the raw taps with its fitted segment: ``(card_id, cluster)``."""
+    table = fresh_output(spark, "tap_week_vectors")
+    tap_week_vectors(read_table(spark, base, "card_taps")).write.mode("errorifexists").parquet(table)
+    vectors = spark.read.parquet(table)
+    fit = clustering.fit_kmeans(vectors, "slots", k=k, seed=seed)
+    return nearest.assign(vectors, "slots", fit.centres, ["card_id"]).select("card_id", "cluster")
+
+
 # Gaussian mixtures.  Full covariances over all 145 slots are k x 145 x 145 and
 # close to singular for sparse counts, so the mixture is fitted on each card's
 # seven daily totals (Monday..Sunday), a compact summary of the same vectors.
