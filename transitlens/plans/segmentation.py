@@ -18,7 +18,7 @@ from ..operators import taps as tap_ops
 from ..operators.layout import HOURS_PER_WEEK, Slot, WeekLayout
 from ..operators.partitioning import spread
 from ..sources.tables import read_any, read_table
-from ..session import fresh_output
+from ..session import fresh_output, remove_at_end
 from . import segments
 
 SWEEP_KS = tuple(range(2, 10))
@@ -134,6 +134,7 @@ def tap_weekly_segments(spark: SparkSession, base: str, k: int = 6, seed: int =
     """
     table = fresh_output(spark, "tap_week_vectors")
     tap_week_vectors(read_table(spark, base, "card_taps")).write.mode("errorifexists").parquet(table)
+    remove_at_end(spark, table)
     vectors = spark.read.parquet(table).persist()
     try:
         fit = clustering.fit_kmeans(vectors, "slots", k=k, seed=seed)
@@ -146,6 +147,7 @@ def tap_segment_members(spark: SparkSession, base: str, k: int = 6, seed: int =
     """Every card of the raw taps with its fitted segment: ``(card_id, cluster)``."""
     table = fresh_output(spark, "tap_week_vectors")
     tap_week_vectors(read_table(spark, base, "card_taps")).write.mode("errorifexists").parquet(table)
+    remove_at_end(spark, table)
     vectors = spark.read.parquet(table)
     fit = clustering.fit_kmeans(vectors, "slots", k=k, seed=seed)
     return nearest.assign(vectors, "slots", fit.centres, ["card_id"]).select("card_id", "cluster")

@@ -45,3 +45,9 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder below the shared folder, for one run's output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_at_end(spark: SparkSession, path: str) -> None:
+    """Have a working table that this run wrote removed when the Spark application ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
