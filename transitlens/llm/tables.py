@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from transitlens.session import fresh_output
+from transitlens.session import fresh_output, remove_at_end
 from transitlens.sources.tables import read_table
 
 
@@ -33,6 +33,5 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_output(spark, label)
     df.write.option("compression", "zstd").parquet(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    remove_at_end(spark, path)
     return spark.read.schema(df.schema).parquet(path)
