@@ -39,20 +39,44 @@ def test_dedup_and_counts_survive_restart(spark, scratch):
     assert counts == {("c1", 0, 8): 2, ("c2", 1, 8): 1}
 
 
-def test_hourly_entries_from_raw_feed(spark, scratch):
-    # Made-up feed: a late first copy (9 h) never counts, even if re-sent; far-future exits close the windows.
-    rows = [_tap(1, "c1", 0, 2), _tap(2, None, 3, 4, line=" l01 "), _tap(3, "c1", 0, 9 * 60), _tap(3, "c1", 0, 9 * 60 + 5),
-            _tap(4, "c2", 65, 70, line="L02")]
-    beats = [_tap(-1, None, 60 * 24 * 30, 60 * 24 * 30, direction="out", line=None),
-             _tap(-2, None, 60 * 24 * 31, 60 * 24 * 31, direction="out", line=None)]
-    src, root = os.path.join(scratch, "feed-hourly"), os.path.join(scratch, "hourly")
-    for batch in (rows, beats[:1], beats[1:]):
+def _hourly(spark, src, root, batches):
+    for batch in batches:
         _land(spark, src, batch)
-        out = st.hourly_line_entries_stream(st.read_tap_stream(spark, src))
-        _run(out.writeStream.outputMode("append").option("checkpointLocation", f"{root}/ck")
-             .trigger(availableNow=True).format("parquet").option("path", f"{root}/out").start())
-    got = {(r.line, r.window_start): r.entries for r in spark.read.parquet(f"{root}/out").collect()}
-    assert got == {("L01", dt.datetime(2026, 3, 2, 8)): 2, ("L02", dt.datetime(2026, 3, 2, 9)): 1}
+        _run(st.start_dedup(spark, src, f"{root}/clean", f"{root}/ck-clean"))
+        _run(st.start_hourly_line_entries(spark, f"{root}/clean", f"{root}/out", f"{root}/ck"))
+    return sorted((r.line, r.window_start.day, r.window_start.hour, r.entries) for r in spark.read.parquet(f"{root}/out").collect())
+
+
+def _later(days):
+    return [_tap(-days, None, 60 * 24 * days, 60 * 24 * days, direction="out", line=None)]
+
+
+def test_hourly_entries(spark, scratch):
+    # Made-up feed: a late first copy (9 h) never counts, even if re-sent; later exits close the windows.
+    rows = [_tap(1, "c1", 0, 2), _tap(2, None, 3, 4, line=" l01 "), _tap(4, "c2", 65, 70, line="L02"),
+            _tap(3, "c1", 0, 9 * 60), _tap(3, "c1", 0, 9 * 60 + 5)]
+    got = _hourly(spark, os.path.join(scratch, "feed-hourly"), os.path.join(scratch, "hourly"), (rows, _later(30), _later(31)))
+    assert got == [("L01", 2, 8, 2), ("L02", 2, 9, 1)]
+
+
+def test_gate_clock_days_ahead_closes_no_window(spark, scratch):
+    # Made-up feed: an entry and an exit stamped three days ahead, then ordinary entries, one of them six hours late.
+    ahead = 3 * 24 * 60
+    batches = ([_tap(1, "c1", 0, 1), _tap(2, "c2", ahead, 2, direction="out"), _tap(3, "c3", ahead, 3)], [_tap(4, "c4", 60, 61)],
+               [_tap(5, "c5", 120, 121), _tap(6, "c6", 10, 6 * 60 + 10)], [_tap(7, "c7", ahead + 5, ahead + 6)], _later(30), _later(31))
+    got = _hourly(spark, os.path.join(scratch, "feed-ahead"), os.path.join(scratch, "ahead"), batches)
+    assert got == [("L01", 2, 8, 2), ("L01", 2, 9, 1), ("L01", 2, 10, 1), ("L01", 5, 8, 2)]
+
+
+def test_half_written_batch_is_not_seen(spark, scratch):
+    # An attempt that stopped before it was moved stays invisible; the replay writes the batch once.
+    from transitlens.streaming import changelog
+
+    path = os.path.join(scratch, "half")
+    rows = spark.createDataFrame([("c1", 1)], "card_id string, trips bigint")
+    rows.write.parquet(os.path.join(path, "_attempts", "0-stopped"))
+    changelog.write_batch_once(rows, path, 0)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("c1", 1, 0)]
 
 
 def test_replayed_batch_is_not_written_twice(spark, scratch):

@@ -24,6 +24,17 @@ WEEKDAY_NAMES = {
 
 HOURS_PER_WEEK = 7 * 24
 
+# Hours with a column in the standard export, by weekday, in its column order.
+STANDARD_HOURS = {
+    "mon": range(4, 24),
+    "wed": (0, *range(4, 24)),
+    "tue": range(4, 24),
+    "fri": range(4, 24),
+    "sat": (0, *range(4, 24)),
+    "thu": (0, *range(4, 24)),
+    "sun": (0, 2, *range(4, 24)),
+}
+
 _SLOT_NAME = re.compile(r"^(?P<day>[^_]+)_(?P<hour>[0-9]{2})$")
 
 
@@ -114,3 +125,8 @@ def layout_from_columns(columns: list[str], key: str | None = "cardId", strict:
 
 def layout_of(df: DataFrame, key: str | None = "cardId", strict: bool = True) -> WeekLayout:
     return layout_from_columns(df.columns, key=key, strict=strict)
+
+
+def standard_layout() -> WeekLayout:
+    """The 145 slots of the standard export, for jobs that read no export themselves."""
+    return layout_from_columns(["cardId", *(f"{day}_{hour:02d}" for day, hours in STANDARD_HOURS.items() for hour in hours)])

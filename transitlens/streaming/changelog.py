@@ -1,34 +1,38 @@
 """A keyed table maintained from a streaming query in update mode.
 
 Each micro-batch's changed rows are written to their own folder,
-``<path>/batch_id=<n>``.  A batch replayed after a failure finds its folder
-already committed and writes nothing, or overwrites a partial attempt, so
-every batch lands exactly once and downstream readers never see its files
-twice.  The current table keeps, for every key, the row from the latest
-batch that changed it.
+``<path>/batch_id=<n>``.  The folder appears under that name only once it is
+complete; a batch replayed after a failure finds it or writes it anew.  So
+every batch lands exactly once and downstream readers never see part of one.
+The current table keeps, for every key, the row from the latest batch that
+changed it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def write_batch_once(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``path/batch_id=<n>`` unless an earlier attempt committed them."""
-    folder = f"{path}/batch_id={int(batch_id)}"
-    if committed(batch.sparkSession, folder):
+    """Write one micro-batch's rows to ``path/batch_id=<n>`` unless an earlier attempt did.
+
+    Rows are written below ``path/_attempts``, which readers skip, and moved
+    when complete: one rename, which the file system must do as a whole.
+    """
+    spark = batch.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = hadoop(f"{path}/batch_id={int(batch_id)}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(folder):
         return
-    batch.write.mode("overwrite").parquet(folder)
+    attempt = f"{path}/_attempts/{int(batch_id)}-{uuid.uuid4().hex}"
+    batch.write.parquet(attempt)
+    if not files.rename(hadoop(attempt), folder):
+        raise OSError(f"could not move {attempt} to {folder}")
 
 
 def batch_writer(path: str):

@@ -8,16 +8,14 @@ RocksDB state store provider for large feeds).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.calendar import hour, weekday
+from ..functions.calendar import hour, wall_clock_micros, weekday
 from ..functions.vectors import nearest_sql, squared_distance_sql
 from ..operators import taps as tap_ops
 from ..operators.layout import WeekLayout
@@ -55,59 +53,21 @@ def _start(df: DataFrame, checkpoint: str, mode: str, sink, trigger_once: bool)
 # --- clean tap table -------------------------------------------------------
 
 
-def dedup_stream(taps: DataFrame) -> DataFrame:
-    """One row per ``tap_id``: its earliest-received copy, all columns unchanged.
-
-    Keyed state remembers every tap id already written; within a
-    micro-batch the earliest copy is chosen, and since files arrive in
-    ``received_at`` order, a copy in a later batch is never earlier.
-    """
-
-    order = list(tap_ops.COPY_ORDER)
-
-    # Defined here so that it is shipped to the Python workers by value.  A
-    # tap's copies arrive in chunks; only the best row so far is kept, so a
-    # tap with very many copies never sits in memory at once.
-    def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        best = None
-        for chunk in batches:
-            candidates = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
-            if len(candidates) > 1:
-                candidates = candidates.sort_values(order, na_position="first", kind="mergesort").iloc[[0]]
-            best = candidates
-        if best is None:
-            return
-        state.update((True,))
-        yield best
-
-    return taps.groupBy("tap_id").applyInPandasWithState(
-        first_copy,
-        outputStructType=TAP_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
 def first_copies_update(taps: DataFrame) -> DataFrame:
     """Per tap id touched in a micro-batch: its first record so far and when it was first seen.
 
-    A JVM streaming aggregate keyed by ``tap_id``: ``min_by`` keeps the record
-    first in arrival order (ties broken as in the batch job), and the
-    micro-batch timestamp - constant within a batch, replayed unchanged after
-    a failure - records the first and the latest batch that saw the tap.  In
-    update mode a tap is emitted whenever a copy of it arrives; it is new in
-    the batch exactly when both timestamps are equal.
+    A JVM streaming aggregate keyed by ``tap_id``: the least record in arrival
+    order is kept (ties broken as in the batch job), and the micro-batch
+    timestamp - constant within a batch, replayed unchanged after a failure -
+    records the first and the latest batch that saw the tap.  In update mode a
+    tap is emitted whenever a copy of it arrives; it is new in the batch
+    exactly when both timestamps are equal.
     """
-    order = F.struct(*[F.col(c) for c in tap_ops.COPY_ORDER])
-    record = F.struct(*[F.col(f.name) for f in TAP_SCHEMA.fields])
     return (
         taps.withColumn("_batch_ts", F.current_timestamp())
         .groupBy("tap_id")
         .agg(
-            F.min_by(record, order).alias("first"),
+            F.min(F.struct(*tap_ops.COPY_ORDER)).alias("first"),
             F.min("_batch_ts").alias("first_seen"),
             F.max("_batch_ts").alias("last_seen"),
         )
@@ -118,7 +78,7 @@ def new_taps_writer(path: str):
     """``foreachBatch`` function writing the taps first seen in a batch, once, under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("first_seen") == F.col("last_seen")).select("first.*")
+        fresh = batch.where(F.col("first_seen") == F.col("last_seen")).select("tap_id", "first.*").select(*TAP_SCHEMA.names)
         changelog.write_batch_once(fresh, path, batch_id)
 
     return write
@@ -164,54 +124,51 @@ def activity_counts_table(spark: SparkSession, table: str) -> DataFrame:
 
 # --- hourly entries per line, event-time windows -----------------------------
 
-def _event_micros(ts: str) -> str:
-    """SQL: microseconds of a wall-clock ``timestamp_ntz`` read as UTC, independent of the session zone."""
-    return (
-        f"(CAST(unix_date(CAST({ts} AS DATE)) AS BIGINT) * 86400000000L + hour({ts}) * 3600000000L "
-        f"+ minute({ts}) * 60000000L + CAST(date_part('SECOND', {ts}) * 1000000 AS BIGINT))"
-    )
 
 
-def hourly_line_entries_from_first(first: DataFrame, max_delay_hours: int = 6, max_clock_ahead_minutes: int = 60) -> DataFrame:
+def hourly_line_entries_from_first(first: DataFrame, max_delay_hours: int = 6) -> DataFrame:
     """Entries per line and hour of ``tap_ts`` from a stream holding each tap's first record once.
 
     A tap counts when its first record is an entry on a known line that
-    arrived at most ``max_delay_hours`` after ``tap_ts``.  Because records
-    arrive in ``received_at`` order, a window can only change while the newest
-    arrival is less than ``max_delay_hours`` past its end; the watermark on the
-    window start trails the newest window by that delay plus one hour plus
-    ``max_clock_ahead_minutes`` (how far a gate clock may run ahead of
-    arrival), after which the window is written once and its state dropped.
+    arrived at most ``max_delay_hours`` after ``tap_ts``.  A window can
+    therefore change until that long after its end, by the clock of arrivals:
+    then it is written once and its state dropped.
+
+    Gate clocks can be days ahead, so ``tap_ts`` must not move the watermark.
+    The stream is read twice: once with the time at which each tap's window
+    closes, never before the tap arrived, and once with the arrival times,
+    whose rows go no further.  The watermark is the lesser of the two, the
+    latest arrival.  (``spark.sql.streaming.multipleWatermarkPolicy`` must be
+    ``min``, Spark's default.)
     """
-    hour_start = f"(({_event_micros('tap_ts')}) DIV 3600000000L) * 3600000000L"
-    qualifies = (
+    hour_length = 3_600_000_000
+    event, arrival = wall_clock_micros("tap_ts"), wall_clock_micros("received_at")
+    counts = (
         F.col("line_code").isNotNull()
         & tap_ops.is_entry()
         & (F.col("received_at") <= F.col("tap_ts") + F.expr(f"INTERVAL {int(max_delay_hours)} HOURS"))
     )
-    keyed = first.select(
-        F.upper(F.trim("line_code")).alias("line"),
-        F.expr(f"timestamp_micros({hour_start})").alias("window_event"),
-        F.expr("make_timestamp_ntz(year(tap_ts), month(tap_ts), day(tap_ts), hour(tap_ts), 0, 0)").alias("window_start"),
-        qualifies.alias("qualifies"),
+    closing = F.when(counts, event - event % hour_length + (int(max_delay_hours) + 1) * hour_length).otherwise(arrival - arrival % hour_length + hour_length)
+    hour_start = F.expr("make_timestamp_ntz(year(tap_ts), month(tap_ts), day(tap_ts), hour(tap_ts), 0, 0)")
+    taps = first.select(
+        F.timestamp_micros(closing).alias("closes_at"),
+        F.when(counts, F.upper(F.trim("line_code"))).alias("line"),
+        F.when(counts, hour_start).alias("window_start"),
+    ).withWatermark("closes_at", "0 seconds")
+    clock = (
+        first.select(F.timestamp_micros(arrival).alias("closes_at"), F.lit(None).cast("string").alias("line"), F.lit(None).cast("timestamp_ntz").alias("window_start"))
+        .withWatermark("closes_at", "0 seconds")
+        .where(F.col("closes_at").isNull())
     )
-    delay_minutes = (int(max_delay_hours) + 1) * 60 + int(max_clock_ahead_minutes)
-    # Nothing is filtered out before the watermark, so every arrival moves it;
-    # groups without a qualifying tap are dropped after counting.
     return (
-        keyed.withWatermark("window_event", f"{delay_minutes} minutes")
-        .groupBy("line", "window_event", "window_start")
-        .agg(F.count_if("qualifies").alias("entries"))
-        .where(F.col("entries") > 0)
+        taps.union(clock)
+        .groupBy("closes_at", "line", "window_start")
+        .agg(F.count("line").alias("entries"))
+        .where(F.col("entries") > 0)  # not "line is not null": that would be moved below the watermark
         .select("line", "window_start", "entries")
     )
 
 
-def hourly_line_entries_stream(taps: DataFrame, max_delay_hours: int = 6, max_clock_ahead_minutes: int = 60) -> DataFrame:
-    """Hourly line entries straight from the raw feed, first records chosen by Python keyed state."""
-    return hourly_line_entries_from_first(dedup_stream(taps), max_delay_hours, max_clock_ahead_minutes)
-
-
 def read_clean_tap_stream(spark: SparkSession, table: str) -> DataFrame:
     """The clean tap table written by ``start_dedup``, read as a stream of new batches."""
     schema = T.StructType([*TAP_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
