@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import clean_count_sql, is_blank_sql, parse_decimal_sql
-from ..functions.sqltext import ident, string_literal
+from ..functions.sqltext import ident
 from .layout import WeekLayout, layout_of
 
 
@@ -30,42 +30,32 @@ def vector_sum_sql(vec: str) -> str:
 
 
 def cell_classes(df: DataFrame, layout: WeekLayout) -> DataFrame:
-    """Per slot column: counts of null, blank, unreadable and number cells.
+    """Per slot column: counts of null, blank, unreadable and number cells; zeros for an empty export.
 
     Cells are unpivoted to ``(pos, cell)`` and counted per position; partial
-    aggregation leaves one row per task and slot before the shuffle.
+    aggregation leaves one row per task, slot and kind before the shuffle.
     """
-    cells = ", ".join(
-        f"named_struct('pos', {s.pos}, 'column_name', {string_literal(s.column_name)}, 'cell', {ident(s.column_name)})"
-        for s in layout.slots
+    cells = ", ".join(f"named_struct('pos', {s.pos}, 'cell', {ident(s.column_name)})" for s in layout.slots)
+    kind = (
+        f"CASE WHEN cell = '0' THEN 'number' WHEN cell IS NULL THEN 'null' WHEN {is_blank_sql('cell')} THEN 'empty' "
+        f"WHEN ({parse_decimal_sql('cell')}) IS NULL THEN 'bad' ELSE 'number' END"
     )
-    long = df.selectExpr(f"inline(array({cells}))")
-    return long.groupBy("pos", "column_name").agg(
-        F.expr("count_if(cell IS NULL) AS null_cells"),
-        F.expr(f"count_if({is_blank_sql('cell')}) AS empty_cells"),
-        F.expr(f"count_if(cell IS NOT NULL AND NOT {is_blank_sql('cell')} AND ({parse_decimal_sql('cell')}) IS NULL) AS bad_cells"),
-        F.expr(f"count_if(({parse_decimal_sql('cell')}) IS NOT NULL) AS number_cells"),
+    counts = df.selectExpr(f"inline(array({cells}))").groupBy("pos", F.expr(kind).alias("kind")).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        layout.to_frame(df.sparkSession).select("pos", "column_name").join(counts, "pos", "left")
+        .groupBy("pos", "column_name")
+        .agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(f"{k}_cells") for k in ("null", "empty", "bad", "number")])
     )
 
 
 def duplicate_keys(df: DataFrame, key: str = "cardId") -> DataFrame:
     """Keys held by two or more rows: ``(card_id, copies, variants)``.
 
-    First the keys with copies > 1 are found from the key column alone (a
-    narrow, partially aggregated shuffle).  Only the rows of those keys are
-    then grouped by their full text to count distinct variants; the semi join
-    lets adaptive execution broadcast the key list when it is small and fall
-    back to a sort-merge join when it is not.
+    Rows are counted by key and a digest of the whole row, then by key: only
+    digests are shuffled, and a key with many rows is reduced before it meets
+    in one task.  The digest is of the row as JSON, in which null and empty
+    text differ.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    dup_keys = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    rows = keyed.join(dup_keys.select(key), on=key, how="left_semi")
-    variants = (
-        rows.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("variants"))
-    )
-    return dup_keys.join(variants, on=key, how="inner").select(
-        F.col(key).alias("card_id"), "copies", "variants"
-    )
+    row = F.sha2(F.to_json(F.struct(*[F.col(ident(c)) for c in df.columns])), 256)
+    rows = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("card_id"), row.alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    return rows.groupBy("card_id").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants")).where("copies > 1")

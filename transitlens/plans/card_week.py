@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.vectors import l1_normalize
 from ..operators import cleaning, layout as layout_ops, profiles, reshape
@@ -88,15 +89,17 @@ def card_week_load(spark: SparkSession, base: str) -> DataFrame:
     return load_export(spark, _export(spark, base), fresh_output(spark, "card_week_load"))
 
 
-def slot_count_percentiles(spark: SparkSession, base: str, accuracy: int = 1000) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentiles of each slot's cleaned counts.
+def slot_count_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """50th, 90th and 99th percentiles of each slot's cleaned counts.
 
-    Slots are unpivoted and sketched per position with a mergeable quantile
-    sketch; rank error is at most rows / accuracy.
+    Trip counts repeat, so rows are first counted per slot and value; ranks
+    then come from that small table: a percentile is the smallest value that
+    enough rows don't exceed.
     """
     vectors, _ = cleaning.clean_export(_export(spark, base))
-    long = vectors.selectExpr("posexplode(slots) AS (pos, x)")
-    q = long.groupBy("pos").agg(F.percentile_approx("x", [0.5, 0.9, 0.99], accuracy).alias("q"))
-    return q.select(
-        F.col("pos").cast("int").alias("pos"), F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
+    counts = vectors.selectExpr("posexplode(slots) AS (pos, x)").groupBy("pos", "x").agg(F.count(F.lit(1)).alias("n"))
+    slot = Window.partitionBy("pos")
+    ranked = counts.withColumn("upto", F.sum("n").over(slot.orderBy("x"))).withColumn("rows", F.sum("n").over(slot))
+    return ranked.groupBy("pos").agg(
+        *[F.min(F.when(F.col("upto") * 100 >= F.col("rows") * p, F.col("x"))).alias(f"p{p}") for p in (50, 90, 99)]
     )
