@@ -71,14 +71,15 @@ def card_layout_counts(taps: DataFrame, layout: WeekLayout) -> DataFrame:
     return counts.select("card_id", layout_position(layout).alias("pos"), F.col("trips").alias("n"))
 
 
-def sparse_nearest(counts: DataFrame, centres: Sequence[tuple[int, Sequence[float]]], key: str = "card_id") -> DataFrame:
-    """Nearest centre for vectors held sparsely as ``(key, pos, n)`` rows.
+def sparse_nearest(counts: DataFrame, centres: Sequence[tuple[int, Sequence[float]]], *keys: str) -> DataFrame:
+    """Nearest centre for vectors held sparsely as ``(*keys, pos, n)`` rows; the key is ``card_id`` unless given.
 
     ``|x - c|^2 = |c|^2 + sum over non-zero x_p of (x_p^2 - 2 x_p c_p)``, so each
     centre's distance is one sum over a key's non-zero slots; dense vectors are
     never built.  Rows with a null ``pos`` only make the key present.  Ties go
     to the lower centre id.
     """
+    keys = keys or ("card_id",)
     aggs = []
     for cid, vec in centres:
         arr = "array(" + ", ".join(double_literal(v) for v in vec) + ")"
@@ -89,11 +90,11 @@ def sparse_nearest(counts: DataFrame, centres: Sequence[tuple[int, Sequence[floa
                 f"THEN CAST(n AS DOUBLE) * n - 2.0D * n * get({arr}, pos) END), 0.0D)"
             ).alias(f"d{cid}")
         )
-    dists = counts.groupBy(key).agg(*aggs)
+    dists = counts.groupBy(*keys).agg(*aggs)
     structs = ", ".join(f"named_struct('distance', d{cid}, 'cluster', {cid})" for cid, _ in centres)
     best = f"least({structs})" if len(centres) > 1 else structs
-    return dists.selectExpr(key, f"{best} AS best").selectExpr(
-        key, "best.cluster AS cluster", "best.distance AS distance"
+    return dists.selectExpr(*keys, f"{best} AS best").selectExpr(
+        *keys, "best.cluster AS cluster", "best.distance AS distance"
     )
 
 

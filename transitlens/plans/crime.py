@@ -10,6 +10,7 @@ the text itself (``'9' > '10'`` as text).
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,4 +151,32 @@ def crime_label_logreg(spark: SparkSession, base: str, reg: float = 0.01) -> Dat
         assembled.unpersist()
 
 
+
+def crime_risk_scores(spark: SparkSession, base: str, label_pos: int = 47, reg: float = 0.01) -> DataFrame:
+    """Every area of the raw file with its chance of being a high-crime area: ``(line_no, label, probability)``.
+
+    The model learns from the areas whose flag reads as 0 or 1 and scores all
+    of them; a quoted number may hold thousands separators, and what can't be
+    read counts as 0.
+    """
+    lines = _lines(spark, base)
+    names = [f"f{i}" for i in range(label_pos + 1)]
+    cells = delimited.parse_csv_lines(lines, names)
+    numbers = cells.selectExpr("line_no", f"transform(array({', '.join(names)}), c -> replace(c, ',', '')) AS cells").selectExpr(
+        "line_no", f"transform(cells, c -> {parse_decimal_sql('c')}) AS numbers"
+    )
+    flag = F.col("numbers")[label_pos]
+    areas = numbers.select(
+        "line_no",
+        F.when(flag.isin(0.0, 1.0), flag).alias("label"),
+        array_to_vector(F.expr(f"transform(slice(numbers, 1, {label_pos}), x -> coalesce(x, 0.0D))")).alias("features"),
+    )
+    train = areas.where(F.col("label").isNotNull()).select("label", "features").persist()
+    try:
+        model = classification.fit_to_optimum(train, reg)
+    finally:
+        train.unpersist()
+    return model.transform(areas).select("line_no", "label", vector_to_array("probability")[1].alias("probability"))
+
+
 __all__ = [n for n in dir() if n.startswith(("crime_", "homep_"))]

@@ -186,6 +186,48 @@ FROM xbest x JOIN cw w ON w.rid = x.rid JOIN tap_best t ON t.card_id = w.cardId
 WHERE w.cardId IS NOT NULL
 GROUP BY x.export_cluster, t.cluster"""
 
+SEGMENT_FARE_REVENUE_SQL = f"""WITH {_TAP_VECTORS},
+idle AS (
+  SELECT CAST(centre_id AS INTEGER) AS cluster FROM segment_centres
+  ORDER BY list_sum(list_transform(centre, lambda c: c * c)), centre_id LIMIT 1),
+riders AS (SELECT DISTINCT card_id FROM card_taps WHERE card_id IS NOT NULL),
+fares AS (
+  SELECT card_id, sum(fare_cents) AS fares FROM (
+    SELECT DISTINCT card_id, tap_id, fare_cents FROM card_taps
+    WHERE lower(trim(direction)) = 'out' AND fare_cents IS NOT NULL) GROUP BY card_id)
+SELECT coalesce(b.cluster, (SELECT cluster FROM idle)) AS cluster, CAST(count(*) AS BIGINT) AS cards,
+  CAST(coalesce(sum(f.fares), 0) AS BIGINT) AS revenue_cents
+FROM riders r LEFT JOIN tap_best b USING (card_id) LEFT JOIN fares f USING (card_id) GROUP BY 1"""
+
+SEGMENT_WEEK_CHANGES_SQL = f"""WITH {_EXPORT.strip()},
+entries AS (
+  SELECT card_id, CAST(date_trunc('week', tap_ts) AS DATE) AS week, isodow(tap_ts) - 1 AS day, hour(tap_ts) AS hour,
+    4 * count(DISTINCT tap_id) AS n
+  FROM card_taps WHERE card_id IS NOT NULL AND lower(trim(direction)) = 'in' GROUP BY ALL),
+placed AS (SELECT e.card_id, e.week, l.pos, e.n FROM entries e JOIN layout l ON l.day = e.day AND l.hour = e.hour),
+cen AS (SELECT centre_id, CAST(generate_subscripts(centre, 1) - 1 AS INTEGER) AS pos, unnest(centre) AS c FROM segment_centres),
+dist AS (
+  SELECT k.card_id, k.week, s.centre_id, sum((coalesce(p.n, 0) - s.c) * (coalesce(p.n, 0) - s.c)) AS d
+  FROM (SELECT DISTINCT card_id, week FROM entries) k CROSS JOIN cen s
+  LEFT JOIN placed p ON p.card_id = k.card_id AND p.week = k.week AND p.pos = s.pos GROUP BY ALL),
+best AS (
+  SELECT card_id, week, CAST(centre_id AS INTEGER) AS cluster FROM dist
+  QUALIFY row_number() OVER (PARTITION BY card_id, week ORDER BY d, centre_id) = 1)
+SELECT b.week AS week_start, a.cluster AS from_cluster, b.cluster AS to_cluster, CAST(count(*) AS BIGINT) AS cards
+FROM best a JOIN best b ON b.card_id = a.card_id AND b.week = a.week + 7 GROUP BY ALL"""
+
+STATION_JOURNEYS_SQL = """WITH moments AS (
+  SELECT card_id, tap_ts, count(*) AS taps, min(station_id) AS station, min(direction) AS direction FROM (
+    SELECT DISTINCT card_id, tap_ts, station_id, lower(trim(direction)) AS direction FROM card_taps WHERE card_id IS NOT NULL)
+  GROUP BY ALL),
+steps AS (SELECT *, lead(moments) OVER (PARTITION BY card_id ORDER BY tap_ts) AS following FROM moments)
+SELECT station AS origin, following.station AS destination, CAST(count(*) AS BIGINT) AS journeys,
+  avg(epoch_us(following.tap_ts) - epoch_us(tap_ts)) / 60e6 AS mean_minutes
+FROM steps
+WHERE taps = 1 AND following.taps = 1 AND direction = 'in' AND following.direction = 'out'
+  AND following.tap_ts <= tap_ts + INTERVAL 4 HOUR AND station IS NOT NULL AND following.station IS NOT NULL
+GROUP BY ALL"""
+
 STATION_HOUR_ENTRIES_SQL = """SELECT station_id, CAST(isodow(tap_ts) - 1 AS INTEGER) AS day, CAST(hour(tap_ts) AS INTEGER) AS hour,
   CAST(count(DISTINCT tap_id) AS BIGINT) AS entries
 FROM card_taps WHERE card_id IS NOT NULL AND lower(trim(direction)) = 'in' AND station_id IS NOT NULL
@@ -284,6 +326,9 @@ ORACLE_SQL = {
     "tap_feed_validation": TAP_FEED_VALIDATION_SQL,
     "tap_segment_assign": TAP_SEGMENT_ASSIGN_SQL,
     "segment_crosstab_export_vs_taps": SEGMENT_CROSSTAB_SQL,
+    "segment_fare_revenue": SEGMENT_FARE_REVENUE_SQL,
+    "segment_week_changes": SEGMENT_WEEK_CHANGES_SQL,
+    "station_journeys": STATION_JOURNEYS_SQL,
     "station_hour_entries": STATION_HOUR_ENTRIES_SQL,
     "card_active_days": CARD_ACTIVE_DAYS_SQL,
     "crime_areas_numeric": CRIME_AREAS_NUMERIC_SQL,

@@ -9,6 +9,7 @@ aggregates, so sizes and means always agree with the labels.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def run_weekly_segments(spark: SparkSession, export: DataFrame, output_dir: str, k: int = 6, seed: int = 1) -> DataFrame:
-    """The segmentation job: cluster, then write ``sizes/``, ``grids/cluster=<i>/`` and ``profile/``.
+    """The segmentation job: cluster, then write ``members/``, ``sizes/``, ``grids/cluster=<i>/`` and ``profile/``.
 
+    ``members/`` holds every export row as ``(card_id, slots, cluster)`` in Parquet.
     ``sizes/`` holds one file of ``cluster<TAB>n`` lines; ``grids/`` one file
     per cluster of seven lines (Monday first) of 24 tab-separated hourly
     means; ``profile/`` the long profile as Parquet.  Refuses to run when
@@ -64,6 +66,8 @@ def run_weekly_segments(spark: SparkSession, export: DataFrame, output_dir: str,
     vectors = vectors.persist()
     try:
         fit = clustering.fit_kmeans(vectors, "slots", k=k, seed=seed)
+        members = nearest.assign(vectors.select(F.nullif("card_id", F.lit("")).alias("card_id"), "slots"), "slots", fit.centres, ["card_id", "slots"])
+        members.drop("distance").write.mode("errorifexists").parquet(f"{output_dir}/members")
         week = profiles.mean_week(labelled_sums(spark, fit), lay).persist()
         week.write.mode("errorifexists").parquet(f"{output_dir}/profile")
         segments.write_segment_sizes(week.select("cluster", "n").distinct(), f"{output_dir}/sizes")
@@ -74,9 +78,11 @@ def run_weekly_segments(spark: SparkSession, export: DataFrame, output_dir: str,
     return spark.read.parquet(f"{output_dir}/profile")
 
 
-def run_weekly_segments_from_path(spark: SparkSession, input_path: str, output_dir: str, k: int = 6, seed: int = 1) -> DataFrame:
-    """As ``run_weekly_segments``, reading the export from Parquet or a header CSV."""
-    return run_weekly_segments(spark, read_any(spark, input_path), output_dir, k=k, seed=seed)
+def run_weekly_segments_from_path(
+    spark: SparkSession, input_path: str, output_dir: str, k: int = 6, seed: int = 1, sep: str | None = None
+) -> DataFrame:
+    """As ``run_weekly_segments``, reading the export from Parquet or, given ``sep`` or a .csv or .tsv path, from delimited files with headers."""
+    return run_weekly_segments(spark, read_any(spark, input_path, sep), output_dir, k=k, seed=seed)
 
 
 def kmeans_centres(spark: SparkSession, base: str, k: int = 6, seed: int = 1) -> DataFrame:
@@ -195,3 +201,36 @@ def gmm_membership(spark: SparkSession, base: str, k: int = GMM_K, seed: int = 1
 def gmm_nonzero_members(spark: SparkSession, base: str, k: int = GMM_K, seed: int = 1) -> DataFrame:
     """Rows whose most likely component is not component 0."""
     return gmm_membership(spark, base, k, seed).where(F.col("prediction") > 0)
+
+
+def mixture_slot_components(spark: SparkSession, base: str, k: int = GMM_K, seed: int = 1) -> DataFrame:
+    """Weight, mean and covariance of each mixture component over the export's slots.
+
+    The mixture fitted on daily totals gives each row its membership; means
+    and covariances are the rows' slots weighted with it.  Only products of
+    slots in which a card travelled are summed, one row per pair of slots and task.
+    """
+    vectors, lay = cleaned_export(read_table(spark, base, "card_week"))
+    days = ", ".join("+".join(["0.0D", *(f"slots[{s.pos}]" for s in lay.slots if s.day == d)]) for d in range(7))
+    rows = vectors.selectExpr("slots", f"array({days}) AS days").persist()
+    try:
+        model = clustering.fit_gmm(rows, "days", k=k, seed=seed)
+        scored = model.transform(rows.select("slots", array_to_vector("days").alias("features")))
+        # Position -1 holds a constant 1, so the same sums give the weights and means.
+        used = scored.select(vector_to_array("probability").alias("p"), F.expr(
+            "concat(array(named_struct('pos', -1, 'x', 1.0D)), filter(transform(slots, (x, i) -> named_struct('pos', i, 'x', x)), s -> s.x != 0)) AS used"
+        ))
+        pairs = used.selectExpr("p", "used", "inline(used) AS (i, x)").selectExpr("p", "i", "x", "inline(filter(used, s -> s.pos >= i)) AS (j, y)")
+        sums = pairs.groupBy("i", "j").agg(*[F.sum(F.col("p")[c] * F.col("x") * F.col("y")).alias(f"c{c}") for c in range(k)]).collect()
+    finally:
+        rows.unpersist()
+    moments = np.zeros((k, lay.size + 1, lay.size + 1))
+    for i, j, *values in sums:
+        moments[:, i + 1, j + 1] = moments[:, j + 1, i + 1] = values
+    weights = moments[:, 0, 0]
+    found = []
+    for c in range(k):
+        mean = moments[c, 0, 1:] / weights[c]
+        covariance = moments[c, 1:, 1:] / weights[c] - np.outer(mean, mean)
+        found.append((c, float(weights[c] / weights.sum()), mean.tolist(), covariance.tolist()))
+    return spark.createDataFrame(found, "component int, weight double, mean array<double>, covariance array<array<double>>")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import format_delimited
 from ..operators import cleaning, nearest, profiles, reshape
-from ..operators.layout import WeekLayout, layout_of
+from ..operators.layout import WeekLayout, standard_layout
 from ..operators.partitioning import spread
 from ..sources import sinks
 from ..sources.tables import read_table
@@ -109,10 +109,10 @@ def segment_grid_tsv(spark: SparkSession, base: str) -> DataFrame:
 def centre_week_grid(spark: SparkSession, base: str) -> DataFrame:
     """Each reference centre laid out as a 7 x 24 grid, 0.0 where the layout has no slot.
 
-    The layout is taken from the export's column names; centres are read as a
-    table, so this runs as a projection over ``segment_centres``.
+    Centres follow the standard export's slots; they are read as a table, so
+    this runs as a projection over ``segment_centres``.
     """
-    lay = layout_of(read_table(spark, base, "card_week"))
+    lay = standard_layout()
     centres = read_table(spark, base, "segment_centres")
     week = reshape.week_array_sql([f"get(centre, {p})" for p in range(lay.size)], lay)
     framed = centres.selectExpr("CAST(centre_id AS INT) AS cluster", "centre")

@@ -18,8 +18,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_any(spark: SparkSession, path: str, sep: str | None = None) -> DataFrame:
-    """Parquet by default; delimited text with a header when the path ends in .csv or .tsv, split at commas or tabs."""
+    """Parquet by default; delimited text with headers, every column as text, given ``sep`` or a path ending in .csv (commas) or .tsv (tabs)."""
     lower = path.lower()
-    if lower.endswith(".csv") or lower.endswith(".tsv"):
+    if sep or lower.endswith(".csv") or lower.endswith(".tsv"):
         return spark.read.csv(path, sep=sep or ("\t" if lower.endswith(".tsv") else ","), escape='"', header=True, inferSchema=False)
     return spark.read.parquet(path)
