@@ -31,7 +31,7 @@ WORDS, PERCENT = 5, 75
 #: Signature values per band and bands. A pair at the threshold shares no band with a probability of about 2 in 100,000.
 BAND, BANDS = 5, 40
 #: Accepted chance that a pruned pair is similar enough, and the signature values compared before each decision.
-MISS, BATCHES = 1e-3, (40, 80, 160, 320)
+MISS, BATCHES = 1e-5, (40, 80, 160, 320)
 SIZE = BATCHES[-1]
 #: Documents of a bucket that one task compares; larger buckets are compared block by block.
 BLOCK = 2_000
