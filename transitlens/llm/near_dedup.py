@@ -38,7 +38,7 @@ BLOCK = 2_000
 #: Candidates that a document proposes in each of the first two rounds, most similar first, and how many times more each later round allows.
 PROPOSALS, MORE = 4, 512
 
-_SIGNED = "doc_id long, n_shingles long, words binary, signature binary"
+_SIGNED = "doc_id long, named boolean, n_shingles long, words binary, signature binary"
 
 
 def shingles(text: str) -> np.ndarray:
@@ -78,7 +78,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(own))
             words.append(hashlib.blake2b(b" ".join(text.encode().lower().split()), digest_size=16).digest() if len(own) else None)
             signed.append(signature(own).tobytes() if len(own) else None)
-        yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(words, pa.binary()), pa.array(signed, pa.binary())], ["doc_id", "n_shingles", "words", "signature"])
+        columns = [batch.column("doc_id"), batch.column("named"), pa.array(sizes, pa.int64()), pa.array(words, pa.binary()), pa.array(signed, pa.binary())]
+        yield pa.record_batch(columns, ["doc_id", "named", "n_shingles", "words", "signature"])
 
 
 @lru_cache
@@ -209,6 +210,13 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _with_ids(docs: DataFrame) -> DataFrame:
+    """doc_id, text and whether the row is ``named``; rows without an id get one each, counted down from the largest long."""
+    rows = texts(docs)
+    unnamed = rows.where("doc_id is null").select((F.lit(2**63 - 1) - F.monotonically_increasing_id()).alias("doc_id"), "text", F.lit(False).alias("named"))
+    return rows.where("doc_id is not null").withColumn("named", F.lit(True)).union(saved(unnamed, "texts-without-id"))
+
+
 def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     """The group of near-duplicates of each row of ``docs``: doc_id, n_shingles, component_id, kept.
 
@@ -216,9 +224,11 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     together) are common, ignoring the case of A-Z; a group is all that links
     reach.  ``component_id`` is its smallest doc_id, the one ``kept``.  A text
     without words has no shingles and stands alone, as does a null text.
-    Repeated rows belong together and count as one document.
+    Repeated rows belong together and count as one document.  Each row with a
+    null doc_id is a document of its own and comes after all others; a group of
+    only such rows has a generated number as its ``component_id``.
     """
-    all_texts = texts(docs)
+    all_texts = _with_ids(docs)
     signed = saved(all_texts.mapInArrow(_sign, _SIGNED), "signatures")
     alike = signed.where("words is not null").groupBy("words").agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("words", "first.*")
     distinct = saved(alike, "distinct-texts")
@@ -262,8 +272,8 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
         most, first = most if first else most * MORE, False
     named = distinct.select("words", F.col("doc_id").alias("first")).join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select("words", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
-    return signed.select("doc_id", "n_shingles", "words").join(named, "words", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+    return signed.select("doc_id", "named", "n_shingles", "words").join(named, "words", "left").select(
+        F.when(F.col("named"), F.col("doc_id")).alias("doc_id"), "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
 
