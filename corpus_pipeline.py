@@ -20,34 +20,63 @@ from transitlens.llm.secret_scan import redacted, secrets_in
 from transitlens.llm.tables import documents, saved
 
 
-def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` without the ids of which ``decisions`` keeps no row; joined the same way at every size, as these ids grow with the documents."""
-    dropped = decisions.groupBy(F.col("doc_id").alias("dropped_id")).agg(F.max("kept").alias("dropped_kept")).where("not dropped_kept").select("dropped_id")
-    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["dropped_id"], "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, with a key of its own in ``row``; written, so that the keys stay the same.
+
+    Ids can be missing or shared by different texts, so decisions are made and applied by this key.
+    """
+    return saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "corpus-rows")
+
+
+def _by_row(keyed: DataFrame) -> DataFrame:
+    """The texts, with the rows' keys as their ids."""
+    return keyed.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose rows aren't in ``dropped``; joined the same way at every size, as these grow with the documents."""
+    dropped = dropped.select(F.col("row").alias("dropped_row"))
+    return keyed.join(dropped.hint("merge"), keyed["row"] == dropped["dropped_row"], "left_anti").select("doc.*")
+
+
+def _one_of_each(keyed: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
+    """One document of each group (row, group): that with the largest or smallest id, one without an id only if there is no other."""
+    members = groups.join(keyed.select("row", F.col("doc.doc_id").alias("id")), "row")
+    first = F.max(F.struct("id", "row")) if largest else F.min(F.struct(F.col("id").isNull(), "id", "row"))
+    stays = members.groupBy("group").agg(first["row"].alias("stays"))
+    return _without(keyed, groups.join(stays, "group").where("row != stays"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without documents that the quality rules reject."""
-    return _only(docs, judged(docs))
+    keyed = _keyed(docs)
+    return _without(keyed, judged(_by_row(keyed)).where("not kept").select(F.col("doc_id").alias("row")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
-    return _only(docs, exact_duplicates(docs))
+    keyed = _keyed(docs)
+    copies = exact_duplicates(_by_row(keyed)).where("group_size > 1").select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
+    return _one_of_each(keyed, saved(copies, "corpus-copies"), largest=True)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _only(docs, near_duplicates(docs))
+    keyed = _keyed(docs)
+    groups = near_duplicates(_by_row(keyed)).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    return _one_of_each(keyed, saved(groups, "corpus-groups"), largest=False)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret; ``n_chars`` follows the text where there is one."""
-    found = secrets_in(docs).where(F.size("secrets") > 0).select(F.col("doc_id").alias("found_id"), F.col("secrets").alias("found_secrets")).dropDuplicates(["found_id"])
-    clean = docs.join(found.hint("merge"), docs["doc_id"] == found["found_id"], "left").withColumn("text", redacted(docs["text"], found["found_secrets"]))
+    keyed = _keyed(docs)
+    found = secrets_in(_by_row(keyed)).where(F.size("secrets") > 0).select(F.col("doc_id").alias("found_row"), "secrets")
+    both = keyed.join(found.hint("merge"), keyed["row"] == found["found_row"], "left")
+    clean = both.withColumn("clean", redacted(F.col("doc.text"), F.col("secrets")))
+    new = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(found["found_id"].isNull(), docs["n_chars"]).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return clean.drop(found["found_id"], found["found_secrets"]).select(*docs.columns)
+        new["n_chars"] = F.when(F.col("found_row").isNull(), F.col("doc.n_chars")).otherwise(F.length("clean")).cast(docs.schema["n_chars"].dataType)
+    return clean.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
