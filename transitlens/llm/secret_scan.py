@@ -21,7 +21,8 @@ from transitlens.llm.tables import documents, saved, texts
 
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS, HEX = re.compile(r"AKIA[A-Z0-9]{16,}"), re.compile(r"[0-9a-f]{24,}")
-LONG = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{20,}")
+#: A long token; "=" belongs to it only as padding at its end, elsewhere it parts a name from its value.
+LONG = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}(?:=+(?![A-Za-z0-9+/_.=-]))?")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: Kinds of spans in the order in which spans that start together are listed; ``learned`` are the automaton's.
 KINDS = ("assign", "access", "hex", "learned")
@@ -41,7 +42,7 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     lower = text.lower()
     if any(name in lower for name in NAMES):
         spans += [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
-    if max(map(len, text.split()), default=0) >= 20:
+    if max(map(len, text.split()), default=0) >= 16:
         for token in LONG.finditer(text):
             at = token.start()
             own = [(kind, at + m.start(), at + m.end()) for kind, pattern in (("access", ACCESS), ("hex", HEX)) for m in pattern.finditer(token[0])]
@@ -159,7 +160,7 @@ def secrets_in(docs: DataFrame) -> DataFrame:
     alike; without labelled credentials nothing is learned.
     """
     scanned = saved(texts(docs).mapInArrow(_scan, "doc_id long, found array<struct<kind string, start int, end int, shape string>>"), "secret-scan")
-    shapes = scanned.select(F.explode("found").alias("s")).where("s.kind != 'long'").select(F.regexp_replace("s.shape", r"^.*[:=]\x20*[\"']?(?=.)", "").alias("shape")).where(F.length("shape") >= 16).distinct()
+    shapes = scanned.select(F.explode("found").alias("s")).where("s.kind != 'long'").select(F.regexp_replace("s.shape", r"^.*[:=]\x20*[\"']?(?=[^=])", "").alias("shape")).where(F.length("shape") >= 16).distinct()
     labelled = Counter(r.shape for r in shapes.orderBy(F.xxhash64("shape"), "shape").limit(LABELLED).collect())
     automaton = Automaton(labelled)
     scores = sorted(automaton.score(s) for s in labelled)
