@@ -69,16 +69,26 @@ def _check_sum(digits: Column, first_doubled: int) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
-    """A card number with a valid check digit gets another; its spaces and dashes stay where they were."""
+    """A card number with a valid check digit gets another; its spaces and dashes stay where they were.
+
+    An expiry date or security code may follow the number, so where the whole
+    has no valid check digit, the longest part before a space or dash that has
+    one is the number.
+    """
+    digits_of = lambda text: F.regexp_replace(text, r"\D", "")
+
     def new(digits: Column) -> Column:
         body = permuted_text(digits.substr(F.lit(1), F.length(digits) - 1), key)
         return let(body, lambda b: F.concat(b, ((10 - _check_sum(b, 0) % 10) % 10).cast("string")))
 
-    def laid_out(digits: Column) -> Column:
-        before = lambda i: F.length(F.regexp_replace(found.substr(F.lit(1), i + 1), r"\D", ""))
-        return F.array_join(F.transform(F.filter(F.split(found, ""), lambda c: c != ""), lambda c, i: F.when(c.between("0", "9"), digits.substr(before(i), F.lit(1))).otherwise(c)), "")
+    def laid_out(number: Column, digits: Column) -> Column:
+        before = lambda i: F.length(digits_of(number.substr(F.lit(1), i + 1)))
+        return F.array_join(F.transform(F.filter(F.split(number, ""), lambda c: c != ""), lambda c, i: F.when(c.between("0", "9"), digits.substr(before(i), F.lit(1))).otherwise(c)), "")
 
-    return let(F.regexp_replace(found, r"\D", ""), lambda d: F.when(_check_sum(d, 1) % 10 == 0, let(new(d), laid_out)).otherwise(found))
+    valid = lambda number: let(digits_of(number), lambda d: (F.length(d) >= 13) & (_check_sum(d, 1) % 10 == 0))
+    ends = F.filter(F.sequence(F.greatest(F.length(found), F.lit(13)), F.lit(13), F.lit(-1)), lambda n: ~found.substr(n + 1, F.lit(1)).rlike(r"\d") & found.substr(n, F.lit(1)).rlike(r"\d"))
+    number = F.get(F.filter(F.transform(ends, lambda n: found.substr(F.lit(1), n)), valid), F.lit(0))
+    return let(number, lambda x: F.when(x.isNull(), found).otherwise(F.concat(let(new(digits_of(x)), lambda d: laid_out(x, d)), found.substr(F.length(x) + 1, F.length(found)))))
 
 
 def pseudonym(found: Column, key: str) -> Column:
