@@ -80,6 +80,7 @@ def train(p: dict[str, np.ndarray], stream: np.ndarray, end: int) -> None:
     length = (len(stream) - 1) // lanes
     inputs, targets = (stream[o : o + lanes * length].reshape(lanes, length).T for o in (0, 1))
     seen = {k: np.full_like(v, 1e-2) for k, v in p.items()}
+    gradient = {k: np.zeros_like(v) for k, v in p.items()}
     state = np.zeros((lanes, HIDDEN), np.float32)
     for at in range(0, length, STEPS):
         window, past, states = inputs[at : at + STEPS], [], []
@@ -90,7 +91,6 @@ def train(p: dict[str, np.ndarray], stream: np.ndarray, end: int) -> None:
             state = after * fresh
             past.append((before, fresh, *rest))
             states.append(state)
-        gradient = {k: np.zeros_like(v) for k, v in p.items()}
         _, back = output(p, np.concatenate(states), targets[at : at + STEPS].reshape(-1), gradient)
         back = back.reshape(len(window), lanes, HIDDEN)
         carried = np.zeros((lanes, HIDDEN), np.float32)
@@ -103,10 +103,15 @@ def train(p: dict[str, np.ndarray], stream: np.ndarray, end: int) -> None:
             np.add.at(gradient["input"], window[t], np.concatenate([d_keep, d_reset, d_new], axis=1))
             gradient["state"] += before.T @ d_state
             carried = d * (1 - keep) + d_state @ p["state"].T
+        classes = np.unique(targets[at : at + STEPS] // CLASS)
+        classes = classes[classes < len(p["word"])]
+        touched = {"input": np.unique(window), "word": classes, "word_bias": classes}  # all other rows have no gradient
         for k, g in gradient.items():
-            g /= lanes
-            seen[k] += g * g
-            p[k] -= RATE * g / np.sqrt(seen[k])
+            rows = touched.get(k, slice(None))
+            own = g[rows] / lanes
+            seen[k][rows] += own * own
+            p[k][rows] -= RATE * own / np.sqrt(seen[k][rows])
+            g[rows] = 0
 
 
 def score(p: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:

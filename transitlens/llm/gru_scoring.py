@@ -23,12 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from transitlens.llm import gru
 from transitlens.llm.tables import documents, saved, texts
 
-#: Words that the model tells apart, and words whose counts are sent to every task.
+#: Fewest words that the model tells apart in a large corpus, and words whose counts are sent to every task.
 VOCABULARY, KNOWN = 2_048, 100_000
-#: Training words grow with the square root of the corpus: this many times the root of its number of words.
-TRAINED = 250
-#: Tasks that train side by side, and how often their parameters are averaged.
-TRAINERS, ROUNDS = 4, 4
+#: Models that one task averages.
+AVERAGED = 8
 #: One document in so many, by a checksum of its id, is held out.
 FOLDS, HELD_OUT = 5, 1
 #: Different words that a task counts before it hands them on.
@@ -79,6 +77,11 @@ def frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
     return [(END, ends), *sorted(zip(found["word"].to_pylist(), found["n"].to_pylist()), key=lambda x: (-x[1], x[0]))]
 
 
+def vocabulary(total: int) -> int:
+    """How many words the model tells apart: the square root of the corpus's words, within limits."""
+    return min(KNOWN, max(VOCABULARY, int(total**0.5)))
+
+
 def _train(model: dict[str, np.ndarray], numbers: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, trained, held, size = {k: v.copy() for k, v in model.items()}, 0, [], 0
@@ -90,7 +93,9 @@ def _train(model: dict[str, np.ndarray], numbers: dict[bytes, int]) -> Callable[
             return len(stream)
 
         for batch in batches:
-            for text in batch.column("text").to_pylist():
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                if held_out(doc_id):
+                    continue
                 held.append(np.fromiter(map(numbers.get, words := words_of(text), repeat(len(numbers))), np.int64, len(words)))
                 size += len(words)
                 if size > 2_000_000:
@@ -103,14 +108,30 @@ def _train(model: dict[str, np.ndarray], numbers: dict[bytes, int]) -> Callable[
     return run
 
 
-def trained(sample: DataFrame, model: dict[str, np.ndarray], numbers: dict[bytes, int]) -> dict[str, np.ndarray]:
-    """Train on parts of ``sample`` side by side and average the parameters, several times."""
-    for _ in range(ROUNDS):
-        parts = sample.mapInArrow(_train(model, numbers), "model binary, n long").where("n > 0").collect()  # one small model per trainer
-        if parts:
-            models, total = [(pickle.loads(r.model), r.n) for r in parts], sum(r.n for r in parts)
-            model = {k: sum(m[k] * np.float32(n / total) for m, n in models) for k in model}
-    return model
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of all models, weighted by the words that each was trained on."""
+    mean, total = None, 0
+    for batch in batches:
+        for model, n in zip(batch.column("model"), batch.column("n").to_pylist()):
+            own, total = pickle.loads(model.as_py()), total + n
+            mean = own if mean is None else {k: v + (own[k] - v) * np.float32(n / total) for k, v in mean.items()}
+    if mean is not None:
+        yield pa.record_batch([pa.array([pickle.dumps(mean)], pa.binary()), pa.array([total], pa.int64())], ["model", "n"])
+
+
+def trained(all_texts: DataFrame, model: dict[str, np.ndarray], numbers: dict[bytes, int]) -> tuple[dict[str, np.ndarray], int]:
+    """The model after one pass over all texts that aren't held out, and how many words these have.
+
+    Each task trains on its own texts; the parameters are averaged in a tree.
+    """
+    schema = "model binary, n long"
+    parts = saved(all_texts.mapInArrow(_train(model, numbers), schema).where("n > 0"), "models")
+    left = parts.count()
+    while left > 1:
+        left = -(-left // AVERAGED)
+        parts = parts.repartition(left).mapInArrow(_average, schema)
+    last = parts.first()
+    return (pickle.loads(last.model), last.n) if last else (model, 0)
 
 
 def _score(model: dict[str, np.ndarray], known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -161,13 +182,10 @@ def scored(docs: DataFrame) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     known = frequent(counts, KNOWN)
     ends = known[0][1]
-    own = known[:VOCABULARY]
+    own = known[:vocabulary(total)]
     rare, rare_words = total - sum(n for _, n in own), distinct - sum(n > 0 for _, n in own)
 
-    part = min(1.0, TRAINED / max(total, 1) ** 0.5)
-    chosen = (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(FOLDS)) != HELD_OUT) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
-    sample = saved(all_texts.where(chosen), "training-texts").repartition(TRAINERS)
-    model = trained(sample, gru.initial(np.array([n for _, n in own], float), rare), {word: i for i, (word, _) in enumerate(own)})
+    model, _ = trained(all_texts, gru.initial(np.array([n for _, n in own], float), rare), {word: i for i, (word, _) in enumerate(own)})
 
     sent = spark.sparkContext.broadcast(([word for word, _ in known], [n for _, n in known]))  # KNOWN words at most
     rows = saved(all_texts.mapInArrow(_score(model, sent), _SCORED), "scored-texts")
