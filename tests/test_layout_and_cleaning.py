@@ -3,7 +3,7 @@ import pytest
 from transitlens.functions.numeric import clean_count, parse_decimal
 from transitlens.functions.text import field_count
 from transitlens.operators import cleaning, reshape
-from transitlens.operators.layout import LayoutError, layout_from_columns, parse_slot_name
+from transitlens.operators.layout import CHINESE_WEEKDAYS, LayoutError, layout_from_columns, parse_slot_name
 
 from .fixtures import EXPORT_COLUMNS, SLOT_COLUMNS, export_frame
 
@@ -19,8 +19,8 @@ def test_layout_positions_follow_export_order():
 
 
 def test_chinese_weekday_prefixes():
-    assert parse_slot_name("星期一_04") == (0, 4)
-    assert parse_slot_name("星期日_23") == (6, 23)
+    assert parse_slot_name("星期一_04", CHINESE_WEEKDAYS) == (0, 4)
+    assert parse_slot_name("星期日_23", CHINESE_WEEKDAYS) == (6, 23) and parse_slot_name("星期日_23") is None
     assert parse_slot_name("mon_24") is None
     assert parse_slot_name("monday_04") is None
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from transitlens.functions import numeric
-from transitlens.operators.clustering import fit_kmeans, polish
+from transitlens.operators.clustering import fit_kmeans, settled
 from transitlens.sources.delimited import parse_csv_lines
 
 
@@ -16,13 +16,13 @@ def cards(spark):
 
 
 def test_same_clusters_from_any_number_of_partitions(cards):
-    fits = [fit_kmeans(cards.repartition(n), k=4, partitions=4) for n in (1, 2, 8)]
-    assert all(sorted(f.sizes.values()) == sorted(fits[0].sizes.values()) and f.wssse == pytest.approx(fits[0].wssse) for f in fits)
+    fits = [fit_kmeans(cards.repartition(n), k=4) for n in (1, 8, 64)]
+    assert all(f.sizes == fits[0].sizes and f.centres == fits[0].centres and f.wssse == pytest.approx(fits[0].wssse) for f in fits)
 
 
 def test_unfinished_fit_is_not_returned(cards):
     with pytest.raises(RuntimeError):
-        polish(cards, "slots", [[0.0] * 6, [1.0] * 6, [9.0] * 6], max_steps=1)
+        settled(cards, "slots", [[[0.0] * 6, [1.0] * 6, [9.0] * 6]], max_steps=1)
 
 
 def test_all_white_space_is_trimmed_alike(spark):

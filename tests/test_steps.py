@@ -48,3 +48,11 @@ def test_command_line_job_on_csv(spark, scratch):
     out = os.path.join(scratch, "cli-out")
     cli.main(["--input", path, "--output", out, "--k", "2", "--seed", "1"])
     assert sorted(d for d in os.listdir(os.path.join(out, "grids")) if d.startswith("cluster=")) == ["cluster=0", "cluster=1"]
+
+
+def test_profile_of_an_empty_export_has_all_hours(spark, scratch):
+    folder = f"{scratch}/empty-export"
+    export_frame(spark, []).write.parquet(f"{folder}/card_week.parquet")
+    rows = card_week.card_week_profile(spark, folder).collect()
+    assert {(r.day, r.hour) for r in rows} == {(d, h) for d in range(7) for h in range(24)}
+    assert all(r.total == 0 and r["mean"] is None for r in rows) and card_week.card_week_sample(spark, folder).collect() == []

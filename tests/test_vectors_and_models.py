@@ -104,10 +104,10 @@ def test_refit_overrides_last_wins_and_leave_estimator(spark):
 
 def test_separable_data_is_learnt(spark):
     rows = [(1.0, [float(i), 0.0]) for i in range(5, 15)] + [(0.0, [float(-i), 0.0]) for i in range(5, 15)]
-    train = spark.createDataFrame(rows, "label double, f array<double>").select("label", array_to_vector("f").alias("features"))
+    train = spark.createDataFrame(rows, "label double, features array<double>")
     model = classification.fit_to_optimum(train, 0.01)
-    assert model.coefficients[0] > 0
-    preds = model.transform(train).select("label", "prediction").collect()
+    assert model.coefficients[0] > 0 and model.coefficients[1] == 0
+    preds = classification.score_with_coefficients(train, "features", model.intercept, model.coefficients, 0.5).select("label", "prediction").collect()
     assert all(r.label == r.prediction for r in preds)
 
 

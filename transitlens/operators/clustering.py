@@ -1,25 +1,23 @@
-"""Clustering slot vectors: k-means and Gaussian mixtures through ``pyspark.ml``.
-
-k-means is fitted with MLlib (k-means|| initialisation, distributed Lloyd
-iterations) and then checked - and if needed polished - with exact Lloyd
-steps expressed as Spark aggregates: label every row with its nearest mean
-(ties to the lower cluster), recompute each mean from its rows, and stop once
-the means no longer move.  The result is a fixed point: each row is in the
-cluster of its nearest mean and each mean is the average of its rows.  Empty
-clusters are dropped and the rest renumbered 0..m-1 in order.  Only
-model-sized values (k means of d numbers) reach the driver per step.
+"""k-means over vector columns.
+
+A fit starts from a bounded number of rows, drawn by a hash of the row: k-means
+on these alone gives the first means.  Lloyd steps over all rows follow, until
+the means no longer move: each row is then in the cluster of its nearest mean
+(ties to the lower cluster) and each mean is the average of its rows.  Nothing
+depends on how the rows are partitioned.  Several fits share their passes over
+the rows.  Empty clusters are dropped and the rest renumbered 0..m-1 in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from . import nearest
+from .matrices import drawn, summed
+from .nearest import nearest_rows
 
 
 @dataclass
@@ -38,101 +36,66 @@ class KMeansFit:
         return spark.createDataFrame(rows, "cluster int, pos int, n bigint, total double")
 
 
-def _step(data: DataFrame, vec: str, centres: list[tuple[int, list[float]]]):
-    """One exact Lloyd step: ``[(n, cost, mean, totals)]`` per non-empty cluster, in cluster order.
+def cluster_sums(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One line per centre: how many ``rows`` are nearest to it, the sum of their squared distances, and that of the rows."""
+    labels, distance = nearest_rows(rows, centres)
+    own = (labels == np.arange(len(centres))[:, None]).astype(float)
+    return np.column_stack([own.sum(axis=1), own @ distance, own @ rows])
 
-    One job: labelled rows are unpivoted to ``(cluster, distance, pos, x)``
-    and summed per cluster and slot; every row appears once per slot, so any
-    slot's count and distance sum are the cluster's size and cost.
-    """
-    labelled = nearest.assign(data, vec, centres, [vec])
-    exploded = labelled.selectExpr("cluster", "distance", f"posexplode({vec}) AS (pos, x)")
-    rows = exploded.groupBy("cluster", "pos").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("total"), F.sum("distance").alias("cost")
-    ).collect()
-    size = len(centres[0][1])
-    totals: dict[int, list[float]] = {}
-    stats: dict[int, tuple[int, float]] = {}
-    for r in rows:
-        c = int(r["cluster"])
-        totals.setdefault(c, [0.0] * size)[int(r["pos"])] = float(r["total"])
-        if int(r["pos"]) == 0:
-            stats[c] = (int(r["n"]), float(r["cost"]))
-    return [(stats[c][0], stats[c][1], [t / stats[c][0] for t in totals[c]], totals[c]) for c in sorted(stats)]
-
-
-def _moved(a: list[tuple[int, list[float]]], b: list[tuple[int, list[float]]], rel_tol: float) -> bool:
-    if len(a) != len(b):
-        return True
-    for (_, x), (_, y) in zip(a, b):
-        for u, v in zip(x, y):
-            if abs(u - v) > rel_tol * max(1.0, abs(u), abs(v)):
-                return True
-    return False
-
-
-def polish(data: DataFrame, vec: str, start: list[list[float]], max_steps: int = 500, rel_tol: float = 1e-9) -> KMeansFit:
-    """Exact Lloyd steps from ``start`` until the means stop moving; an error if they still do after ``max_steps``."""
-    centres = [(i, list(v)) for i, v in enumerate(start)]
-    steps = 0
-    while True:
-        stats = _step(data, vec, centres)
-        steps += 1
-        means = [(i, m) for i, (_, _, m, _) in enumerate(stats)]
-        if not _moved(centres, means, rel_tol):
-            # The labels that produced ``stats`` come from ``centres``; the
-            # means moved by at most rel_tol, so they describe the same split.
-            return KMeansFit(
-                centres=means,
-                sizes={i: n for i, (n, _, _, _) in enumerate(stats)},
-                wssse=float(sum(c for _, c, _, _ in stats)),
-                steps=steps,
-                totals={i: t for i, (_, _, _, t) in enumerate(stats)},
-            )
-        if steps >= max_steps:
-            raise RuntimeError(f"k-means has not settled after {steps} exact steps; allow more")
-        centres = means
-
-
-def fit_kmeans(
-    data: DataFrame, vec: str = "slots", k: int = 6, seed: int = 1, max_iter: int = 100, max_polish: int = 500, partitions: int = 16,
-) -> KMeansFit:
-    """k-means over the array column ``vec`` of ``data`` (which the caller should persist).
-
-    The seeded start depends on how rows are laid out, so they are first dealt
-    to ``partitions`` by a hash of the whole row and sorted there: the same
-    rows give the same clusters on any cluster.  Large inputs need more.
+
+def means(sums: np.ndarray) -> np.ndarray:
+    """The means of the clusters that have rows."""
+    sums = sums[sums[:, 0] > 0]
+    return sums[:, 2:] / sums[:, :1]
+
+
+def first_means(rows: np.ndarray, k: int, seed: int, max_steps: int = 100) -> np.ndarray:
+    """k-means on ``rows``: each of the first means is a row drawn in proportion to its squared distance from the others."""
+    random = np.random.default_rng(seed)
+    centres = rows[random.integers(len(rows))][None]
+    while len(centres) < k and (upto := np.cumsum(nearest_rows(rows, centres)[1]))[-1] > 0:
+        centres = np.vstack([centres, rows[np.searchsorted(upto, random.random() * upto[-1], "right")]])
+    for _ in range(max_steps):
+        before, centres = centres, means(cluster_sums(rows, centres))
+        if centres.shape == before.shape and np.allclose(centres, before, rtol=1e-9, atol=1e-9):
+            break
+    return centres
+
+
+def settled(data: DataFrame, vec: str, starts: Sequence[np.ndarray], max_steps: int = 500, rel_tol: float = 1e-9) -> list[KMeansFit]:
+    """Lloyd steps over all rows from each of ``starts`` until its means stop moving; an error if one still does after ``max_steps``.
+
+    A step is one pass over the rows, in which all fits that still move take part.
     """
-    columns = [c for c, kind in data.dtypes if not kind.startswith("map")]
-    features = (
-        data.repartition(partitions, F.xxhash64(*columns)).sortWithinPartitions(*columns)
-        .select(array_to_vector(vec).alias("features")).persist()
-    )
-    try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(features)
-    finally:
-        features.unpersist()
-    start = [[float(x) for x in c] for c in model.clusterCenters()]
-    return polish(data, vec, start, max_polish)
+    centres, fits = [np.asarray(s, float) for s in starts], [None] * len(starts)
+    for step in range(1, max_steps + 1):
+        moving = [i for i, fit in enumerate(fits) if fit is None]
+        now = [centres[i] for i in moving]
+        sums = summed(data, [vec], lambda rows, now=now: np.vstack([cluster_sums(rows, c) for c in now]), (sum(map(len, now)), now[0].shape[1] + 2))
+        for i, own in zip(moving, np.split(sums, np.cumsum([len(c) for c in now])[:-1])):
+            before, centres[i] = centres[i], means(own)
+            if centres[i].shape == before.shape and np.all(np.abs(centres[i] - before) <= rel_tol * np.maximum(1, np.abs(before))):
+                fits[i] = KMeansFit(
+                    centres=list(enumerate(centres[i].tolist())), sizes=dict(enumerate(own[:, 0].astype(int).tolist())), wssse=float(own[:, 1].sum()), steps=step,
+                    totals=dict(enumerate(own[:, 2:].tolist())),
+                )
+        if all(fits):
+            return fits
+    raise RuntimeError(f"k-means has not settled after {max_steps} steps; allow more")
+
+
+def fit_kmeans_for(data: DataFrame, vec: str, ks: Sequence[int], seed: int = 1, max_steps: int = 500) -> list[KMeansFit]:
+    """One k-means fit for each number of clusters in ``ks``; passes over ``data``, which the caller should persist, are shared."""
+    rows = drawn(data, vec, seed)
+    return settled(data, vec, [first_means(rows, k, seed) for k in ks], max_steps)
+
+
+def fit_kmeans(data: DataFrame, vec: str = "slots", k: int = 6, seed: int = 1, max_steps: int = 500) -> KMeansFit:
+    """k-means over the array column ``vec`` of ``data``, which the caller should persist."""
+    return fit_kmeans_for(data, vec, [k], seed, max_steps)[0]
 
 
 def centres_frame(spark, fit: KMeansFit) -> DataFrame:
     """``(cluster, n, pos, value)`` rows of the fitted means."""
     rows = [(cid, fit.sizes[cid], p, v) for cid, vec in fit.centres for p, v in enumerate(vec)]
     return spark.createDataFrame(rows, "cluster int, n bigint, pos int, value double")
-
-
-def fit_gmm(data: DataFrame, vec: str, k: int = 3, seed: int = 1, max_iter: int = 100, tol: float = 0.01) -> GaussianMixtureModel:
-    features = data.select(array_to_vector(vec).alias("features"))
-    return GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(features)
-
-
-def gmm_components(spark, model: GaussianMixtureModel) -> DataFrame:
-    """``(component, weight, mean, covariance)``; covariance as row-major ``array<array<double>>``."""
-    rows = []
-    for i, (w, g) in enumerate(zip(model.weights, model.gaussians)):
-        cov = g.cov.toArray()
-        rows.append((i, float(w), [float(x) for x in g.mean.toArray()], [[float(x) for x in row] for row in cov]))
-    return spark.createDataFrame(
-        rows, "component int, weight double, mean array<double>, covariance array<array<double>>"
-    )

@@ -10,17 +10,15 @@ layout is always derived from the names: slot position ``p`` is column
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Weekday prefixes accepted in slot column names, Monday first (day 0 ... 6).
-# English abbreviations and the Chinese names used by some exports.
-WEEKDAY_NAMES = {
-    "mon": 0, "tue": 1, "wed": 2, "thu": 3, "fri": 4, "sat": 5, "sun": 6,
-    "星期一": 0, "星期二": 1, "星期三": 2, "星期四": 3, "星期五": 4, "星期六": 5, "星期日": 6,
-}
+# Weekday prefixes of slot column names, Monday first (day 0 ... 6). Some exports use the Chinese names.
+WEEKDAYS = {"mon": 0, "tue": 1, "wed": 2, "thu": 3, "fri": 4, "sat": 5, "sun": 6}
+CHINESE_WEEKDAYS = {"星期一": 0, "星期二": 1, "星期三": 2, "星期四": 3, "星期五": 4, "星期六": 5, "星期日": 6}
 
 HOURS_PER_WEEK = 7 * 24
 
@@ -54,12 +52,12 @@ class LayoutError(ValueError):
     """The export's columns do not form a valid weekly layout."""
 
 
-def parse_slot_name(name: str) -> tuple[int, int] | None:
+def parse_slot_name(name: str, weekdays: Mapping[str, int] = WEEKDAYS) -> tuple[int, int] | None:
     """``(day, hour)`` for a slot column name, or None when the name is not one."""
     m = _SLOT_NAME.match(name)
     if not m:
         return None
-    day = WEEKDAY_NAMES.get(m.group("day"))
+    day = weekdays.get(m.group("day"))
     hour = int(m.group("hour"))
     if day is None or hour > 23:
         return None
@@ -97,12 +95,13 @@ class WeekLayout:
         return spark.createDataFrame(rows, schema)
 
 
-def layout_from_columns(columns: list[str], key: str | None = "cardId", strict: bool = True) -> WeekLayout:
+def layout_from_columns(columns: list[str], key: str | None = "cardId", strict: bool = True, weekdays: Mapping[str, int] = WEEKDAYS) -> WeekLayout:
     """Derive the layout from an export's column names.
 
     ``columns[0]`` is the key.  With ``strict`` the key must be named ``key``
     and every other column must be a slot name with no (day, hour) twice;
-    otherwise a ``LayoutError`` is raised before any row is read.
+    otherwise a ``LayoutError`` is raised before any row is read.  ``weekdays``
+    are the weekday names that the export uses.
     """
     if not columns:
         raise LayoutError("the export has no columns")
@@ -111,7 +110,7 @@ def layout_from_columns(columns: list[str], key: str | None = "cardId", strict:
     slots = []
     seen: dict[tuple[int, int], str] = {}
     for pos, name in enumerate(columns[1:]):
-        parsed = parse_slot_name(name)
+        parsed = parse_slot_name(name, weekdays)
         if parsed is None:
             if strict:
                 raise LayoutError(f"column {pos + 1} ({name!r}) is not a <weekday>_<HH> slot")
@@ -123,8 +122,8 @@ def layout_from_columns(columns: list[str], key: str | None = "cardId", strict:
     return WeekLayout(columns[0], tuple(slots))
 
 
-def layout_of(df: DataFrame, key: str | None = "cardId", strict: bool = True) -> WeekLayout:
-    return layout_from_columns(df.columns, key=key, strict=strict)
+def layout_of(df: DataFrame, key: str | None = "cardId", strict: bool = True, weekdays: Mapping[str, int] = WEEKDAYS) -> WeekLayout:
+    return layout_from_columns(df.columns, key, strict, weekdays)
 
 
 def standard_layout() -> WeekLayout:

@@ -42,9 +42,13 @@ def card_week_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def card_week_sample(spark: SparkSession, base: str, n: int = 1000) -> DataFrame:
-    """A working sample of n cleaned vectors; a plain row limit, as used before trial fits."""
+    """A working sample of n cleaned vectors; a plain row limit, as used before trial fits.
+
+    The rows are taken from as few partitions as hold them, so a small sample
+    of a large export neither scans it nor moves rows between tasks.
+    """
     vectors, _ = cleaning.clean_export(_export(spark, base, False))
-    return vectors.limit(n)
+    return spark.createDataFrame(vectors.take(n), vectors.schema)
 
 
 def card_week_l1_shares(spark: SparkSession, base: str) -> DataFrame:
@@ -58,12 +62,15 @@ def card_week_profile(spark: SparkSession, base: str) -> DataFrame:
 
     Slots are unpivoted and summed per position (partial aggregation keeps
     the shuffle to one row per task and slot); the 145 totals are then laid
-    out over the 168 hours of the week.
+    out over the 168 hours of the week, which are all there even if the export is empty.
     """
     vectors, lay = cleaning.clean_export(_export(spark, base))
     sums = profiles.slot_sums(vectors.withColumn("cluster", F.lit(0)))
     week = profiles.week_totals(sums, lay)
-    return week.select("day", "hour", "total", (F.col("total") / F.col("n")).alias("mean"))
+    hours = spark.range(layout_ops.HOURS_PER_WEEK).select(F.expr("int(id div 24)").alias("day"), F.expr("int(id % 24)").alias("hour"))
+    return hours.join(week, ["day", "hour"], "left").select(
+        "day", "hour", F.coalesce("total", F.lit(0.0)).alias("total"), (F.col("total") / F.col("n")).alias("mean")
+    )
 
 
 def clean_vectors_with_total(df: DataFrame) -> DataFrame:

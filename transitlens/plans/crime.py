@@ -9,8 +9,6 @@ the text itself (``'9' > '10'`` as text).
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,8 +140,7 @@ def label_features(df: DataFrame, label: str = "c47") -> tuple[DataFrame, list[s
 
 def crime_label_logreg(spark: SparkSession, base: str, reg: float = 0.01) -> DataFrame:
     rows, names = label_features(_areas(spark, base))
-    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(rows).select("label", "features")
-    assembled = assembled.persist()
+    assembled = rows.select("label", F.array(*(F.col(ident(c)) for c in names)).alias("features")).persist()
     try:
         model = classification.fit_to_optimum(assembled, reg)
         return classification.coefficient_rows(spark, model, names)
@@ -151,7 +148,6 @@ def crime_label_logreg(spark: SparkSession, base: str, reg: float = 0.01) -> Dat
         assembled.unpersist()
 
 
-
 def crime_risk_scores(spark: SparkSession, base: str, label_pos: int = 47, reg: float = 0.01) -> DataFrame:
     """Every area of the raw file with its chance of being a high-crime area: ``(line_no, label, probability)``.
 
@@ -169,14 +165,14 @@ def crime_risk_scores(spark: SparkSession, base: str, label_pos: int = 47, reg:
     areas = numbers.select(
         "line_no",
         F.when(flag.isin(0.0, 1.0), flag).alias("label"),
-        array_to_vector(F.expr(f"transform(slice(numbers, 1, {label_pos}), x -> coalesce(x, 0.0D))")).alias("features"),
+        F.expr(f"transform(slice(numbers, 1, {label_pos}), x -> coalesce(x, 0.0D))").alias("features"),
     )
     train = areas.where(F.col("label").isNotNull()).select("label", "features").persist()
     try:
         model = classification.fit_to_optimum(train, reg)
     finally:
         train.unpersist()
-    return model.transform(areas).select("line_no", "label", vector_to_array("probability")[1].alias("probability"))
+    return classification.score_with_coefficients(areas, "features", model.intercept, model.coefficients, 0.5).select("line_no", "label", "probability")
 
 
 __all__ = [n for n in dir() if n.startswith(("crime_", "homep_"))]

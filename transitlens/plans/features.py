@@ -3,7 +3,7 @@ logistic regression fits, refits with overridden settings, and scoring."""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +31,7 @@ def _rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def training_rows(df: DataFrame) -> DataFrame:
-    return df.where((F.col("split") == "train") & F.col("label").isNotNull()).select(
-        "label", array_to_vector("features").alias("features")
-    )
+    return df.where((F.col("split") == "train") & F.col("label").isNotNull()).select("label", "features")
 
 
 def feature_rows_l1(spark: SparkSession, base: str) -> DataFrame:
@@ -72,7 +70,7 @@ def feature_logreg_refit(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_logreg_params(spark: SparkSession, base: str) -> DataFrame:
     """Effective settings of the first fit and of the refit with overrides merged in order."""
-    train = training_rows(_rows(spark, base)).persist()
+    train = training_rows(_rows(spark, base)).select("label", array_to_vector("features").alias("features")).persist()
     try:
         first = classification.estimator(FIRST_MODEL["maxIter"], FIRST_MODEL["regParam"])
         m1 = first.fit(train)
@@ -96,14 +94,8 @@ def feature_logreg_holdout_scores(spark: SparkSession, base: str) -> DataFrame:
     settings = _refit_settings()
     train = training_rows(rows).persist()
     try:
-        model = classification.LogisticRegression(
-            maxIter=500, tol=1e-12, regParam=settings["regParam"], threshold=settings["threshold"],
-            probabilityCol=settings["probabilityCol"],
-        ).fit(train)
+        model = classification.fit_to_optimum(train, settings["regParam"])
     finally:
         train.unpersist()
-    test = rows.where(F.col("split") == "test").select("row_id", "label", array_to_vector("features").alias("features"))
-    scored = model.transform(test)
-    return scored.select(
-        "row_id", "label", vector_to_array("myProbability")[1].alias("myProbability"), "prediction"
-    )
+    scored = classification.score_with_coefficients(rows.where(F.col("split") == "test"), "features", model.intercept, model.coefficients, settings["threshold"])
+    return scored.select("row_id", "label", F.col("probability").alias(settings["probabilityCol"]), "prediction")

@@ -70,7 +70,7 @@ def segment_fare_revenue(spark: SparkSession, base: str) -> DataFrame:
     refunds are deducted.
     """
     taps = read_table(spark, base, "card_taps")
-    centres = nearest.collect_centres(read_table(spark, base, "segment_centres"))
+    centres = nearest.collect_centres(read_table(spark, base, "segment_centres"), max_centres=nearest.INLINED)
     _, idle = min((sum(x * x for x in centre), number) for number, centre in centres)
     segments = tap_ops.sparse_nearest(tap_ops.card_layout_counts(taps, standard_layout()), centres)
     paid = (tap_ops.direction_norm() == "out") & F.col("fare_cents").isNotNull()
@@ -94,7 +94,7 @@ def segment_week_changes(spark: SparkSession, base: str, weeks_in_centres: int =
     The reference centres cover ``weeks_in_centres`` weeks, so a single
     week's entries are multiplied by that number before they are compared.
     """
-    centres = nearest.collect_centres(read_table(spark, base, "segment_centres"))
+    centres = nearest.collect_centres(read_table(spark, base, "segment_centres"), max_centres=nearest.INLINED)
     day = weekday("tap_ts")
     counts = (
         tap_ops.counted_entries(read_table(spark, base, "card_taps"))

@@ -9,12 +9,10 @@ aggregates, so sizes and means always agree with the labels.
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, clustering, nearest, profiles
+from ..operators import cleaning, clustering, mixture, nearest, profiles
 from ..operators import taps as tap_ops
 from ..operators.layout import HOURS_PER_WEEK, Slot, WeekLayout
 from ..operators.partitioning import spread
@@ -97,16 +95,14 @@ def kmeans_centres(spark: SparkSession, base: str, k: int = 6, seed: int = 1) ->
 
 
 def kmeans_sweep(spark: SparkSession, base: str, ks=SWEEP_KS, seed: int = 1) -> DataFrame:
-    """``(k, cluster, n, centre, wssse)`` for one fit per k, over one persisted copy of the vectors."""
+    """``(k, cluster, n, centre, wssse)`` for one fit per k; all fits share their passes over the vectors."""
     vectors, _ = cleaned_export(read_table(spark, base, "card_week"))
     vectors = vectors.persist()
-    rows = []
     try:
-        for k in ks:
-            fit = clustering.fit_kmeans(vectors, "slots", k=k, seed=seed)
-            rows += [(int(k), cid, fit.sizes[cid], vec, fit.wssse) for cid, vec in fit.centres]
+        fits = clustering.fit_kmeans_for(vectors, "slots", ks, seed)
     finally:
         vectors.unpersist()
+    rows = [(int(k), cid, fit.sizes[cid], vec, fit.wssse) for k, fit in zip(ks, fits) for cid, vec in fit.centres]
     return spark.createDataFrame(rows, "k int, cluster int, n bigint, centre array<double>, wssse double")
 
 
@@ -159,43 +155,28 @@ def tap_segment_members(spark: SparkSession, base: str, k: int = 6, seed: int =
     return nearest.assign(vectors, "slots", fit.centres, ["card_id"]).select("card_id", "cluster")
 
 
-# Gaussian mixtures.  Full covariances over all 145 slots are k x 145 x 145 and
-# close to singular for sparse counts, so the mixture is fitted on each card's
-# seven daily totals (Monday..Sunday), a compact summary of the same vectors.
-
 GMM_K = 3
 
 
-def daily_totals(vectors: DataFrame, lay: WeekLayout) -> DataFrame:
-    """``(card_id, days array<double>)``: the slots summed per weekday, Monday first."""
-    by_day: dict[int, list[str]] = {d: [] for d in range(7)}
-    for s in lay.slots:
-        by_day[s.day].append(f"slots[{s.pos}]")
-    days = ", ".join(" + ".join(by_day[d]) if by_day[d] else "0.0D" for d in range(7))
-    return vectors.selectExpr("card_id", f"array({days}) AS days")
-
-
-def _gmm(spark: SparkSession, base: str, k: int, seed: int):
-    vectors, lay = cleaned_export(read_table(spark, base, "card_week"))
-    days = daily_totals(vectors, lay).persist()
-    model = clustering.fit_gmm(days, "days", k=k, seed=seed)
-    return days, model
-
-
 def gmm_components(spark: SparkSession, base: str, k: int = GMM_K, seed: int = 1) -> DataFrame:
-    """Weight, mean and covariance of each mixture component over daily totals."""
-    days, model = _gmm(spark, base, k, seed)
-    days.unpersist()
-    return clustering.gmm_components(spark, model)
+    """Weight, mean and covariance of each component of a mixture fitted to the export's slots."""
+    vectors = cleaned_export(read_table(spark, base, "card_week"))[0].persist()
+    try:
+        parts, _ = mixture.fit_mixture(vectors, "slots", k, seed)
+    finally:
+        vectors.unpersist()
+    return mixture.component_rows(spark, [(p.weight, p.mean, p.covariance) for p in parts])
 
 
 def gmm_membership(spark: SparkSession, base: str, k: int = GMM_K, seed: int = 1) -> DataFrame:
     """Every export row with its component probabilities and most likely component."""
-    days, model = _gmm(spark, base, k, seed)
-    scored = model.transform(days.select("card_id", array_to_vector("days").alias("features")))
-    return scored.select(
-        "card_id", vector_to_array("probability").alias("probability"), F.col("prediction").cast("int").alias("prediction")
-    )
+    vectors = cleaned_export(read_table(spark, base, "card_week"))[0]
+    kept = vectors.persist()
+    try:
+        parts, _ = mixture.fit_mixture(kept, "slots", k, seed)
+    finally:
+        kept.unpersist()
+    return mixture.with_memberships(vectors, "slots", parts, "card_id")
 
 
 def gmm_nonzero_members(spark: SparkSession, base: str, k: int = GMM_K, seed: int = 1) -> DataFrame:
@@ -204,33 +185,10 @@ def gmm_nonzero_members(spark: SparkSession, base: str, k: int = GMM_K, seed: in
 
 
 def mixture_slot_components(spark: SparkSession, base: str, k: int = GMM_K, seed: int = 1) -> DataFrame:
-    """Weight, mean and covariance of each mixture component over the export's slots.
-
-    The mixture fitted on daily totals gives each row its membership; means
-    and covariances are the rows' slots weighted with it.  Only products of
-    slots in which a card travelled are summed, one row per pair of slots and task.
-    """
-    vectors, lay = cleaned_export(read_table(spark, base, "card_week"))
-    days = ", ".join("+".join(["0.0D", *(f"slots[{s.pos}]" for s in lay.slots if s.day == d)]) for d in range(7))
-    rows = vectors.selectExpr("slots", f"array({days}) AS days").persist()
+    """Weight, mean and covariance of the export's rows by slot, weighted by their membership in each component."""
+    vectors = cleaned_export(read_table(spark, base, "card_week"))[0].persist()
     try:
-        model = clustering.fit_gmm(rows, "days", k=k, seed=seed)
-        scored = model.transform(rows.select("slots", array_to_vector("days").alias("features")))
-        # Position -1 holds a constant 1, so the same sums give the weights and means.
-        used = scored.select(vector_to_array("probability").alias("p"), F.expr(
-            "concat(array(named_struct('pos', -1, 'x', 1.0D)), filter(transform(slots, (x, i) -> named_struct('pos', i, 'x', x)), s -> s.x != 0)) AS used"
-        ))
-        pairs = used.selectExpr("p", "used", "inline(used) AS (i, x)").selectExpr("p", "i", "x", "inline(filter(used, s -> s.pos >= i)) AS (j, y)")
-        sums = pairs.groupBy("i", "j").agg(*[F.sum(F.col("p")[c] * F.col("x") * F.col("y")).alias(f"c{c}") for c in range(k)]).collect()
+        parts, _ = mixture.fit_mixture(vectors, "slots", k, seed)
+        return mixture.component_rows(spark, mixture.weighted_moments(vectors, "slots", parts))
     finally:
-        rows.unpersist()
-    moments = np.zeros((k, lay.size + 1, lay.size + 1))
-    for i, j, *values in sums:
-        moments[:, i + 1, j + 1] = moments[:, j + 1, i + 1] = values
-    weights = moments[:, 0, 0]
-    found = []
-    for c in range(k):
-        mean = moments[c, 0, 1:] / weights[c]
-        covariance = moments[c, 1:, 1:] / weights[c] - np.outer(mean, mean)
-        found.append((c, float(weights[c] / weights.sum()), mean.tolist(), covariance.tolist()))
-    return spark.createDataFrame(found, "component int, weight double, mean array<double>, covariance array<array<double>>")
+        vectors.unpersist()
