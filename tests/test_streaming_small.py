@@ -30,7 +30,7 @@ def test_dedup_and_counts_survive_restart(spark, scratch):
     for rows in (first, second):
         _land(spark, src, rows)
         _run(st.start_dedup(spark, src, f"{root}/clean", f"{root}/ck-clean"))
-        _run(st.start_activity_counts(spark, src, f"{root}/counts", f"{root}/ck-counts"))
+        _run(st.start_activity_counts(spark, src, f"{root}/counts"))
     clean = {r.tap_id: r for r in st.dedup_table(spark, f"{root}/clean").collect()}
     assert sorted(clean) == [1, 2, 3, 4]
     assert clean[1].received_at == T0 + dt.timedelta(minutes=1)

@@ -113,13 +113,17 @@ def activity_counts_stream(taps: DataFrame) -> DataFrame:
     return unique.groupBy("card_id", "day", "hour").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def start_activity_counts(spark: SparkSession, source: str, table: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+def start_activity_counts(spark: SparkSession, source: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Keep the counts up to date in the query's own state below ``checkpoint``; ``activity_counts_table`` reads them."""
     out = activity_counts_stream(read_tap_stream(spark, source))
-    return _start(out, checkpoint, "update", lambda w: w.foreachBatch(changelog.batch_writer(table)).start(), trigger_once)
+    return _start(out, checkpoint, "update", lambda w: w.format("noop").start(), trigger_once)
 
 
-def activity_counts_table(spark: SparkSession, table: str) -> DataFrame:
-    return changelog.current_table(spark, table, ["card_id", "day", "hour"], ["trips"])
+def activity_counts_table(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts after the last finished batch, read from the state that the stream keeps anyway."""
+    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'")
+    state = spark.read.format("statestore").option("operatorId", operators.first().operatorId).load(checkpoint)
+    return state.select("key.card_id", "key.day", "key.hour", F.col("value.count").alias("trips"))
 
 
 # --- hourly entries per line, event-time windows -----------------------------
