@@ -16,15 +16,19 @@ from transitlens.llm.tables import documents, let, texts
 
 #: What is looked for, in order of preference where several fit.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "date": r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
+#: Country codes of telephone numbers; they stay.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ROUNDS = 4
 #: Dates move within 400 years, which have 189 x 773 days.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
+#: What Spark must redact in plans and event logs, which show the key otherwise.
+REDACTED = "pseudonym-key=[^;]*;"
 
 
 def _number(key: str, turn: int, other: Column, digits: int = 12) -> Column:
@@ -68,6 +72,33 @@ def _check_sum(digits: Column, first_doubled: int) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, x: total + F.when(x > 9, x - 9).otherwise(x))
 
 
+def _digits_of(text: Column) -> Column:
+    return F.regexp_replace(text, r"\D", "")
+
+
+def _laid_out(like: Column, digits: Column) -> Column:
+    """``digits`` in the places that ``like`` has digits in."""
+    before = lambda i: F.length(_digits_of(like.substr(F.lit(1), i + 1)))
+    return F.array_join(F.transform(F.filter(F.split(like, ""), lambda c: c != ""), lambda c, i: F.when(c.between("0", "9"), digits.substr(before(i), F.lit(1))).otherwise(c)), "")
+
+
+def _phone(found: Column, key: str) -> Column:
+    """Another number of the same country; only the digits count, so it is the same for all ways of writing the number."""
+    def new(digits: Column) -> Column:
+        return let(F.regexp_extract(digits, COUNTRY, 0), lambda country: F.concat(country, permuted_text(digits.substr(F.length(country) + 1, F.length(digits)), key)))
+
+    return let(let(_digits_of(found), new), lambda digits: _laid_out(found, digits))
+
+
+def _email(found: Column, key: str) -> Column:
+    """Another address with the same ending; capitals stay where they were, but don't count."""
+    ending = F.regexp_extract(found, r"\.[A-Za-z]+$", 0)
+    new = permuted_text(F.lower(found.substr(F.lit(1), F.length(found) - F.length(ending))), key)
+    capital = lambda i: found.substr(i + 1, F.lit(1)).rlike("[A-Z]")
+    cased = let(new, lambda n: F.array_join(F.transform(F.filter(F.split(n, ""), lambda c: c != ""), lambda c, i: F.when(capital(i), F.upper(c)).otherwise(c)), ""))
+    return F.concat(cased, ending)
+
+
 def _card(found: Column, key: str) -> Column:
     """A card number with a valid check digit gets another; its spaces and dashes stay where they were.
 
@@ -75,20 +106,14 @@ def _card(found: Column, key: str) -> Column:
     has no valid check digit, the longest part before a space or dash that has
     one is the number.
     """
-    digits_of = lambda text: F.regexp_replace(text, r"\D", "")
-
     def new(digits: Column) -> Column:
         body = permuted_text(digits.substr(F.lit(1), F.length(digits) - 1), key)
         return let(body, lambda b: F.concat(b, ((10 - _check_sum(b, 0) % 10) % 10).cast("string")))
 
-    def laid_out(number: Column, digits: Column) -> Column:
-        before = lambda i: F.length(digits_of(number.substr(F.lit(1), i + 1)))
-        return F.array_join(F.transform(F.filter(F.split(number, ""), lambda c: c != ""), lambda c, i: F.when(c.between("0", "9"), digits.substr(before(i), F.lit(1))).otherwise(c)), "")
-
-    valid = lambda number: let(digits_of(number), lambda d: (F.length(d) >= 13) & (_check_sum(d, 1) % 10 == 0))
+    valid = lambda number: let(_digits_of(number), lambda d: (F.length(d) >= 13) & (_check_sum(d, 1) % 10 == 0))
     ends = F.filter(F.sequence(F.greatest(F.length(found), F.lit(13)), F.lit(13), F.lit(-1)), lambda n: ~found.substr(n + 1, F.lit(1)).rlike(r"\d") & found.substr(n, F.lit(1)).rlike(r"\d"))
     number = F.get(F.filter(F.transform(ends, lambda n: found.substr(F.lit(1), n)), valid), F.lit(0))
-    return let(number, lambda x: F.when(x.isNull(), found).otherwise(F.concat(let(new(digits_of(x)), lambda d: laid_out(x, d)), found.substr(F.length(x) + 1, F.length(found)))))
+    return let(number, lambda x: F.when(x.isNull(), found).otherwise(F.concat(let(new(_digits_of(x)), lambda d: _laid_out(x, d)), found.substr(F.length(x) + 1, F.length(found)))))
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -99,13 +124,11 @@ def pseudonym(found: Column, key: str) -> Column:
     dotted = let(address, lambda a: F.concat_ws(".", *(F.floor(a / 256**i).cast("long") % 256 for i in (3, 2, 1, 0))))
     day = F.datediff(F.try_to_timestamp(found, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
     moved_day = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), permuted_number(day, DAYS, f"{key}date").cast("int")), "yyyy-MM-dd")
-    after_country = F.regexp_extract(found, r"^\+\d{1,3}?(?=[ .(-]|\d{9,10}$)", 0)
-    ending = F.regexp_extract(found, r"\.[A-Za-z]+$", 0)
     return (
-        F.when(found.contains("@"), F.concat(permuted_text(found.substr(F.lit(1), F.length(found) - F.length(ending)), f"{key}email"), ending))
+        F.when(found.contains("@"), _email(found, f"{key}email"))
         .when(found.rlike(f"^{PATTERNS['ip']}$"), dotted)
         .when(found.rlike(f"^{PATTERNS['date']}$"), F.when(day.between(0, DAYS[0] * DAYS[1] - 1), moved_day).otherwise(found))
-        .when(found.startswith("+"), F.concat(after_country, permuted_text(found.substr(F.length(after_country) + 1, F.length(found)), f"{key}phone")))
+        .when(found.startswith("+"), _phone(found, f"{key}phone"))
         .otherwise(_card(found, f"{key}card"))
     )
 
@@ -114,10 +137,16 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data replaced: doc_id, text, n_replaced.
 
     Card numbers are replaced if their check digit is right, dates if they
-    exist and lie in 1800 to 2199.  The same ``key`` gives the same
-    pseudonyms in later runs.  A null text becomes empty; an empty table
-    gives an empty result.
+    exist and lie in 1800 to 2199.  Equal values get equal pseudonyms, however
+    numbers are spaced and addresses capitalised.  The same ``key`` gives the
+    same pseudonyms in later runs.  It is part of the query's plan: unless the
+    session says otherwise, Spark is told to redact it there.  Texts of any
+    length are searched as a whole; a null text becomes empty, repeated rows are
+    treated alike, and an empty table gives an empty result.
     """
+    if docs.sparkSession.conf.get("spark.sql.redaction.string.regex", None) is None:
+        docs.sparkSession.conf.set("spark.sql.redaction.string.regex", REDACTED)
+    key = f"pseudonym-key={key};"
     pattern = "|".join(PATTERNS.values())
     found = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
