@@ -7,17 +7,19 @@ that it is similar enough falls below the accepted miss probability.  What is
 left is confirmed on the full shingle sets.
 
 Only groups matter, so pairs inside a known group are never looked at again.
-The first round proposes a few links per document, which joins large groups of
-copies; later rounds only compare what is still apart, and double back until
-no candidate was left out.
+At first documents propose a few links each, which joins most copies.  Then the
+buckets that still hold documents of different groups are settled where they
+are compared: tasks get the texts, join groups as they confirm links, and
+return only these links, never the pairs that they refute.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache, reduce
-from itertools import repeat
+from functools import lru_cache
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +35,10 @@ BAND, BANDS = 5, 40
 #: Accepted chance that a pruned pair is similar enough, and the signature values compared before each decision.
 MISS, BATCHES = 1e-5, (40, 80, 160, 320)
 SIZE = BATCHES[-1]
-#: Documents of a bucket that one task compares; larger buckets are compared block by block.
-BLOCK = 2_000
-#: Candidates that a document proposes in each of the first two rounds, most similar first, and how many times more each later round allows.
-PROPOSALS, MORE = 4, 512
+#: Documents of a bucket, and shingles in them, that are compared together; larger buckets are compared block by block.
+BLOCK, ROOM = 2_000, 4_000_000
+#: Links that a document proposes at first: in one bucket, and in all, most similar first.
+PROPOSALS, ALL_PROPOSALS = 2, 4
 
 _SIGNED = "doc_id long, named boolean, n_shingles long, words binary, signature binary"
 
@@ -113,72 +115,76 @@ def similar(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return rows, equal
 
 
-def _first_shared(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The first band in which each of ``others`` agrees with ``one``."""
-    return (others[:, : BAND * BANDS] == one[: BAND * BANDS]).reshape(len(others), BANDS, BAND).all(axis=2).argmax(axis=1)
+def proposed(ids: np.ndarray, signed: np.ndarray) -> list[tuple[int, int, int]]:
+    """Pairs that survive the test, with their equal values: a document that is surely similar to an earlier one, or maybe to two, isn't compared again."""
+    order = np.argsort(ids, kind="stable")
+    ids, signed, pairs = ids[order], signed[order], []
+    links = np.zeros(len(ids), np.int64)
+    for i in range(len(ids) - 1):
+        later = np.flatnonzero(links[i + 1 :] < PROPOSALS) + i + 1
+        rows, equal = similar(signed[i], signed[later])
+        links[later[rows]] += np.where(equal >= 0.85 * SIZE, PROPOSALS, 1)
+        pairs += zip(ids[later[rows]].tolist(), repeat(int(ids[i])), equal.tolist())
+    return pairs
 
 
-def candidates(ids: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np.ndarray, band: int, most: int, first: bool) -> tuple[list[tuple[int, int, int]], bool]:
-    """Pairs of documents of different groups that survive the test, with their equal values, and whether any was left out.
+def _shares_first(one: np.ndarray, others: np.ndarray, band: int) -> np.ndarray:
+    """Whether ``band`` is the first band in which each of ``others`` agrees with ``one``."""
+    return (others[:, : BAND * BANDS] == one[: BAND * BANDS]).reshape(len(others), BANDS, BAND).all(axis=2).argmax(axis=1) == band
 
-    Only pairs across the two sides count if both are there.  In the first
-    round a document that is surely similar to an earlier one, or maybe to
-    ``most``, isn't compared again.  Later, a pair that shares several bands is
-    only reported for the first of them.
+
+def joined(ids: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np.ndarray, texts: list[str], band: int) -> list[tuple[int, int]]:
+    """Links that join all documents of a bucket that links can join, given the groups that they are in already.
+
+    Only pairs across the two sides count if both are there.  A pair that
+    shares several bands is only compared in the first.
     """
-    pairs, left_out = [], False
+    links, own = [], {}
     both = side.min() != side.max()
-    order = np.argsort(ids, kind="stable")
-    if not first:  # the largest group needs no turn of its own: all others are compared with it
-        _, of, sizes = np.unique(groups, return_inverse=True, return_counts=True)
-        order = np.lexsort((ids, groups, sizes[of]))
-    ids, groups, side, signed = ids[order], groups[order], side[order], signed[order]
-    free, proposed = np.ones(len(ids), bool), np.zeros(len(ids), np.int64)
-    for i in range(len(ids) - 1):
-        if not first and groups[i] == groups[-1]:
-            break
-        later = np.flatnonzero((groups[i + 1 :] != groups[i]) & (free[i + 1 :] if first else True) & ((side[i + 1 :] != side[i]) if both else True)) + i + 1
+    _, groups, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    order = np.lexsort((ids, groups, sizes[groups]))  # the largest group needs no turn: all others are compared with it
+    shingles_of = lambda row: own[row] if row in own else own.setdefault(row, shingles(texts[row]))
+    for at, i in enumerate(order[: -sizes.max()]):
+        later = order[at + 1 :]
+        later = later[(groups[later] != groups[i]) & ((side[later] != side[i]) | (not both))]
+        later = later[similar(signed[i], signed[later])[0]]
+        later = later[_shares_first(signed[i], signed[later], band)]
         if not len(later):
             continue
-        rows, equal = similar(signed[i], signed[later])
-        found = later[rows]
-        if first:
-            proposed[found] += np.where(equal >= 0.85 * SIZE, most, 1)
-            free[found[proposed[found] >= most]] = False
-            pairs += zip(ids[found].tolist(), repeat(int(ids[i])), equal.tolist())
-            continue
-        new = _first_shared(signed[i], signed[found]) == band
-        found, equal = found[new], equal[new]
-        if len(found) > most:
-            best = np.argsort(-equal, kind="stable")[:most]
-            left_out, found, equal = True, found[best], equal[best]
-        pairs += zip(repeat(int(ids[i])), ids[found].tolist(), equal.tolist())
-    return pairs, left_out
-
-
-def _compare(most: int, first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Over rows sorted by bucket and blocks: the candidates of each, and a row of nulls if any was left out."""
+        mine, theirs = shingles_of(i), [shingles_of(row) for row in later]
+        lengths, every = np.array([len(x) for x in theirs]), np.concatenate(theirs)
+        place = np.minimum(np.searchsorted(mine, every), len(mine) - 1)
+        common = np.add.reduceat((mine[place] == every).astype(np.int64), np.cumsum(lengths) - lengths)
+        for row in later[100 * common >= PERCENT * (len(mine) + lengths - common)]:
+            if groups[row] != groups[i]:
+                links.append((int(ids[row]), int(ids[i])))
+                groups[groups == groups[row]] = groups[i]
+    return links
+
+
+def _by_bucket(work: Callable[[dict[str, list]], list[tuple]], columns: tuple[str, ...], names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Over rows sorted by bucket and blocks: what ``work`` returns for the ``columns`` of each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def flush() -> pa.RecordBatch:
-            ids, groups, side = (np.array([r[i] for r in held], np.int64) for i in (1, 2, 3))
-            signed = np.frombuffer(b"".join(r[4] for r in held), np.uint16).reshape(len(held), SIZE)
-            pairs, left_out = candidates(ids, groups, side, signed, held[0][7], most, first)
-            return pa.record_batch([pa.array([p[i] for p in pairs] + [None] * left_out, pa.int64()) for i in range(3)], ["a", "b", "equal"])
-
-        for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "doc_id", "component", "side", "signature", "p", "q", "band"))):
-                if held and (row[0], row[5:]) != (held[0][0], held[0][5:]):
-                    yield flush()
-                    held = []
-                held.append(row)
-        if held:
-            yield flush()
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "p", "q", *columns))))
+        for _, members in groupby(rows, itemgetter(0, 1, 2)):
+            found = work(dict(zip(columns, list(zip(*members))[3:])))
+            yield pa.record_batch([pa.array([f[i] for f in found], pa.int64()) for i in range(len(names))], names)
 
     return run
 
 
+def _signatures(bucket: dict[str, list]) -> np.ndarray:
+    return np.frombuffer(b"".join(bucket["signature"]), np.uint16).reshape(-1, SIZE)
+
+
+def _propose(bucket: dict[str, list]) -> list[tuple]:
+    return proposed(np.array(bucket["doc_id"], np.int64), _signatures(bucket))
+
+
+def _join(bucket: dict[str, list]) -> list[tuple]:
+    return joined(*(np.array(bucket[c], np.int64) for c in ("doc_id", "component", "side")), _signatures(bucket), bucket["text"], bucket["band"][0])
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs with both texts: those whose full sets are similar enough."""
     own = lru_cache(maxsize=64)(shingles)
@@ -224,52 +230,45 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     together) are common, ignoring the case of A-Z; a group is all that links
     reach.  ``component_id`` is its smallest doc_id, the one ``kept``.  A text
     without words has no shingles and stands alone, as does a null text.
-    Repeated rows belong together and count as one document.  Each row with a
+    Repeated rows belong together and count as one document.  An empty table
+    gives an empty result.  Each row with a
     null doc_id is a document of its own and comes after all others; a group of
     only such rows has a generated number as its ``component_id``.
     """
     all_texts = _with_ids(docs)
     signed = saved(all_texts.mapInArrow(_sign, _SIGNED), "signatures")
-    alike = signed.where("words is not null").groupBy("words").agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("words", "first.*")
+    alike = signed.where("words is not null").groupBy("words").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first")).select("words", "first.*")
     distinct = saved(alike, "distinct-texts")
     band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", 2 * BAND * i + 1, 2 * BAND))
-    bands = distinct.select("doc_id", F.posexplode(F.array(*(band(i) for i in range(BANDS)))).alias("band", "bucket"))
+    bands = distinct.select("doc_id", "n_shingles", F.posexplode(F.array(*(band(i) for i in range(BANDS)))).alias("band", "bucket"))
     # Of buckets with the same documents, the first band's is compared.
+    blocks = F.ceil(F.greatest(F.count("*") / block, F.sum("n_shingles") / ROOM)).alias("blocks")
     buckets = (
-        bands.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"), F.min("doc_id").alias("least"), F.min("band").alias("band")).where("n > 1")
-        .groupBy("n", "who", "least").agg(F.min(F.struct("band", "bucket")).alias("b")).select("b.bucket", "n")
+        bands.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"), F.min("doc_id").alias("least"), F.min("band").alias("band"), blocks).where("n > 1")
+        .groupBy("n", "who", "least").agg(F.min(F.struct("band", "bucket", "blocks")).alias("b")).select("b.bucket", "b.blocks")
     )
-    members = saved(bands.join(buckets, "bucket"), "buckets")
-    groups, most, first = None, PROPOSALS, True
-    while True:
-        placed = members.withColumn("component", F.col("doc_id")) if groups is None else (
-            members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        )
-        if groups is not None:
-            apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
-            placed = placed.join(apart, "bucket", "left_semi")
-        # A large bucket is dealt into blocks; each pair of blocks is compared by itself, in the first round only each block with itself.
-        blocks, own = F.ceil(F.col("n") / block), F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / block))
-        others = F.array(own) if first else F.sequence(F.lit(0).cast("long"), blocks - 1)
-        placed = placed.withColumn("own", own).withColumn("other", F.explode(others)).select(
-            "bucket", "band", "doc_id", "component", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), (F.col("own") > F.col("other")).cast("int").alias("side")
-        )
-        compared = saved(
-            placed.join(distinct.select("doc_id", "signature"), "doc_id").repartition("bucket", "p", "q").sortWithinPartitions("bucket", "p", "q")
-            .mapInArrow(_compare(2 if first else most, first), "a long, b long, equal long").distinct(),
-            "candidates",
-        )
-        rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("equal"), "b"))
-        ranked = compared.where("a is not null").withColumn("rank", rank).where(F.col("rank") <= most + 1)
-        pairs = ranked.where(F.col("rank") <= most).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        text = lambda name: all_texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-        links = pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
-        links = saved(links, "confirmed")
-        known = [groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))] if groups is not None else []
-        groups = components(reduce(DataFrame.union, known, links))
-        if not first and compared.where("a is null").isEmpty() and ranked.where(F.col("rank") > most).isEmpty():
-            break
-        most, first = most if first else most * MORE, False
+    members = saved(bands.drop("n_shingles").join(buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks")), "buckets")
+    signatures, text = distinct.select("doc_id", "signature"), all_texts.select("doc_id", "text").dropDuplicates(["doc_id"])
+    sort = lambda df: df.repartition("bucket", "p", "q").sortWithinPartitions("bucket", "p", "q")
+
+    # First each block by itself.
+    own_block = members.select("bucket", "doc_id", F.col("own").alias("p"), F.col("own").alias("q")).join(signatures, "doc_id")
+    pairs = sort(own_block).mapInArrow(_by_bucket(_propose, ("doc_id", "signature"), ["a", "b", "equal"]), "a long, b long, equal long").distinct()
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("equal"), "b"))
+    pairs = pairs.withColumn("rank", rank).where(F.col("rank") <= ALL_PROPOSALS).select("a", "b")
+    text_of = lambda name: text.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    links = saved(pairs.join(text_of("b"), "b").join(text_of("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long"), "links-proposed")
+    groups = components(links)
+
+    # Then each pair of blocks, where groups are still apart.
+    placed = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
+    placed = placed.join(apart, "bucket", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "bucket", "band", "doc_id", "component", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), (F.col("own") > F.col("other")).cast("int").alias("side")
+    )
+    columns = ("doc_id", "component", "side", "signature", "text", "band")
+    last = sort(placed.join(signatures, "doc_id").join(text, "doc_id")).mapInArrow(_by_bucket(_join, columns, ["a", "b"]), "a long, b long")
+    groups = components(saved(last, "links-joined").union(groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))))
     named = distinct.select("words", F.col("doc_id").alias("first")).join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select("words", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "named", "n_shingles", "words").join(named, "words", "left").select(
