@@ -47,8 +47,8 @@ def _repeated(words: Column) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), lambda keys: let(windows(keys), counted))
 
 
-def measures(docs: DataFrame) -> DataFrame:
-    """What the rules look at, for each row of ``docs``: counts of words, characters, symbols and repetitions."""
+def measures(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """What the rules look at, for each ``text`` of ``rows``, with its ``key``: counts of words, characters, symbols and repetitions."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     words = F.array_remove(F.split("text", SPACES), "")
     of_words = let(words, lambda w: F.struct(
@@ -56,10 +56,10 @@ def measures(docs: DataFrame) -> DataFrame:
     ))
     of_lines = let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
-    return texts(docs).select(
-        "doc_id", of_words.alias("w"), of_lines.alias("l"), count(r"[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_capitals"), count("!").alias("n_calls"),
+    return rows.select(
+        key, of_words.alias("w"), of_lines.alias("l"), count(r"[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_capitals"), count("!").alias("n_calls"),
     ).select(
-        "doc_id", *(F.col(f"w.{c}").cast("long").alias(c) for c in ("n_words", "word_chars", "n_repeat_words", "n_distinct")),
+        key, *(F.col(f"w.{c}").cast("long").alias(c) for c in ("n_words", "word_chars", "n_repeat_words", "n_distinct")),
         *(F.col(f"l.{c}").cast("long").alias(c) for c in ("n_lines", "n_dup_lines")), "n_symbols", "n_capitals", "n_calls",
     )
 
@@ -117,6 +117,18 @@ def fit(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[float, list[d
     return kinds
 
 
+def verdict(seen: DataFrame) -> tuple[Column, Column]:
+    """Whether a row fails the base limits, and the probability that it is good, from the votes on all rows of ``seen`` (measures)."""
+    votes = {name: vote() for name, vote in RULES.items()}
+    patterns = seen.select(*(v.alias(name) for name, v in votes.items())).groupBy(*votes).count().collect()
+    fits = []
+    for kind, (share, by_rule) in enumerate(fit(sorted((tuple(r)[:-1], r[-1]) for r in patterns))):
+        chances = [F.when(vote < 0, of[-1]).when(vote > 0, of[1]).otherwise(of[0]) for vote, of in zip(votes.values(), by_rule)]
+        likely = F.exp(sum(chances, F.lit(share)))
+        fits.append(F.when(list(votes.values())[kind - 1] < 0, likely).otherwise(0.0) if kind else likely)
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")), fits[0] / sum(fits[1:], fits[0])
+
+
 def judged(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Each row of ``docs`` with its measures, the probability that it is good, and whether to keep it.
 
@@ -126,21 +138,26 @@ def judged(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     never kept.  A null text has no words.  An empty table gives an empty
     result; repeated rows are judged alike.
     """
-    seen = saved(measures(docs), "quality-measures")
-    votes = {name: vote() for name, vote in RULES.items()}
-    patterns = seen.select(*(v.alias(name) for name, v in votes.items())).groupBy(*votes).count().collect()
-    fits = []
-    for kind, (share, by_rule) in enumerate(fit(sorted((tuple(r)[:-1], r[-1]) for r in patterns))):
-        chances = [F.when(vote < 0, of[-1]).when(vote > 0, of[1]).otherwise(of[0]) for vote, of in zip(votes.values(), by_rule)]
-        likely = F.exp(sum(chances, F.lit(share)))
-        fits.append(F.when(list(votes.values())[kind - 1] < 0, likely).otherwise(0.0) if kind else likely)
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (
-        seen.withColumn("base_failed", failed).withColumn("quality", fits[0] / sum(fits[1:], fits[0]))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & (F.col("quality") >= threshold)).alias("kept"), "quality")
+    seen = saved(measures(texts(docs)), "quality-measures")
+    failed, quality = verdict(seen)
+    return seen.withColumn("base_failed", failed).withColumn("quality", quality).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & (F.col("quality") >= threshold)).alias("kept"), "quality"
     )
 
 
+def good_rows(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``judged`` keeps, with all their columns.
+
+    Rows are measured twice, for the votes and for the verdict, so that none
+    has to be written or joined.
+    """
+    failed, quality = verdict(measures(texts(docs)))
+    rows = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    kept = measures(rows, "doc").select("doc", (~failed & (quality >= threshold)).alias("kept"))
+    # The partition's number is never negative. As it isn't deterministic, the filter stays behind the measures, which would else be computed again for each mention.
+    return kept.select("doc", F.when(F.spark_partition_id() >= 0, F.col("kept")).alias("kept")).where("kept").select("doc.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality verdicts for all documents."""
     return judged(documents(spark, tables_dir))

@@ -150,6 +150,10 @@ def _learned(automaton: Automaton, limit: float):
     return run
 
 
+_FOUND = "found array<struct<kind string, start int, end int, shape string>>"
+_SECRETS = "secrets array<struct<kind string, start int, end int>>"
+
+
 def secrets_in(docs: DataFrame) -> DataFrame:
     """All secrets in ``docs``: doc_id, secrets (array of kind, start, end, in code points, end exclusive).
 
@@ -159,13 +163,30 @@ def secrets_in(docs: DataFrame) -> DataFrame:
     kind, and may overlap.  A null text has none; repeated rows are scanned
     alike; without labelled credentials nothing is learned.
     """
-    scanned = saved(texts(docs).mapInArrow(_scan, "doc_id long, found array<struct<kind string, start int, end int, shape string>>"), "secret-scan")
+    scanned = saved(texts(docs).mapInArrow(_scan, f"doc_id long, {_FOUND}"), "secret-scan")
+    return scanned.mapInArrow(_learned(*_formats(scanned)), f"doc_id long, {_SECRETS}")
+
+
+def _formats(scanned: DataFrame) -> tuple[Automaton, float]:
+    """The automaton of the labelled credentials in ``scanned``, and the least score that passes for one."""
     shapes = scanned.select(F.explode("found").alias("s")).where("s.kind != 'long'").select(F.regexp_replace("s.shape", r"^.*[:=]\x20*[\"']?(?=[^=])", "").alias("shape")).where(F.length("shape") >= 16).distinct()
     labelled = Counter(r.shape for r in shapes.orderBy(F.xxhash64("shape"), "shape").limit(LABELLED).collect())
     automaton = Automaton(labelled)
     scores = sorted(automaton.score(s) for s in labelled)
-    limit = scores[int(BELOW * len(scores))] if scores else float("inf")
-    return scanned.mapInArrow(_learned(automaton, limit), "doc_id long, secrets array<struct<kind string, start int, end int>>")
+    return automaton, scores[int(BELOW * len(scores))] if scores else float("inf")
+
+
+def with_secrets(docs: DataFrame) -> DataFrame:
+    """Each whole row of ``docs`` as ``doc``, with its ``secrets`` as ``secrets_in`` finds them.
+
+    Texts are scanned twice, to learn the formats and to find what has them, so
+    that no row has to be written or joined.
+    """
+    automaton, limit = _formats(texts(docs).mapInArrow(_scan, f"doc_id long, {_FOUND}"))
+    rows = docs.select(F.struct("*").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    find = _learned(automaton, limit)
+    return rows.mapInArrow(lambda batches: find(_scan(batches)), f"doc_id {kind}, {_SECRETS}").withColumnRenamed("doc_id", "doc")
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
