@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from transitlens.llm.exact_dedup import exact_duplicates
 from transitlens.llm.near_dedup import near_duplicates
 from transitlens.llm.packing import packed_sequences
-from transitlens.llm.quality import judged
-from transitlens.llm.secret_scan import redacted, secrets_in
+from transitlens.llm.quality import good_rows
+from transitlens.llm.secret_scan import redacted, with_secrets
 from transitlens.llm.tables import documents, saved
 
 
@@ -49,8 +49,7 @@ def _one_of_each(keyed: DataFrame, groups: DataFrame, largest: bool) -> DataFram
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without documents that the quality rules reject."""
-    keyed = _keyed(docs)
-    return _without(keyed, judged(_by_row(keyed)).where("not kept").select(F.col("doc_id").alias("row")))
+    return good_rows(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -69,14 +68,11 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret; ``n_chars`` follows the text where there is one."""
-    keyed = _keyed(docs)
-    found = secrets_in(_by_row(keyed)).where(F.size("secrets") > 0).select(F.col("doc_id").alias("found_row"), "secrets")
-    both = keyed.join(found.hint("merge"), keyed["row"] == found["found_row"], "left")
-    clean = both.withColumn("clean", redacted(F.col("doc.text"), F.col("secrets")))
+    found = with_secrets(docs).withColumn("clean", redacted(F.col("doc.text"), F.col("secrets")))
     new = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("found_row").isNull(), F.col("doc.n_chars")).otherwise(F.length("clean")).cast(docs.schema["n_chars"].dataType)
-    return clean.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+        new["n_chars"] = F.when(F.size("secrets") > 0, F.length("clean")).otherwise(F.col("doc.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return found.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
