@@ -28,10 +28,12 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder in the cluster's shared folder and read it back.
 
     A lost executor then costs a re-read, not a recomputation.  The folder is
-    removed when the Spark application ends.
+    removed when the Spark application ends.  Spark removes shuffled files once
+    the driver has collected what refers to them as garbage, so that is done now.
     """
     spark = df.sparkSession
     path = fresh_output(spark, label)
     df.write.option("compression", "zstd").parquet(path)
     remove_at_end(spark, path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
