@@ -1,33 +1,39 @@
 """A small gated recurrent language model in numpy, with a class-factored output.
 
-Words are numbered from 0, in classes of ``CLASS`` consecutive numbers; the
-number after the last stands for all rare words and is a class of its own.
-The chance of a word is that of its class times its chance within the class.
+Words are numbered from 0, in classes of consecutive numbers; the number after
+the last stands for all rare words and is a class of its own.  The chance of a
+word is that of its class times its chance within the class.  There are about
+as many classes as words in one, so a word's cost grows with the square root of
+the vocabulary.
 """
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 
 HIDDEN, CLASS = 16, 64
 #: Steps of truncated backpropagation, and texts that are read side by side.
-STEPS, LANES = 16, 64
-RATE = 0.05
-#: States whose outputs are computed at a time.
-AT_ONCE = 1 << 16
+STEPS, LANES = 16, 256
+RATE = 0.2
+#: States whose outputs are computed at a time, and how many of one class make a matrix.
+AT_ONCE, BLOCK = 1 << 13, 16
 
 
 def initial(counts: np.ndarray, rare: float) -> dict[str, np.ndarray]:
     """Parameters for words with the given counts; before training, the model gives each word its frequency."""
-    words, classes = len(counts), -(-len(counts) // CLASS)
+    words = len(counts)
+    size = max(CLASS, isqrt(words))
+    classes = -(-words // size)
     random = np.random.default_rng(1)
     small = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
-    padded = np.full(classes * CLASS, 1e-6)
+    padded = np.full(classes * size, 1e-6)
     padded[:words] = counts + 0.5
-    mass = np.append(padded.reshape(classes, CLASS).sum(axis=1), rare + 0.5)
+    mass = np.append(padded.reshape(classes, size).sum(axis=1), rare + 0.5)
     return {
         "input": small(words + 1, 3 * HIDDEN), "state": small(HIDDEN, 3 * HIDDEN), "class": small(HIDDEN, classes + 1) * 0, "class_bias": np.log(mass / mass.sum()).astype(np.float32),
-        "word": small(classes, HIDDEN, CLASS) * 0, "word_bias": np.log(padded.reshape(classes, CLASS)).astype(np.float32),
+        "word": small(classes, HIDDEN, size) * 0, "word_bias": np.log(padded.reshape(classes, size)).astype(np.float32),
     }
 
 
@@ -41,16 +47,20 @@ def step(p: dict[str, np.ndarray], state: np.ndarray, words: np.ndarray) -> tupl
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
+    logits -= logits.max(axis=-1, keepdims=True)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    logits /= logits.sum(axis=-1, keepdims=True)
     return logits
 
 
 def output(p: dict[str, np.ndarray], states: np.ndarray, words: np.ndarray, gradient: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Natural log-probability of each word after its state; with ``gradient``, adds to it and returns the states' gradient."""
-    rows, classes, rare = np.arange(len(words)), words // CLASS, p["class"].shape[1] - 1
-    classes[words == len(p["input"]) - 1] = rare
+    """Natural log-probability of each word after its state; with ``gradient``, adds to it and returns the states' gradient.
+
+    States whose words share a class are laid out in blocks, so that all
+    classes are computed in one batched product.
+    """
+    rows, size, rare = np.arange(len(words)), p["word"].shape[2], p["class"].shape[1] - 1
+    classes = np.where(words == len(p["input"]) - 1, rare, words // size)
     chance = _softmax(states @ p["class"] + p["class_bias"])
     logs, back = np.log(chance[rows, classes] + 1e-30), None
     if gradient is not None:
@@ -58,52 +68,81 @@ def output(p: dict[str, np.ndarray], states: np.ndarray, words: np.ndarray, grad
         gradient["class"] += states.T @ chance
         gradient["class_bias"] += chance.sum(axis=0)
         back = chance @ p["class"].T
-    order = np.argsort(classes, kind="stable")
-    ends = np.searchsorted(classes[order], np.arange(rare + 1))
-    for c in range(rare):
-        own = order[ends[c] : ends[c + 1]]
-        if len(own):
-            at = words[own] - c * CLASS
-            chance = _softmax(states[own] @ p["word"][c] + p["word_bias"][c])
-            logs[own] += np.log(chance[np.arange(len(own)), at] + 1e-30)
-            if gradient is not None:
-                chance[np.arange(len(own)), at] -= 1
-                gradient["word"][c] += states[own].T @ chance
-                gradient["word_bias"][c] += chance.sum(axis=0)
-                back[own] += chance @ p["word"][c].T
+
+    counts = np.bincount(classes, minlength=rare + 1)[:rare]
+    own = np.argsort(classes, kind="stable")[: counts.sum()]  # rare words come last
+    if not len(own):
+        return logs, back
+    blocks = -(-counts // BLOCK)
+    of = np.repeat(np.arange(rare), blocks)
+    shift = (np.cumsum(blocks) - blocks) * BLOCK - (np.cumsum(counts) - counts)
+    at = rows[: len(own)] + np.repeat(shift, counts)
+    placed = np.zeros((len(of) * BLOCK, HIDDEN), np.float32)
+    placed[at] = states[own]
+    placed = placed.reshape(-1, BLOCK, HIDDEN)
+    weights = p["word"][of]
+    chance = _softmax(placed @ weights + p["word_bias"][of][:, None])
+    flat, word = chance.reshape(-1, size), words[own] % size
+    logs[own] += np.log(flat[at, word] + 1e-30)
+    if gradient is not None:
+        flat[at, word] -= 1
+        empty = np.ones(len(flat), bool)
+        empty[at] = False
+        flat[empty] = 0
+        used = np.flatnonzero(counts)
+        first = (np.cumsum(blocks) - blocks)[used]
+        gradient["word"][used] += np.add.reduceat(placed.transpose(0, 2, 1) @ chance, first)
+        gradient["word_bias"][used] += np.add.reduceat(chance.sum(axis=1), first)
+        back[own] += (chance @ weights.transpose(0, 2, 1)).reshape(-1, HIDDEN)[at]
     return logs, back
 
 
+def gradients(p: dict[str, np.ndarray], state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, end: int, gradient: dict[str, np.ndarray]) -> tuple[np.ndarray, float]:
+    """Add the gradient of one window (steps by texts) to ``gradient``; returns the state after it and the log-probability of its targets.
+
+    The state starts anew after each ``end``.  Targets below 0 only fill up the window.
+    """
+    past, states = [], []
+    for words in inputs:
+        fresh = (words != end).astype(np.float32)[:, None]
+        after, *rest = step(p, state, words)
+        past.append((state, fresh, *rest))
+        state = after * fresh
+        states.append(state)
+    flat, real = targets.reshape(-1), np.flatnonzero(targets.reshape(-1) >= 0)
+    back = np.zeros((len(flat), HIDDEN), np.float32)
+    logs, back[real] = output(p, np.concatenate(states)[real], flat[real], gradient)
+    back = back.reshape(*inputs.shape, HIDDEN)
+    carried, of_inputs = np.zeros_like(state), np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
+    for t in range(len(inputs) - 1, -1, -1):
+        before, fresh, keep, reset, own, new = past[t]
+        d = (back[t] + carried) * fresh
+        d_new = d * keep * (1 - new * new)
+        of_inputs[t] = np.concatenate([d * (new - before) * keep * (1 - keep), d_new * own * reset * (1 - reset), d_new], axis=1)
+        d_state = of_inputs[t].copy()
+        d_state[:, 2 * HIDDEN :] *= reset
+        gradient["state"] += before.T @ d_state
+        carried = d * (1 - keep) + d_state @ p["state"].T
+    order = np.argsort(inputs, axis=None, kind="stable")
+    words, first = np.unique(inputs.reshape(-1)[order], return_index=True)
+    gradient["input"][words] += np.add.reduceat(of_inputs.reshape(-1, 3 * HIDDEN)[order], first)
+    return state, float(logs.sum())
+
+
 def train(p: dict[str, np.ndarray], stream: np.ndarray, end: int) -> None:
-    """Train on one long sequence of words by truncated backpropagation; the state starts anew after each ``end``."""
+    """Train on one long sequence of words, all of them, by truncated backpropagation; the state starts anew after each ``end``."""
     lanes = max(1, min(LANES, len(stream) // (STEPS * 100)))
-    length = (len(stream) - 1) // lanes
-    inputs, targets = (stream[o : o + lanes * length].reshape(lanes, length).T for o in (0, 1))
+    length = -(-len(stream) // lanes)
+    fill = lanes * length - len(stream)
+    inputs = np.concatenate([[end], stream[:-1], np.full(fill, end)]).reshape(lanes, length).T
+    targets = np.concatenate([stream, np.full(fill, -1)]).reshape(lanes, length).T
     seen = {k: np.full_like(v, 1e-2) for k, v in p.items()}
     gradient = {k: np.zeros_like(v) for k, v in p.items()}
     state = np.zeros((lanes, HIDDEN), np.float32)
     for at in range(0, length, STEPS):
-        window, past, states = inputs[at : at + STEPS], [], []
-        for words in window:
-            fresh = (words != end).astype(np.float32)[:, None]
-            before = state
-            after, *rest = step(p, state, words)
-            state = after * fresh
-            past.append((before, fresh, *rest))
-            states.append(state)
-        _, back = output(p, np.concatenate(states), targets[at : at + STEPS].reshape(-1), gradient)
-        back = back.reshape(len(window), lanes, HIDDEN)
-        carried = np.zeros((lanes, HIDDEN), np.float32)
-        for t in range(len(window) - 1, -1, -1):
-            before, fresh, keep, reset, own, new = past[t]
-            d = (back[t] + carried) * fresh
-            d_new = d * keep * (1 - new * new)
-            d_keep, d_reset = d * (new - before) * keep * (1 - keep), d_new * own * reset * (1 - reset)
-            d_state = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-            np.add.at(gradient["input"], window[t], np.concatenate([d_keep, d_reset, d_new], axis=1))
-            gradient["state"] += before.T @ d_state
-            carried = d * (1 - keep) + d_state @ p["state"].T
-        classes = np.unique(targets[at : at + STEPS] // CLASS)
+        window, ahead = inputs[at : at + STEPS], targets[at : at + STEPS]
+        state, _ = gradients(p, state, window, ahead, end, gradient)
+        classes = np.unique(ahead[ahead >= 0] // p["word"].shape[2])
         classes = classes[classes < len(p["word"])]
         touched = {"input": np.unique(window), "word": classes, "word_bias": classes}  # all other rows have no gradient
         for k, g in gradient.items():

@@ -78,7 +78,11 @@ def frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
 
 
 def vocabulary(total: int) -> int:
-    """How many words the model tells apart: the square root of the corpus's words, within limits."""
+    """How many words the model tells apart: the square root of the corpus's words, within limits.
+
+    From 10 billion words on it stays at ``KNOWN``; further words then get
+    their share of the rare words' output, whatever comes before them.
+    """
     return min(KNOWN, max(VOCABULARY, int(total**0.5)))
 
 
@@ -88,8 +92,7 @@ def _train(model: dict[str, np.ndarray], numbers: dict[bytes, int]) -> Callable[
 
         def learn() -> int:
             stream = np.concatenate(held)
-            if len(stream) > 2 * gru.STEPS:
-                gru.train(own, stream, numbers[END])
+            gru.train(own, stream, numbers[END])
             return len(stream)
 
         for batch in batches:
@@ -175,7 +178,9 @@ def scored(docs: DataFrame) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score, one row per row of ``docs``.  A fifth of the documents, chosen by a
     checksum of doc_id, is held out from all counts and training.  A null text
-    counts as empty and has only its end.  An empty table gives an empty result.
+    counts as empty and has only its end; repeated rows are scored alike.  An
+    empty table gives an empty result.  Each task trains on its own part of the
+    input, so ``score`` depends slightly on how the input is split.
     """
     spark, all_texts = docs.sparkSession, texts(docs)
     counts = saved(all_texts.mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
