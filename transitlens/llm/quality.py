@@ -3,6 +3,8 @@
 A few rules each vote on a document: good, bad, or no opinion.  Expectation-
 maximisation over the counts of vote patterns estimates, without labels, how
 reliable each rule is, and gives every document a probability of being good.
+Each kind of junk is watched by more than one rule: what rules agree on is taken
+as junk at first, and a rule is then believed as far as others bear it out.
 All work on documents is done by DataFrame functions; the driver only sees the
 vote patterns, at most 3 to the power of the number of rules.
 """
@@ -21,9 +23,8 @@ SPACES = r"[\x20\x09-\x0D]+"
 EM_ROUNDS = 50
 #: Imagined documents per vote and class, so that no vote is ever thought impossible.
 SMOOTHING = 0.5
-
-#: Share of good documents that a rule may call bad. The rules' limits are set for this.
-FALSE_ALARMS = 0.001
+#: The last character of a word that ends in neither a letter, a digit, a bracket nor a usual punctuation mark.
+ODD_END = r"""[^\x20\x09-\x0D\p{L}\p{M}\p{N}\p{Ps}\p{Pe}\p{Pi}\p{Pf}\p{Pd}.,;:!?'"…。、，！？](?=[\x20\x09-\x0D]|$)"""
 
 
 def _repeated(words: Column) -> Column:
@@ -57,10 +58,10 @@ def measures(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     of_lines = let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
     return rows.select(
-        key, of_words.alias("w"), of_lines.alias("l"), count(r"[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_capitals"), count("!").alias("n_calls"),
+        key, of_words.alias("w"), of_lines.alias("l"), count(r"[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_capitals"), count("!").alias("n_calls"), count(ODD_END).alias("n_odd_ends"),
     ).select(
         key, *(F.col(f"w.{c}").cast("long").alias(c) for c in ("n_words", "word_chars", "n_repeat_words", "n_distinct")),
-        *(F.col(f"l.{c}").cast("long").alias(c) for c in ("n_lines", "n_dup_lines")), "n_symbols", "n_capitals", "n_calls",
+        *(F.col(f"l.{c}").cast("long").alias(c) for c in ("n_lines", "n_dup_lines")), "n_symbols", "n_capitals", "n_calls", "n_odd_ends",
     )
 
 
@@ -73,6 +74,7 @@ def _vote(part: str, whole: str, good: float, bad: float) -> Column:
 #: name -> vote: 1 good, -1 bad, 0 no opinion.
 RULES: dict[str, Callable[[], Column]] = {
     "symbols": lambda: _vote("n_symbols", "n_words", 0.05, 0.2),
+    "odd_ends": lambda: _vote("n_odd_ends", "n_words", 0.05, 0.2),
     "repeated_words": lambda: _vote("n_repeat_words", "n_words", 0.15, 0.35),
     "repeated_lines": lambda: _vote("n_dup_lines", "n_lines", 0.15, 0.4),
     "capitals": lambda: _vote("n_capitals", "word_chars", 0.12, 0.3),
@@ -86,8 +88,10 @@ def fit(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[float, list[d
     """Estimate from the counts of vote patterns how good documents, and each kind of bad ones, are voted on.
 
     Documents are good, or bad in one of as many ways as there are rules; the
-    rule for that way then votes bad.  Returns, good ones first, each kind's
-    log-share and the log-probability of each rule's votes.
+    rule for that way then votes bad.  Documents that only one rule calls bad
+    count as good at first; they turn out bad if that rule is seldom wrong on
+    good documents.  Returns, good ones first, each kind's log-share and the
+    log-probability of each rule's votes.
     """
     if not patterns:
         return [(0.0, [])]
@@ -95,7 +99,7 @@ def fit(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[float, list[d
     shares = []
     for votes, _ in patterns:
         bad = [rule for rule in rules if votes[rule] < 0]
-        shares.append([0.5 if bad else 1.0] + [0.5 * (rule in bad) / max(len(bad), 1) for rule in rules])
+        shares.append([0.0] + [(rule in bad) / len(bad) for rule in rules] if len(bad) > 1 else [1.0] + [0.0] * len(rules))
     kinds = []
     for _ in range(EM_ROUNDS):
         documents_in = [sum(n * s[kind] for (_, n), s in zip(patterns, shares)) + 3 * SMOOTHING for kind in range(len(rules) + 1)]
@@ -103,10 +107,8 @@ def fit(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[float, list[d
         for kind, total in enumerate(documents_in):
             by_rule = []
             for rule in rules:
-                seen = {vote: (sum(n * s[kind] for (votes, n), s in zip(patterns, shares) if votes[rule] == vote) + SMOOTHING) / total for vote in (-1, 0, 1)}
-                if kind == 0:
-                    seen[-1] = min(seen[-1], FALSE_ALARMS)
-                by_rule.append({vote: log(p) for vote, p in seen.items()})
+                seen = {vote: sum(n * s[kind] for (votes, n), s in zip(patterns, shares) if votes[rule] == vote) + SMOOTHING for vote in (-1, 0, 1)}
+                by_rule.append({vote: log(n / total) for vote, n in seen.items()})
             kinds.append((log(total / sum(documents_in)), by_rule))
         for at, (votes, _) in enumerate(patterns):
             fits = [
