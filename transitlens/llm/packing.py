@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
@@ -27,6 +28,7 @@ from transitlens.llm.word_table import WordTable, blocks, per_text
 #: Pieces that are packed together: few enough for one task, enough to fill all but the last sequence.
 PACKED_TOGETHER = 20_000
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 _PACKED = _PIECES + ", sequence_id long, offset long"
 
 _TABLES: dict[int, WordTable] = {}
@@ -56,7 +58,7 @@ def _word_ids(spec: str) -> WordTable:
 
 def _cut(spec: str, window: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _word_ids(spec)
+        table, piece = _word_ids(spec), TaskContext.get().partitionId() << 40
         for batch in batches:
             doc_ids, all_texts = (batch.column(c).to_pylist() for c in ("doc_id", "text"))
             rows = []
@@ -73,7 +75,9 @@ def _cut(spec: str, window: int, end_id: int) -> Callable[[Iterator[pa.RecordBat
                     own = np.append(ids[at:stop], end_id).astype("<u4")
                     at = stop
                     rows.extend((doc_id, cut, len(piece), zlib.crc32(piece.tobytes()), len(own)) for cut in range(0, len(own), window) for piece in (own[cut : cut + window],))
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            columns = [pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * len(_COLUMNS)
+            yield pa.record_batch([*columns, pa.array(range(piece, piece + len(rows)), pa.int64())], [*_COLUMNS, "piece"])
+            piece += len(rows)
 
     return run
 
@@ -149,10 +153,10 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, window: int = 4096, e
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = file.read()
-    pieces = saved(texts(docs).mapInArrow(_cut(spec, window, end_id), _PIECES), "pieces")
+    pieces = saved(texts(docs).mapInArrow(_cut(spec, window, end_id), f"{_PIECES}, piece long"), "pieces")
     parts = max(1, -(-pieces.count() // together))
     return (
-        pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(parts)))
+        pieces.select(*_COLUMNS, F.pmod(F.xxhash64("piece"), F.lit(parts)).alias("part"))  # by number, so that equal rows are dealt out too
         .groupBy("part").applyInPandas(_pack(window), _PACKED)
     )
 
