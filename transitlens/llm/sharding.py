@@ -22,6 +22,8 @@ SIZE_BITS = 12
 RANKED_TOGETHER = 1_000_000
 #: Parts in which the rows of a shard are numbered.
 PARTS = 256
+#: A text that more than one row in so many has is common. There are fewer common texts than this, so they are sent to all tasks.
+COMMON = 10_000
 
 
 def schedule(classes: list[tuple[int, int]], shards: int) -> list[list[int]]:
@@ -68,14 +70,14 @@ def balanced_shards(docs: DataFrame, shards: int = 40, ranked_together: int = RA
     spark = docs.sparkSession
     rows = saved(
         texts(docs).select(
-            "doc_id", (F.octet_length("text") + OVERHEAD).cast("long").alias("size"),
+            F.monotonically_increasing_id().alias("row"), "doc_id", (F.octet_length("text") + OVERHEAD).cast("long").alias("size"),
             F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"), F.unhex(F.sha2("text", 256)).alias("text_key"),
         ),
         "shard-sizes",
     )
     bits = F.greatest(F.length(F.bin("bytes")) - SIZE_BITS, F.lit(0))
     groups = (
-        rows.groupBy("text_key").agg(F.sum("size").alias("bytes"))
+        rows.groupBy("text_key").agg(F.sum("size").alias("bytes"), F.count("*").alias("copies"))
         .withColumn("size_class", (F.floor(F.col("bytes") / F.pow(F.lit(2.0), bits)) * F.pow(F.lit(2.0), bits)).cast("long"))
     )
     # A class with very many groups is ranked in several parts, each scheduled for itself.
@@ -94,14 +96,17 @@ def balanced_shards(docs: DataFrame, shards: int = 40, ranked_together: int = RA
         ends.append((r.size_class, r.part, row))
     table = spark.createDataFrame(ends, "size_class long, part int, ends array<long>")
     ranked = groups.withColumn("rank", F.row_number().over(Window.partitionBy("size_class", "part").orderBy("text_key")))
-    homes = ranked.join(F.broadcast(table), ["size_class", "part"]).select(
-        "text_key", F.size(F.filter("ends", lambda end: end < F.col("rank"))).alias("shard")
-    )
-    dealt = saved(rows.join(homes, "text_key").drop("text_key"), "shard-rows").withColumn("part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(PARTS)).cast("int"))
+    homes = saved(ranked.join(F.broadcast(table), ["size_class", "part"]).select(
+        "text_key", "copies", F.size(F.filter("ends", lambda end: end < F.col("rank"))).alias("shard")
+    ), "shard-homes")
+    common = F.col("copies") > rows.count() / COMMON
+    known = rows.join(F.broadcast(homes.where(common).drop("copies")), "text_key", "left")
+    others = known.where("shard is null").drop("shard").join(homes.where(~common).drop("copies"), "text_key")
+    dealt = saved(known.where("shard is not null").unionByName(others).drop("text_key"), "shard-rows").withColumn("part", F.pmod(F.xxhash64("row"), F.lit(PARTS)).cast("int"))
     before = dealt.groupBy("shard", "part").agg(F.count("*").alias("n")).select(
         "shard", "part", (F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")).alias("before")
     )
-    number = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id"))
+    number = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", "row"))
     return dealt.withColumn("number", number).join(F.broadcast(before), ["shard", "part"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         (F.col("before") + F.col("number") - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
