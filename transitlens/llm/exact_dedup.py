@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from transitlens.llm.tables import documents, saved, texts
 
-#: Text bytes that a task holds before it writes its chains out; more only means more entries.
-HELD_BYTES = 24_000_000
+#: Bytes that a task holds before it writes its chains out, and what an entry takes besides its text. Less only means more entries.
+HELD_BYTES, ENTRY_BYTES = 24_000_000, 400
 #: Text bytes that a bucket may hold before it is split.
 BUCKET_BYTES = 4_000_000
-#: Most bits a directory may use (65,536 slots). Buckets at this depth may outgrow their capacity; they are still read key by key.
-MAX_DEPTH = 16
+#: Most bits a directory may use: a million slots, which hold some 4 TB of different texts. Larger buckets at this depth are still read key by key.
+MAX_DEPTH = 20
 #: Stands for a missing doc_id, below every other.
 NO_ID = -(2**63)
 
@@ -77,7 +77,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             links = len(chain)
             link = _merge(chain, text, (NO_ID if doc_id is None else doc_id, row), 1, row)
             if len(chain) > links:
-                held += len(text)
+                held += len(text) + ENTRY_BYTES
             rows.append(row)
             shas.append(sha.hexdigest())
             of.append(link[3][0])
@@ -156,7 +156,8 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
     index = saved(texts(docs).mapInArrow(_index, _INDEX), "text-index")
     entries = index.where("text is not null").select("key", "text", "entry", "keep_id", "keep_row", "n")
     prefix = F.shiftrightunsigned("key", 64 - MAX_DEPTH)
-    load = {r[0]: r[1] for r in entries.groupBy(prefix).agg(F.sum(F.octet_length("text") + 64)).collect()}  # 65,536 rows at most
+    load = entries.groupBy(prefix.alias("prefix")).agg(F.sum(F.octet_length("text") + 64).alias("bytes")).toArrow()  # 2 to the power of MAX_DEPTH rows at most
+    load = dict(zip(load["prefix"].to_pylist(), load["bytes"].to_pylist()))
     used, slots = directory(load, MAX_DEPTH, bucket_bytes)
     table = spark.createDataFrame(list(enumerate(slots)), "slot long, bucket int")
     slot = F.shiftrightunsigned("key", 64 - used) if used else F.lit(0).cast("long")
