@@ -15,7 +15,7 @@ import numpy as np
 
 HIDDEN, CLASS = 16, 64
 #: Steps of truncated backpropagation, and texts that are read side by side.
-STEPS, LANES = 16, 256
+STEPS, LANES = 32, 256
 RATE = 0.2
 #: States whose outputs are computed at a time, and how many of one class make a matrix.
 AT_ONCE, BLOCK = 1 << 13, 16
@@ -46,11 +46,11 @@ def step(p: dict[str, np.ndarray], state: np.ndarray, words: np.ndarray) -> tupl
     return state + keep * (new - state), keep, reset, own, new
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
+def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chances before they are divided by their sum, and that sum."""
     logits -= logits.max(axis=-1, keepdims=True)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=-1, keepdims=True)
-    return logits
+    return logits, (logits @ np.ones(logits.shape[-1], logits.dtype))[..., None]
 
 
 def output(p: dict[str, np.ndarray], states: np.ndarray, words: np.ndarray, gradient: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -61,9 +61,10 @@ def output(p: dict[str, np.ndarray], states: np.ndarray, words: np.ndarray, grad
     """
     rows, size, rare = np.arange(len(words)), p["word"].shape[2], p["class"].shape[1] - 1
     classes = np.where(words == len(p["input"]) - 1, rare, words // size)
-    chance = _softmax(states @ p["class"] + p["class_bias"])
-    logs, back = np.log(chance[rows, classes] + 1e-30), None
+    chance, total = _softmax(states @ p["class"] + p["class_bias"])
+    logs, back = np.log(chance[rows, classes] / total[:, 0] + 1e-30), None
     if gradient is not None:
+        chance /= total
         chance[rows, classes] -= 1
         gradient["class"] += states.T @ chance
         gradient["class_bias"] += chance.sum(axis=0)
@@ -81,10 +82,11 @@ def output(p: dict[str, np.ndarray], states: np.ndarray, words: np.ndarray, grad
     placed[at] = states[own]
     placed = placed.reshape(-1, BLOCK, HIDDEN)
     weights = p["word"][of]
-    chance = _softmax(placed @ weights + p["word_bias"][of][:, None])
+    chance, total = _softmax(placed @ weights + p["word_bias"][of][:, None])
     flat, word = chance.reshape(-1, size), words[own] % size
-    logs[own] += np.log(flat[at, word] + 1e-30)
+    logs[own] += np.log(flat[at, word] / total.reshape(-1)[at] + 1e-30)
     if gradient is not None:
+        chance /= total
         flat[at, word] -= 1
         empty = np.ones(len(flat), bool)
         empty[at] = False
