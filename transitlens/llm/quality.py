@@ -23,8 +23,8 @@ SPACES = r"[\x20\x09-\x0D]+"
 EM_ROUNDS = 50
 #: Imagined documents per vote and class, so that no vote is ever thought impossible.
 SMOOTHING = 0.5
-#: The last character of a word that ends in neither a letter, a digit, a bracket nor a usual punctuation mark.
-ODD_END = r"""[^\x20\x09-\x0D\p{L}\p{M}\p{N}\p{Ps}\p{Pe}\p{Pi}\p{Pf}\p{Pd}.,;:!?'"…。、，！？](?=[\x20\x09-\x0D]|$)"""
+#: White space after a word that ends in neither a letter, a digit, a bracket nor a usual punctuation mark.
+ODD_END = r"""[\x20\x09-\x0D](?<=[^\x20\x09-\x0D\p{L}\p{M}\p{N}\p{Ps}\p{Pe}\p{Pi}\p{Pf}\p{Pd}.,;:!?'"…。、，！？][\x20\x09-\x0D])"""
 
 
 def _repeated(words: Column) -> Column:
@@ -58,7 +58,7 @@ def measures(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     of_lines = let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
     return rows.select(
-        key, of_words.alias("w"), of_lines.alias("l"), count(r"[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_capitals"), count("!").alias("n_calls"), count(ODD_END).alias("n_odd_ends"),
+        key, of_words.alias("w"), of_lines.alias("l"), count(r"[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_capitals"), count("!").alias("n_calls"), F.regexp_count(F.concat("text", F.lit(" ")), F.lit(ODD_END)).cast("long").alias("n_odd_ends"),
     ).select(
         key, *(F.col(f"w.{c}").cast("long").alias(c) for c in ("n_words", "word_chars", "n_repeat_words", "n_distinct")),
         *(F.col(f"l.{c}").cast("long").alias(c) for c in ("n_lines", "n_dup_lines")), "n_symbols", "n_capitals", "n_calls", "n_odd_ends",
