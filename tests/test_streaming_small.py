@@ -39,6 +39,17 @@ def test_dedup_and_counts_survive_restart(spark, scratch):
     assert counts == {("c1", 0, 8): 2, ("c2", 1, 8): 1}
 
 
+def test_dedup_compares_with_the_clean_table_alone(spark, scratch):
+    # Made-up feed: copies and a missing id come again in later landings; no tap is held as state beside the table.
+    src, root = os.path.join(scratch, "feed-ids"), os.path.join(scratch, "ids")
+    for rows in ([_tap(5, "c1", 0, 1), _tap(None, "c1", 0, 2)], [_tap(7, "c1", 0, 3), _tap(None, "c1", 0, 4)], [_tap(5, "c1", 0, 5), _tap(6, "c1", 0, 6)]):
+        _land(spark, src, rows)
+        _run(st.start_dedup(spark, src, f"{root}/clean", f"{root}/ck"))
+    got = sorted((r.received_at - T0).seconds // 60 for r in st.dedup_table(spark, f"{root}/clean").collect())
+    assert got == [1, 2, 3, 6]
+    assert not os.path.exists(f"{root}/ck/state")
+
+
 def _hourly(spark, src, root, batches):
     for batch in batches:
         _land(spark, src, batch)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_batch_once(batch: DataFrame, path: str, batch_id: int) -> None:
@@ -35,6 +36,14 @@ def write_batch_once(batch: DataFrame, path: str, batch_id: int) -> None:
         raise OSError(f"could not move {attempt} to {folder}")
 
 
+def batches_before(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The rows of all micro-batches before ``batch_id``; none if nothing has been written yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    numbered = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(numbered).parquet(path).where(F.col("batch_id") < int(batch_id))
+
+
 def batch_writer(path: str):
     """``foreachBatch`` function appending a batch's changed rows under ``path``."""
 

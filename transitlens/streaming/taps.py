@@ -1,9 +1,9 @@
 """Streaming jobs over the gate-tap feed.
 
 The feed arrives as Parquet files in ``received_at`` order.  Re-sent copies
-of a tap (same ``tap_id``) may arrive long after the first, so exact
-de-duplication keeps one state entry per tap id in the checkpoint (use the
-RocksDB state store provider for large feeds).
+of a tap (same ``tap_id``) may arrive long after the first, so new taps are
+compared with the ids of all earlier ones.  The clean tap table holds these
+already; no second copy is kept as state.
 """
 
 from __future__ import annotations
@@ -53,33 +53,22 @@ def _start(df: DataFrame, checkpoint: str, mode: str, sink, trigger_once: bool)
 # --- clean tap table -------------------------------------------------------
 
 
-def first_copies_update(taps: DataFrame) -> DataFrame:
-    """Per tap id touched in a micro-batch: its first record so far and when it was first seen.
+def new_taps(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The first record of each tap in ``batch`` whose id isn't in ``earlier``; a missing id counts as one id.
 
-    A JVM streaming aggregate keyed by ``tap_id``: the least record in arrival
-    order is kept (ties broken as in the batch job), and the micro-batch
-    timestamp - constant within a batch, replayed unchanged after a failure -
-    records the first and the latest batch that saw the tap.  In update mode a
-    tap is emitted whenever a copy of it arrives; it is new in the batch
-    exactly when both timestamps are equal.
+    Only ids are read from ``earlier``, and only where files hold ids in the batch's range.
     """
-    return (
-        taps.withColumn("_batch_ts", F.current_timestamp())
-        .groupBy("tap_id")
-        .agg(
-            F.min(F.struct(*tap_ops.COPY_ORDER)).alias("first"),
-            F.min("_batch_ts").alias("first_seen"),
-            F.max("_batch_ts").alias("last_seen"),
-        )
-    )
+    low, high = batch.agg(F.min("tap_id"), F.max("tap_id")).first()
+    known = earlier.where(F.col("tap_id").between(F.lit(low), F.lit(high)) | F.col("tap_id").isNull()).select(F.col("tap_id").alias("known_id"))
+    return tap_ops.first_received(batch).join(known, F.col("tap_id").eqNullSafe(F.col("known_id")), "left_anti")
 
 
 def new_taps_writer(path: str):
     """``foreachBatch`` function writing the taps first seen in a batch, once, under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("first_seen") == F.col("last_seen")).select("tap_id", "first.*").select(*TAP_SCHEMA.names)
-        changelog.write_batch_once(fresh, path, batch_id)
+        earlier = changelog.batches_before(batch.sparkSession, path, batch_id, TAP_SCHEMA)
+        changelog.write_batch_once(new_taps(batch, earlier).select(*TAP_SCHEMA.names), path, batch_id)
 
     return write
 
@@ -87,11 +76,11 @@ def new_taps_writer(path: str):
 def start_dedup(spark: SparkSession, source: str, table: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Append each tap once, as first received, to the Parquet table at ``table``.
 
-    Runs entirely in the JVM: keyed state in the checkpoint, and per batch a
-    folder ``batch_id=<n>`` written once (a replayed batch finds it committed).
+    Runs entirely in the JVM.  The checkpoint holds the progress; each batch is
+    a folder ``batch_id=<n>`` written once (a replayed batch finds it committed)
+    and compared only with the batches before it.
     """
-    out = first_copies_update(read_tap_stream(spark, source))
-    return _start(out, checkpoint, "update", lambda w: w.foreachBatch(new_taps_writer(table)).start(), trigger_once)
+    return _start(read_tap_stream(spark, source), checkpoint, "append", lambda w: w.foreachBatch(new_taps_writer(table)).start(), trigger_once)
 
 
 def dedup_table(spark: SparkSession, table: str) -> DataFrame:
