@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from .matrices import drawn, summed
+from .matrices import drawn, packed, summed
 from .nearest import nearest_rows
 
 
@@ -36,11 +36,27 @@ class KMeansFit:
         return spark.createDataFrame(rows, "cluster int, pos int, n bigint, total double")
 
 
-def cluster_sums(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One line per centre: how many ``rows`` are nearest to it, the sum of their squared distances, and that of the rows."""
-    labels, distance = nearest_rows(rows, centres)
-    own = (labels == np.arange(len(centres))[:, None]).astype(float)
-    return np.column_stack([own.sum(axis=1), own @ distance, own @ rows])
+def cluster_sums(rows: np.ndarray, fits: Sequence[np.ndarray]) -> np.ndarray:
+    """One line per centre of each fit: how many ``rows`` are nearest to it, the sum of their squared distances, and that of the rows.
+
+    Fits share the matrix products.  Only rows that may be as near to another
+    centre, within rounding, have their distances computed one by one.
+    """
+    centres = np.vstack(fits)
+    norms, lengths = np.einsum("ij,ij->i", rows, rows), np.einsum("ij,ij->i", centres, centres)
+    about, own, start = lengths - 2 * rows @ centres.T, np.zeros((len(centres), len(rows))), 0
+    for fit in fits:
+        near = about[:, start : start + len(fit)]
+        labels = near.argmin(axis=1)
+        margin = 1e-12 * rows.shape[1] * (norms + lengths[start : start + len(fit)].max())
+        unsure = np.flatnonzero((near <= (near.min(axis=1) + margin)[:, None]).sum(axis=1) > 1)
+        if len(unsure):
+            labels[unsure] = nearest_rows(rows[unsure], fit)[0]
+        own[start + labels, np.arange(len(rows))] = 1
+        start += len(fit)
+    sizes, totals = own.sum(axis=1), own @ rows
+    distance = own @ norms - 2 * np.einsum("ij,ij->i", totals, centres) + sizes * lengths
+    return np.column_stack([sizes, np.maximum(distance, 0), totals])
 
 
 def means(sums: np.ndarray) -> np.ndarray:
@@ -56,7 +72,7 @@ def first_means(rows: np.ndarray, k: int, seed: int, max_steps: int = 100) -> np
     while len(centres) < k and (upto := np.cumsum(nearest_rows(rows, centres)[1]))[-1] > 0:
         centres = np.vstack([centres, rows[np.searchsorted(upto, random.random() * upto[-1], "right")]])
     for _ in range(max_steps):
-        before, centres = centres, means(cluster_sums(rows, centres))
+        before, centres = centres, means(cluster_sums(rows, [centres]))
         if centres.shape == before.shape and np.allclose(centres, before, rtol=1e-9, atol=1e-9):
             break
     return centres
@@ -68,30 +84,37 @@ def settled(data: DataFrame, vec: str, starts: Sequence[np.ndarray], max_steps:
     A step is one pass over the rows, in which all fits that still move take part.
     """
     centres, fits = [np.asarray(s, float) for s in starts], [None] * len(starts)
-    for step in range(1, max_steps + 1):
-        moving = [i for i, fit in enumerate(fits) if fit is None]
-        now = [centres[i] for i in moving]
-        sums = summed(data, [vec], lambda rows, now=now: np.vstack([cluster_sums(rows, c) for c in now]), (sum(map(len, now)), now[0].shape[1] + 2))
-        for i, own in zip(moving, np.split(sums, np.cumsum([len(c) for c in now])[:-1])):
-            before, centres[i] = centres[i], means(own)
-            if centres[i].shape == before.shape and np.all(np.abs(centres[i] - before) <= rel_tol * np.maximum(1, np.abs(before))):
-                fits[i] = KMeansFit(
-                    centres=list(enumerate(centres[i].tolist())), sizes=dict(enumerate(own[:, 0].astype(int).tolist())), wssse=float(own[:, 1].sum()), steps=step,
-                    totals=dict(enumerate(own[:, 2:].tolist())),
-                )
-        if all(fits):
-            return fits
+    blocks = packed(data, vec).persist()
+    try:
+        for step in range(1, max_steps + 1):
+            moving = [i for i, fit in enumerate(fits) if fit is None]
+            now = [centres[i] for i in moving]
+            sums = summed(blocks, [vec], lambda rows, now=now: cluster_sums(rows, now), (sum(map(len, now)), now[0].shape[1] + 2))
+            for i, own in zip(moving, np.split(sums, np.cumsum([len(c) for c in now])[:-1])):
+                before, centres[i] = centres[i], means(own)
+                if centres[i].shape == before.shape and np.all(np.abs(centres[i] - before) <= rel_tol * np.maximum(1, np.abs(before))):
+                    fits[i] = KMeansFit(
+                        centres=list(enumerate(centres[i].tolist())), sizes=dict(enumerate(own[:, 0].astype(int).tolist())), wssse=float(own[:, 1].sum()), steps=step,
+                        totals=dict(enumerate(own[:, 2:].tolist())),
+                    )
+            if all(fits):
+                return fits
+    finally:
+        blocks.unpersist()
     raise RuntimeError(f"k-means has not settled after {max_steps} steps; allow more")
 
 
 def fit_kmeans_for(data: DataFrame, vec: str, ks: Sequence[int], seed: int = 1, max_steps: int = 500) -> list[KMeansFit]:
-    """One k-means fit for each number of clusters in ``ks``; passes over ``data``, which the caller should persist, are shared."""
+    """One k-means fit for each number of clusters in ``ks``.
+
+    ``data`` is read three times, so the caller should persist it if it is costly to make; the fits then share passes over packed vectors.
+    """
     rows = drawn(data, vec, seed)
     return settled(data, vec, [first_means(rows, k, seed) for k in ks], max_steps)
 
 
 def fit_kmeans(data: DataFrame, vec: str = "slots", k: int = 6, seed: int = 1, max_steps: int = 500) -> KMeansFit:
-    """k-means over the array column ``vec`` of ``data``, which the caller should persist."""
+    """k-means over the array column ``vec`` of ``data``, read as in ``fit_kmeans_for``."""
     return fit_kmeans_for(data, vec, [k], seed, max_steps)[0]
 
 
