@@ -137,11 +137,7 @@ def tap_weekly_segments(spark: SparkSession, base: str, k: int = 6, seed: int =
     table = fresh_output(spark, "tap_week_vectors")
     tap_week_vectors(read_table(spark, base, "card_taps")).write.mode("errorifexists").parquet(table)
     remove_at_end(spark, table)
-    vectors = spark.read.parquet(table).persist()
-    try:
-        fit = clustering.fit_kmeans(vectors, "slots", k=k, seed=seed)
-    finally:
-        vectors.unpersist()
+    fit = clustering.fit_kmeans(spark.read.parquet(table), "slots", k=k, seed=seed)
     return profiles.mean_week(labelled_sums(spark, fit), tap_layout())
 
 
