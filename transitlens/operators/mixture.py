@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .clustering import first_means
-from .matrices import as_matrix, drawn, summed
+from .matrices import as_matrix, drawn, packed, summed
 from .nearest import nearest_rows
 
 #: Common factors of a component, and the least variance of a position around them.
@@ -47,7 +47,7 @@ class Component:
         inner = np.eye(scaled.shape[1]) + self.loadings.T @ scaled
         apart = rows - self.mean
         along = apart @ scaled
-        distance = (apart**2 / self.noise).sum(axis=1) - (along * np.linalg.solve(inner, along.T).T).sum(axis=1)
+        distance = apart**2 @ (1 / self.noise) - (along * np.linalg.solve(inner, along.T).T).sum(axis=1)
         return np.log(self.weight) - 0.5 * (distance + np.linalg.slogdet(inner)[1] + np.log(2 * np.pi * self.noise).sum())
 
 
@@ -118,7 +118,7 @@ def fit_mixture(data: DataFrame, vec: str, k: int = 3, seed: int = 1, max_passes
 
     def over_all(parts: list[Component]) -> tuple[np.ndarray, float]:
         size = len(parts[0].mean) + 1
-        sums = summed(data, [vec], lambda rows: expectation(rows, parts), (len(parts) * size + 1, size))
+        sums = summed(blocks, [vec], lambda rows: expectation(rows, parts), (len(parts) * size + 1, size))
         return sums[:-1], float(sums[-1, 0] / sums[-1, 1])
 
     def over_drawn(parts: list[Component]) -> tuple[np.ndarray, float]:
@@ -131,7 +131,11 @@ def fit_mixture(data: DataFrame, vec: str, k: int = 3, seed: int = 1, max_passes
     labels, _ = nearest_rows(directions, centres := first_means(directions, k, seed))
     start = updated(products(rows, np.eye(len(centres))[labels]), None)
     start, _ = _settled(over_drawn, start, max_passes, tolerance)
-    return _settled(over_all, start, max_passes, tolerance)
+    blocks = packed(data, vec).persist()
+    try:
+        return _settled(over_all, start, max_passes, tolerance)
+    finally:
+        blocks.unpersist()
 
 
 def component_rows(spark, parts: list[tuple[float, np.ndarray, np.ndarray]]) -> DataFrame:
