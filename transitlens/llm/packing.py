@@ -18,15 +18,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from transitlens.llm.tables import documents, saved, texts
-from transitlens.llm.word_table import WordTable, blocks, per_text
+from transitlens.llm.word_table import WordTable, blocks, flat, per_text, spans, split_words
 
 #: Pieces that are packed together: few enough for one task, enough to fill all but the last sequence.
 PACKED_TOGETHER = 20_000
+#: Letters that are still letters in lower case; İ becomes an i and a mark.
+_LETTERS = r"[^\P{L}\x{130}]+"
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 _PACKED = _PIECES + ", sequence_id long, offset long"
@@ -34,6 +37,14 @@ _PACKED = _PIECES + ", sequence_id long, offset long"
 _TABLES: dict[int, WordTable] = {}
 
 
+def _closing_ids(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether it ends a run of letters or marks; none does if the tokenizer has no sign for that."""
+    closing, suffix = np.zeros(tokenizer.get_vocab_size() + 1, bool), getattr(tokenizer.model, "end_of_word_suffix", None)
+    if suffix:
+        closing[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+    return closing
+
+
 def _word_ids(spec: str) -> WordTable:
     """One per worker process, so that later tasks find the words of earlier ones."""
     key = hash(spec)
@@ -43,13 +54,22 @@ def _word_ids(spec: str) -> WordTable:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode(words: list[bytes]) -> list[list[int]]:
-            """A word before a full stop or comma is encoded once, with and without it."""
-            split = [(w[:-1], w[-1:]) if w[-1:] in (b".", b",") and w[-2:-1].isalpha() else (w, b"") for w in words]
-            ids = {word: table.get(word) for word in {part for parts in split for part in parts}}
-            new = [word for word, known in ids.items() if known is None]
-            ids.update(zip(new, (e.ids for e in tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False))))
-            return [ids[word] + ids[mark] if mark else ids[word] for word, mark in split]
+        closing = _closing_ids(tokenizer)
+
+        def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            """Words of letters, also before a full stop or comma, are encoded as one text, which is then cut behind each word."""
+            column = pc.utf8_normalize(pa.array(words, pa.string()), "NFC")  # as the tokenizer reads them
+            parts = sum(pc.match_substring_regex(column, own).to_numpy(zero_copy_only=False) * n for own, n in ((f"^{_LETTERS}$", 1), (f"^{_LETTERS}[.,]$", 2)))
+            joined = np.flatnonzero(parts)
+            ids = np.array(tokenizer.encode(" ".join(column.take(pa.array(joined)).to_numpy(zero_copy_only=False)), add_special_tokens=False).ids, np.int64)
+            ends, upto = np.flatnonzero(closing[ids]) + 1, np.cumsum(parts[joined])
+            if len(joined) and len(ends) != upto[-1]:  # a tokenizer that parts words elsewhere
+                joined, ids, ends, upto = joined[:0], ids[:0], ends[:0], upto[:0]
+            apart = np.setdiff1d(np.arange(len(words)), joined)
+            others, lengths = flat([e.ids for e in tokenizer.encode_batch_fast([words[i] for i in apart], add_special_tokens=False)], np.int64)
+            ids, lengths = np.concatenate([ids, others]), np.concatenate([np.diff(ends[upto - 1], prepend=0), lengths])
+            order = np.argsort(np.concatenate([joined, apart]))
+            return ids[spans((np.cumsum(lengths) - lengths)[order], lengths[order])], lengths[order]
 
         _TABLES.clear()
         table = _TABLES[key] = WordTable(encode)
@@ -60,16 +80,12 @@ def _cut(spec: str, window: int, end_id: int) -> Callable[[Iterator[pa.RecordBat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, piece = _word_ids(spec), TaskContext.get().partitionId() << 40
         for batch in batches:
-            doc_ids, all_texts = (batch.column(c).to_pylist() for c in ("doc_id", "text"))
+            doc_ids, column = batch.column("doc_id").to_pylist(), batch.column("text")
+            column = pc.if_else(pc.match_substring(column, "<|"), column, pc.ascii_lower(column))  # the tokenizer ignores case, but not in special tokens
             rows = []
-            for start, end in blocks(all_texts):
-                words, counts = [], []
-                for text in all_texts[start:end]:
-                    raw = text.encode()
-                    own = (raw if b"<|" in raw else raw.lower()).split()  # the tokenizer ignores case, but not in special tokens
-                    words.extend(own)
-                    counts.append(len(own))
-                ids, lengths = table.take(words)
+            for start, end in blocks(column.to_pylist()):
+                words, counts = split_words(column.slice(start, end - start))
+                ids, lengths = table.take_array(words)
                 at = 0
                 for doc_id, stop in zip(doc_ids[start:end], per_text(counts, lengths).tolist()):
                     own = np.append(ids[at:stop], end_id).astype("<u4")
