@@ -59,3 +59,12 @@ def test_training_uses_every_word():
         gru.train(p, stream, END)
         size = p["word"].shape[2]
         assert p["word_bias"][stream[-1] // size, stream[-1] % size] > before[stream[-1] // size, stream[-1] % size]
+
+
+def test_scores_do_not_depend_on_neighbours():
+    """Texts that are read side by side, in any number, are scored as they are alone; large weights do not overflow."""
+    p, rng = model(), np.random.default_rng(7)
+    p["word_bias"] = p["word_bias"] + 200
+    texts = [rng.integers(0, 151, n) for n in rng.integers(1, 30, gru.SCORED + 50)]
+    together = gru.score(p, texts)
+    np.testing.assert_allclose(together[::97], [by_word(p, t) for t in texts[::97]], rtol=1e-4)

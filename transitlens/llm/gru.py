@@ -16,9 +16,11 @@ import numpy as np
 HIDDEN, CLASS = 16, 64
 #: Steps of truncated backpropagation, and texts that are read side by side.
 STEPS, LANES = 32, 256
+#: Texts that are scored side by side: few enough for their states to stay in a core's cache.
+SCORED = 1_024
 RATE = 0.2
-#: States whose outputs are computed at a time, and how many of one class make a matrix.
-AT_ONCE, BLOCK = 1 << 13, 16
+#: States whose outputs are computed at a time.
+AT_ONCE = 1 << 13
 
 
 def initial(counts: np.ndarray, rare: float) -> dict[str, np.ndarray]:
@@ -37,66 +39,85 @@ def initial(counts: np.ndarray, rare: float) -> dict[str, np.ndarray]:
     }
 
 
-def step(p: dict[str, np.ndarray], state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The states after reading one more word each, and what backpropagation needs."""
-    x, s = p["input"][words], state @ p["state"]
-    gates = 0.5 * np.tanh(0.5 * (x[:, : 2 * HIDDEN] + s[:, : 2 * HIDDEN])) + 0.5
-    keep, reset, own = gates[:, :HIDDEN], gates[:, HIDDEN:], s[:, 2 * HIDDEN :]
-    new = np.tanh(x[:, 2 * HIDDEN :] + reset * own)
-    return state + keep * (new - state), keep, reset, own, new
+def _thirds(gates: np.ndarray) -> np.ndarray:
+    """The columns of both gates and the new state as matrices of their own."""
+    return gates.reshape(len(gates), 3, HIDDEN).swapaxes(0, 1)
 
 
-def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chances before they are divided by their sum, and that sum."""
-    logits -= logits.max(axis=-1, keepdims=True)
+def step(p: dict[str, np.ndarray], state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The states after reading one more word each, and what backpropagation needs."""
+    x, s = np.ascontiguousarray(_thirds(p["input"].take(words, axis=0))), state @ _thirds(p["state"])
+    gates, new, own = x[:2], x[2], s[2]
+    gates += s[:2]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    keep, reset = gates
+    new += reset * own
+    np.tanh(new, out=new)
+    after = new - state
+    after *= keep
+    after += state
+    return after, keep, reset, own, new
+
+
+def _chances(logits: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turns ``logits`` into chances that are not yet divided by their sum; returns the logarithm of each row's chance ``at`` its word, and the sums."""
+    if len(logits) and (logits.max() > 80 or logits.min() < -80):  # others have exponentials that a float32 can hold
+        logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
-    return logits, (logits @ np.ones(logits.shape[-1], logits.dtype))[..., None]
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
+    return np.log(logits[np.arange(len(at)), at] / total + 1e-30), total
 
 
 def output(p: dict[str, np.ndarray], states: np.ndarray, words: np.ndarray, gradient: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log-probability of each word after its state; with ``gradient``, adds to it and returns the states' gradient.
 
-    States whose words share a class are laid out in blocks, so that all
-    classes are computed in one batched product.
+    States are put in the order of their words' classes, so each class is one
+    matrix product.  Gradients need the chances less 1 at the word itself; the
+    division by their sum is left to the states, which are much narrower.
     """
-    rows, size, rare = np.arange(len(words)), p["word"].shape[2], p["class"].shape[1] - 1
+    size, rare = p["word"].shape[2], p["class"].shape[1] - 1
     classes = np.where(words == len(p["input"]) - 1, rare, words // size)
-    chance, total = _softmax(states @ p["class"] + p["class_bias"])
-    logs, back = np.log(chance[rows, classes] / total[:, 0] + 1e-30), None
+    order = np.argsort(classes.astype(np.min_scalar_type(rare)), kind="stable")  # small numbers sort faster; rare words come last
+    states, classes = states.take(order, axis=0), classes[order]
+    logits = states @ p["class"]
+    logits += p["class_bias"]
+    found, total = _chances(logits, classes)
     if gradient is not None:
-        chance /= total
-        chance[rows, classes] -= 1
-        gradient["class"] += states.T @ chance
-        gradient["class_bias"] += chance.sum(axis=0)
-        back = chance @ p["class"].T
-
-    counts = np.bincount(classes, minlength=rare + 1)[:rare]
-    own = np.argsort(classes, kind="stable")[: counts.sum()]  # rare words come last
-    if not len(own):
-        return logs, back
-    blocks = -(-counts // BLOCK)
-    of = np.repeat(np.arange(rare), blocks)
-    shift = (np.cumsum(blocks) - blocks) * BLOCK - (np.cumsum(counts) - counts)
-    at = rows[: len(own)] + np.repeat(shift, counts)
-    placed = np.zeros((len(of) * BLOCK, HIDDEN), np.float32)
-    placed[at] = states[own]
-    placed = placed.reshape(-1, BLOCK, HIDDEN)
-    weights = p["word"][of]
-    chance, total = _softmax(placed @ weights + p["word_bias"][of][:, None])
-    flat, word = chance.reshape(-1, size), words[own] % size
-    logs[own] += np.log(flat[at, word] / total.reshape(-1)[at] + 1e-30)
-    if gradient is not None:
-        chance /= total
-        flat[at, word] -= 1
-        empty = np.ones(len(flat), bool)
-        empty[at] = False
-        flat[empty] = 0
-        used = np.flatnonzero(counts)
-        first = (np.cumsum(blocks) - blocks)[used]
-        gradient["word"][used] += np.add.reduceat(placed.transpose(0, 2, 1) @ chance, first)
-        gradient["word_bias"][used] += np.add.reduceat(chance.sum(axis=1), first)
-        back[own] += (chance @ weights.transpose(0, 2, 1)).reshape(-1, HIDDEN)[at]
-    return logs, back
+        logits[np.arange(len(words)), classes] -= total
+        gradient["class"] += (states / total[:, None]).T @ logits
+        gradient["class_bias"] += (1 / total) @ logits
+        back = logits @ p["class"].T
+        back /= total[:, None]
+
+    ends = np.searchsorted(classes, np.arange(rare), "right").tolist()
+    parts = [(c, start, end) for c, (start, end) in enumerate(zip([0, *ends], ends)) if end > start]
+    own = slice(0, ends[-1] if ends else 0)
+    logits, word = np.empty((own.stop, size), states.dtype), words[order[own]] % size
+    for c, start, end in parts:
+        part = logits[start:end]
+        np.matmul(states[start:end], p["word"][c], out=part)
+        part += p["word_bias"][c]
+    in_class, total = _chances(logits, word)
+    found[own] += in_class
+    logs = np.empty_like(found)
+    logs[order] = found
+    if gradient is None:
+        return logs, None
+    logits[np.arange(len(word)), word] -= total
+    share = 1 / total
+    scaled, of_words = states[own] * share[:, None], np.empty((len(word), HIDDEN), states.dtype)
+    for c, start, end in parts:
+        part = logits[start:end]
+        gradient["word"][c] += scaled[start:end].T @ part
+        gradient["word_bias"][c] += share[start:end] @ part
+        np.matmul(part, p["word"][c].T, out=of_words[start:end])
+    back[own] += of_words * share[:, None]
+    unsorted = np.empty_like(back)
+    unsorted[order] = back
+    return logs, unsorted
 
 
 def gradients(p: dict[str, np.ndarray], state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, end: int, gradient: dict[str, np.ndarray]) -> tuple[np.ndarray, float]:
@@ -104,30 +125,47 @@ def gradients(p: dict[str, np.ndarray], state: np.ndarray, inputs: np.ndarray, t
 
     The state starts anew after each ``end``.  Targets below 0 only fill up the window.
     """
-    past, states = [], []
-    for words in inputs:
-        fresh = (words != end).astype(np.float32)[:, None]
+    past, states = [], [state]
+    fresh = (inputs != end).astype(state.dtype)[..., None]
+    for words, goes_on in zip(inputs, fresh):
         after, *rest = step(p, state, words)
-        past.append((state, fresh, *rest))
-        state = after * fresh
+        past.append(rest)
+        after *= goes_on
+        state = after
         states.append(state)
-    flat, real = targets.reshape(-1), np.flatnonzero(targets.reshape(-1) >= 0)
-    back = np.zeros((len(flat), HIDDEN), np.float32)
-    logs, back[real] = output(p, np.concatenate(states)[real], flat[real], gradient)
+    states = np.stack(states)
+    flat = targets.reshape(-1)
+    if flat.min() >= 0:
+        logs, back = output(p, states[1:].reshape(-1, HIDDEN), flat, gradient)
+    else:
+        real, back = np.flatnonzero(flat >= 0), np.zeros((len(flat), HIDDEN), state.dtype)
+        logs, back[real] = output(p, states[1:].reshape(-1, HIDDEN)[real], flat[real], gradient)
     back = back.reshape(*inputs.shape, HIDDEN)
-    carried, of_inputs = np.zeros_like(state), np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
+
+    # All that does not depend on later steps is computed for the whole window.
+    before, (keep, reset, own, new) = states[:-1], map(np.stack, zip(*past))
+    stays = 1 - keep
+    of_keep, of_new, of_reset = (new - before) * keep * stays * fresh, keep * (1 - new * new) * fresh, own * reset * (1 - reset)
+    stays *= fresh
+    carried, of_new_state, of_states, weights = np.zeros_like(state), np.empty_like(keep), np.empty((3, *keep.shape), state.dtype), np.ascontiguousarray(_thirds(p["state"]).swapaxes(1, 2))
     for t in range(len(inputs) - 1, -1, -1):
-        before, fresh, keep, reset, own, new = past[t]
-        d = (back[t] + carried) * fresh
-        d_new = d * keep * (1 - new * new)
-        of_inputs[t] = np.concatenate([d * (new - before) * keep * (1 - keep), d_new * own * reset * (1 - reset), d_new], axis=1)
-        d_state = of_inputs[t].copy()
-        d_state[:, 2 * HIDDEN :] *= reset
-        gradient["state"] += before.T @ d_state
-        carried = d * (1 - keep) + d_state @ p["state"].T
-    order = np.argsort(inputs, axis=None, kind="stable")
-    words, first = np.unique(inputs.reshape(-1)[order], return_index=True)
-    gradient["input"][words] += np.add.reduceat(of_inputs.reshape(-1, 3 * HIDDEN)[order], first)
+        d, d_new, now = back[t] + carried, of_new_state[t], of_states[:, t]
+        np.multiply(d, of_new[t], out=d_new)
+        np.multiply(d, of_keep[t], out=now[0])
+        np.multiply(d_new, of_reset[t], out=now[1])
+        np.multiply(d_new, reset[t], out=now[2])
+        d *= stays[t]
+        for part in now @ weights:
+            d += part
+        carried = d
+    flat_before = before.reshape(-1, HIDDEN).T
+    gradient["state"] += np.hstack([flat_before @ part.reshape(-1, HIDDEN) for part in of_states])
+    words = inputs.reshape(-1)
+    order = np.argsort(words, kind="stable")
+    words = words[order]
+    first = np.flatnonzero(np.diff(words, prepend=-1))
+    of_inputs = np.hstack([part.reshape(-1, HIDDEN).take(order, axis=0) for part in (*of_states[:2], of_new_state)])
+    gradient["input"][words[first]] += np.add.reduceat(of_inputs, first)
     return state, float(logs.sum())
 
 
@@ -142,38 +180,49 @@ def train(p: dict[str, np.ndarray], stream: np.ndarray, end: int) -> None:
     gradient = {k: np.zeros_like(v) for k, v in p.items()}
     state = np.zeros((lanes, HIDDEN), np.float32)
     for at in range(0, length, STEPS):
-        window, ahead = inputs[at : at + STEPS], targets[at : at + STEPS]
-        state, _ = gradients(p, state, window, ahead, end, gradient)
-        classes = np.unique(ahead[ahead >= 0] // p["word"].shape[2])
-        classes = classes[classes < len(p["word"])]
-        touched = {"input": np.unique(window), "word": classes, "word_bias": classes}  # all other rows have no gradient
+        window = np.ascontiguousarray(inputs[at : at + STEPS])
+        state, _ = gradients(p, state, window, np.ascontiguousarray(targets[at : at + STEPS]), end, gradient)
         for k, g in gradient.items():
-            rows = touched.get(k, slice(None))
-            own = g[rows] / lanes
-            seen[k][rows] += own * own
-            p[k][rows] -= RATE * own / np.sqrt(seen[k][rows])
+            rows = np.flatnonzero(np.bincount(window.reshape(-1))) if k == "input" else slice(None)  # other words have no gradient as inputs
+            own = g[rows] / np.float32(lanes)
+            change = own * np.float32(RATE)
+            own *= own
+            seen[k][rows] += own
+            change /= np.sqrt(seen[k][rows])
+            p[k][rows] -= change
             g[rows] = 0
 
 
 def score(p: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
-    """Natural log-probability of each whole text; its state is carried on to its last word."""
+    """Natural log-probability of each whole text; its state is carried on to its last word.
+
+    Texts of similar length are read side by side.
+    """
     totals = np.zeros(len(texts))
     order = np.array(sorted(range(len(texts)), key=lambda i: -len(texts[i])), np.int64)
-    lengths = np.array([len(texts[i]) for i in order], np.int64)
-    flat, starts = np.concatenate([texts[i] for i in order]) if len(texts) else np.empty(0, np.int64), np.cumsum(lengths) - lengths
-    state, held, states, words, of = np.zeros((len(texts), HIDDEN), np.float32), 0, [], [], []
-    for t in range(lengths[0] if len(texts) else 0):
-        active = int(np.searchsorted(-lengths, -t))  # texts longer than t
-        now = flat[starts[:active] + t]
-        if t:
-            state = step(p, state[:active], before[:active])[0]
-        states.append(state[:active])
-        words.append(now)
-        of.append(active)
-        before, held = now, held + active
-        if held >= AT_ONCE or t == lengths[0] - 1:
-            logs, _ = output(p, np.concatenate(states), np.concatenate(words))
-            rows = np.concatenate([order[:n] for n in of])
-            totals += np.bincount(rows, logs, len(texts))
-            held, states, words, of = 0, [], [], []
+    held, states, words, of = 0, [], [], []
+
+    def settle() -> None:
+        logs, _ = output(p, np.concatenate(states), np.concatenate(words))
+        totals[:] += np.bincount(np.concatenate(of), logs, len(texts))
+
+    for start in range(0, len(order), SCORED):
+        own = order[start : start + SCORED]
+        lengths = np.array([len(texts[i]) for i in own], np.int64)
+        flat, starts = np.concatenate([texts[i] for i in own]), np.cumsum(lengths) - lengths
+        active_at = np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()  # how many texts are longer than each step
+        state = np.zeros((len(own), HIDDEN), np.float32)
+        for t, active in enumerate(active_at):
+            now = flat[starts[:active] + t]
+            if t:
+                state = step(p, state[:active], before[:active])[0]
+            states.append(state[:active])
+            words.append(now)
+            of.append(own[:active])
+            before, held = now, held + active
+            if held >= AT_ONCE:
+                settle()
+                held, states, words, of = 0, [], [], []
+    if held:
+        settle()
     return totals

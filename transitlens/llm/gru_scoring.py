@@ -11,17 +11,17 @@ from __future__ import annotations
 
 import pickle
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from transitlens.llm import gru
 from transitlens.llm.tables import documents, saved, texts
+from transitlens.llm.word_table import split_words
 
 #: Fewest words that the model tells apart in a large corpus, and words whose counts are sent to every task.
 VOCABULARY, KNOWN = 2_048, 100_000
@@ -29,8 +29,6 @@ VOCABULARY, KNOWN = 2_048, 100_000
 AVERAGED = 8
 #: One document in so many, by a checksum of its id, is held out.
 FOLDS, HELD_OUT = 5, 1
-#: Different words that a task counts before it hands them on.
-COUNTED = 500_000
 #: Stands for the end of a text, which counts as a word.
 END = b""
 
@@ -44,17 +42,33 @@ def held_out(doc_id: int | None) -> bool:
     return zlib.crc32(str("" if doc_id is None else doc_id).encode()) % FOLDS == HELD_OUT
 
 
+def _training(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of a batch that aren't held out."""
+    return batch.column("text").filter(pa.array([not held_out(doc_id) for doc_id in batch.column("doc_id").to_pylist()], pa.bool_()))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-    out = lambda: pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            if not held_out(doc_id):
-                counts.update(words_of(text))
-                if len(counts) > COUNTED:
-                    yield out()
-                    counts.clear()
-    yield out()
+        if len(own := _training(batch)):
+            counts = pc.value_counts(split_words(pc.ascii_lower(own))[0])
+            yield pa.record_batch([counts.field("values").cast(pa.binary()), counts.field("counts")], ["word", "n"])
+            yield pa.record_batch([pa.array([END], pa.binary()), pa.array([len(own)], pa.int64())], ["word", "n"])
+
+
+def numbered(all_texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each word's place in ``known``, or its length if it isn't there; where each text ends; and the words that aren't there.
+
+    A-Z are read in lower case.  After its words each text has an end, which is the first of ``known``.
+    """
+    words, counts = split_words(pc.ascii_lower(all_texts))
+    words = words.cast(pa.binary())
+    found = pc.index_in(words, value_set=known)
+    ends = np.cumsum(counts + 1)
+    is_word = np.ones(len(words) + len(counts), bool)
+    is_word[ends - 1] = False
+    numbers = np.zeros(len(is_word), np.int64)
+    numbers[is_word] = found.fill_null(len(known)).to_numpy()
+    return numbers, ends, words.filter(found.is_null())
 
 
 def frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
@@ -86,21 +100,21 @@ def vocabulary(total: int) -> int:
     return min(KNOWN, max(VOCABULARY, int(total**0.5)))
 
 
-def _train(model: dict[str, np.ndarray], numbers: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _train(model: dict[str, np.ndarray], words: list[bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, trained, held, size = {k: v.copy() for k, v in model.items()}, 0, [], 0
+        known = pa.array(words, pa.binary())
 
         def learn() -> int:
             stream = np.concatenate(held)
-            gru.train(own, stream, numbers[END])
+            gru.train(own, stream, 0)
             return len(stream)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                if held_out(doc_id):
-                    continue
-                held.append(np.fromiter(map(numbers.get, words := words_of(text), repeat(len(numbers))), np.int64, len(words)))
-                size += len(words)
+            numbers, ends, _ = numbered(_training(batch), known)
+            for text in np.split(numbers, ends[:-1]) if len(ends) else []:
+                held.append(text)
+                size += len(text)
                 if size > 2_000_000:
                     trained += learn()
                     held, size = [], 0
@@ -125,10 +139,11 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def trained(all_texts: DataFrame, model: dict[str, np.ndarray], numbers: dict[bytes, int]) -> tuple[dict[str, np.ndarray], int]:
     """The model after one pass over all texts that aren't held out, and how many words these have.
 
+    ``numbers`` has those words that the model tells apart; the end of a text is number 0.
     Each task trains on its own texts; the parameters are averaged in a tree.
     """
     schema = "model binary, n long"
-    parts = saved(all_texts.mapInArrow(_train(model, numbers), schema).where("n > 0"), "models")
+    parts = saved(all_texts.mapInArrow(_train(model, sorted(numbers, key=numbers.get)), schema).where("n > 0"), "models")
     left = parts.count()
     while left > 1:
         left = -(-left // AVERAGED)
@@ -141,27 +156,23 @@ def _score(model: dict[str, np.ndarray], known) -> Callable[[Iterator[pa.RecordB
     """Per text: what the model and the known words give, and the words still to be looked up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = known.value
-        numbers, rare = {word: i for i, word in enumerate(words)}, len(model["input"]) - 1
+        words, rare = pa.array(words, pa.binary()), len(model["input"]) - 1
         logs = np.append(np.log10(np.asarray(counts) + 0.5), 0.0)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            ids, all_texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            inputs, of_known, of_rare, n_known, n_rare, unknown = [], [], [], [], [], []
-            for text in all_texts:
-                own = words_of(text)
-                at = np.fromiter(map(numbers.get, own, repeat(len(words))), np.int64, len(own))
-                inputs.append(np.minimum(at, rare))
-                of_known.append(logs[at].sum())
-                of_rare.append(logs[at[at >= rare]].sum())
-                n_rare.append(int((at >= rare).sum()))
-                missing = np.flatnonzero(at == len(words))
-                n_known.append(len(own) - len(missing))
-                unknown.append([own[i] for i in missing])
-            by_model = gru.score(model, inputs) / np.log(10)
+            if not len(batch):
+                continue
+            ids = batch.column("doc_id").to_pylist()
+            numbers, ends, missing = numbered(batch.column("text"), words)
+            per_text = lambda values: np.add.reduceat(values, np.append(0, ends[:-1]))  # each text has its end at least
+            n_tokens, is_rare, is_unknown, own = np.diff(ends, prepend=0), numbers >= rare, numbers == len(words), logs[numbers]
+            n_unknown = per_text(is_unknown.astype(np.int64))
+            by_model = gru.score(model, np.split(np.minimum(numbers, rare), ends[:-1])) / np.log(10)
+            unknown = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_unknown)), pa.int32()), missing)
             columns = {
                 "row": pa.array(range(row, row + len(ids)), pa.int64()), "doc_id": batch.column("doc_id"), "held_out": pa.array(map(held_out, ids), pa.bool_()),
-                "n_tokens": pa.array(map(len, inputs), pa.int64()), "n_known": pa.array(n_known, pa.int64()), "n_rare": pa.array(n_rare, pa.int64()),
-                "of_known": pa.array(of_known, pa.float64()), "of_rare": pa.array(of_rare, pa.float64()), "by_model": pa.array(by_model, pa.float64()), "unknown": pa.array(unknown, pa.list_(pa.binary())),
+                "n_tokens": pa.array(n_tokens), "n_known": pa.array(n_tokens - n_unknown), "n_rare": pa.array(per_text(is_rare.astype(np.int64))),
+                "of_known": pa.array(per_text(own)), "of_rare": pa.array(per_text(own * is_rare)), "by_model": pa.array(by_model), "unknown": unknown,
             }
             yield pa.record_batch(list(columns.values()), list(columns))
             row += len(ids)
