@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from transitlens.operators import matrices
+from transitlens.operators.cleaning import clean_export
 from transitlens.operators.clustering import cluster_sums
+from transitlens.operators.layout import standard_layout
 from transitlens.operators.nearest import nearest_rows
 
 
@@ -23,3 +25,12 @@ def test_fits_share_a_pass():
         for c, line in enumerate(sums):
             own = labels == c
             assert line == pytest.approx(np.concatenate([[own.sum(), distance[own].sum()], rows[own].sum(axis=0)]))
+
+
+def test_cleaning_reads_all_cells_by_one_expression(spark):
+    """One for each cell makes code that is too long to be compiled."""
+    slots = standard_layout().column_names
+    export = spark.createDataFrame([["a", *("1", " 2.5 ", None, "x", "NaN"), *["0"] * (len(slots) - 5)]], ["cardId", *slots])
+    cleaned, _ = clean_export(export)
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 2
+    assert cleaned.first().slots == [1.0, 2.5] + [0.0] * (len(slots) - 2)

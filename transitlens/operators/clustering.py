@@ -44,15 +44,21 @@ def cluster_sums(rows: np.ndarray, fits: Sequence[np.ndarray]) -> np.ndarray:
     """
     centres = np.vstack(fits)
     norms, lengths = np.einsum("ij,ij->i", rows, rows), np.einsum("ij,ij->i", centres, centres)
-    about, own, start = lengths - 2 * rows @ centres.T, np.zeros((len(centres), len(rows))), 0
+    about, own, start = centres @ rows.T, np.empty((len(centres), len(rows))), 0
+    about *= -2
+    about += lengths[:, None]
     for fit in fits:
-        near = about[:, start : start + len(fit)]
-        labels = near.argmin(axis=1)
-        margin = 1e-12 * rows.shape[1] * (norms + lengths[start : start + len(fit)].max())
-        unsure = np.flatnonzero((near <= (near.min(axis=1) + margin)[:, None]).sum(axis=1) > 1)
+        near = about[start : start + len(fit)]
+        nearest = near <= near.min(axis=0) + 1e-12 * rows.shape[1] * (norms + lengths[start : start + len(fit)].max())
+        found = nearest.sum(axis=0, dtype=np.int32)
+        unsure = np.flatnonzero(found != 1)
         if len(unsure):
-            labels[unsure] = nearest_rows(rows[unsure], fit)[0]
-        own[start + labels, np.arange(len(rows))] = 1
+            labels, several = near[:, unsure].argmin(axis=0), found[unsure] > 1
+            if several.any():
+                labels[several] = nearest_rows(rows[unsure[several]], fit)[0]
+            nearest[:, unsure] = False
+            nearest[labels, unsure] = True
+        own[start : start + len(fit)] = nearest
         start += len(fit)
     sizes, totals = own.sum(axis=1), own @ rows
     distance = own @ norms - 2 * np.einsum("ij,ij->i", totals, centres) + sizes * lengths
