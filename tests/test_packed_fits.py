@@ -30,7 +30,7 @@ def test_fits_share_a_pass():
 def test_cleaning_reads_all_cells_by_one_expression(spark):
     """One for each cell makes code that is too long to be compiled."""
     slots = standard_layout().column_names
-    export = spark.createDataFrame([["a", *("1", " 2.5 ", None, "x", "NaN"), *["0"] * (len(slots) - 5)]], ["cardId", *slots])
+    export = spark.createDataFrame([["a", *("1", " 2.5 ", None, "x", "NaN"), *["0"] * (len(slots) - 5)]], ", ".join(f"{c} string" for c in ["cardId", *slots]))
     cleaned, _ = clean_export(export)
     assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 2
     assert cleaned.first().slots == [1.0, 2.5] + [0.0] * (len(slots) - 2)
