@@ -17,7 +17,7 @@ from transitlens.llm.near_dedup import near_duplicates
 from transitlens.llm.packing import packed_sequences
 from transitlens.llm.quality import good_rows
 from transitlens.llm.secret_scan import redacted, with_secrets
-from transitlens.llm.tables import documents, saved
+from transitlens.llm.tables import documents, saved, saved_alone
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -55,15 +55,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
     keyed = _keyed(docs)
-    copies = exact_duplicates(_by_row(keyed)).where("group_size > 1").select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
-    return _one_of_each(keyed, saved(copies, "corpus-copies"), largest=True)
+    copies = lambda: exact_duplicates(_by_row(keyed)).where("group_size > 1").select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
+    return _one_of_each(keyed, saved_alone(copies, "corpus-copies"), largest=True)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     keyed = _keyed(docs)
-    groups = near_duplicates(_by_row(keyed)).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
-    return _one_of_each(keyed, saved(groups, "corpus-groups"), largest=False)
+    groups = lambda: near_duplicates(_by_row(keyed)).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    return _one_of_each(keyed, saved_alone(groups, "corpus-groups"), largest=False)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

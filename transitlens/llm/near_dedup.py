@@ -39,6 +39,8 @@ SIZE = BATCHES[-1]
 BLOCK, ROOM = 2_000, 4_000_000
 #: Links that a document proposes at first: in one bucket, and in all, most similar first.
 PROPOSALS, ALL_PROPOSALS = 2, 4
+#: Hash values of ids that are told apart when texts are picked for a comparison; a bit each, so 2 MB.
+SPOTS = 2**24
 
 _SIGNED = "doc_id long, named boolean, n_shingles long, words binary, signature binary"
 
@@ -223,6 +225,17 @@ def _with_ids(docs: DataFrame) -> DataFrame:
     return rows.where("doc_id is not null").withColumn("named", F.lit(True)).union(saved(unnamed, "texts-without-id"))
 
 
+def picked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """All ``texts`` whose doc_id is among ``ids``, and a few others that share a hash value with one.
+
+    Joining texts moves each of them across the cluster; after this, only those that the join can use.
+    """
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(SPOTS))
+    place, bit = F.shiftright(spot, 6).alias("place"), F.pmod(spot, F.lit(64)).cast("int")
+    marks = ids.select(place, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mark")).groupBy("place").agg(F.bit_or("mark").alias("marks"))
+    return texts.select("*", place).join(F.broadcast(marks), "place").where(F.getbit("marks", bit) == 1).drop("place", "marks")
+
+
 def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     """The group of near-duplicates of each row of ``docs``: doc_id, n_shingles, component_id, kept.
 
@@ -248,14 +261,16 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
         .groupBy("n", "who", "least").agg(F.min(F.struct("band", "bucket", "blocks")).alias("b")).select("b.bucket", "b.blocks")
     )
     members = saved(bands.drop("n_shingles").join(buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks")), "buckets")
-    signatures, text = distinct.select("doc_id", "signature"), all_texts.select("doc_id", "text").dropDuplicates(["doc_id"])
+    signatures = distinct.select("doc_id", "signature")
+    texts_of = lambda ids: picked(all_texts.select("doc_id", "text"), ids).dropDuplicates(["doc_id"])
     sort = lambda df: df.repartition("bucket", "p", "q").sortWithinPartitions("bucket", "p", "q")
 
     # First each block by itself.
     own_block = members.select("bucket", "doc_id", F.col("own").alias("p"), F.col("own").alias("q")).join(signatures, "doc_id")
     pairs = sort(own_block).mapInArrow(_by_bucket(_propose, ("doc_id", "signature"), ["a", "b", "equal"]), "a long, b long, equal long").distinct()
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("equal"), "b"))
-    pairs = pairs.withColumn("rank", rank).where(F.col("rank") <= ALL_PROPOSALS).select("a", "b")
+    pairs = saved(pairs.withColumn("rank", rank).where(F.col("rank") <= ALL_PROPOSALS).select("a", "b"), "pairs-proposed")
+    text = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     text_of = lambda name: text.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     links = saved(pairs.join(text_of("b"), "b").join(text_of("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long"), "links-proposed")
     groups = components(links)
@@ -266,8 +281,9 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     placed = placed.join(apart, "bucket", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
         "bucket", "band", "doc_id", "component", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), (F.col("own") > F.col("other")).cast("int").alias("side")
     )
+    placed = saved(placed, "buckets-apart")
     columns = ("doc_id", "component", "side", "signature", "text", "band")
-    last = sort(placed.join(signatures, "doc_id").join(text, "doc_id")).mapInArrow(_by_bucket(_join, columns, ["a", "b"]), "a long, b long")
+    last = sort(placed.join(signatures, "doc_id").join(texts_of(placed), "doc_id")).mapInArrow(_by_bucket(_join, columns, ["a", "b"]), "a long, b long")
     groups = components(saved(last, "links-joined").union(groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))))
     named = distinct.select("words", F.col("doc_id").alias("first")).join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select("words", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")

@@ -49,5 +49,17 @@ def fresh_output(spark: SparkSession, label: str) -> str:
 
 def remove_at_end(spark: SparkSession, path: str) -> None:
     """Have a working table that this run wrote removed when the Spark application ends."""
+    files, folder = _located(spark, path)
+    files.deleteOnExit(folder)
+
+
+def remove_now(spark: SparkSession, path: str) -> None:
+    """Remove a working table that this run wrote and that nothing reads any more."""
+    files, folder = _located(spark, path)
+    files.delete(folder, True)
+
+
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system of ``path``, and ``path`` as it names it."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
