@@ -9,8 +9,9 @@ left is confirmed on the full shingle sets.
 Only groups matter, so pairs inside a known group are never looked at again.
 At first documents propose a few links each, which joins most copies.  Then the
 buckets that still hold documents of different groups are settled where they
-are compared: tasks get the texts, join groups as they confirm links, and
-return only these links, never the pairs that they refute.
+are compared.  By signatures alone, tasks first find the documents that may
+still be linked there.  Only these bring their texts: tasks join groups as they
+confirm links, and return only these links, never the pairs that they refute.
 """
 
 from __future__ import annotations
@@ -39,10 +40,12 @@ SIZE = BATCHES[-1]
 BLOCK, ROOM = 2_000, 4_000_000
 #: Links that a document proposes at first: in one bucket, and in all, most similar first.
 PROPOSALS, ALL_PROPOSALS = 2, 4
-#: Hash values of ids that are told apart when texts are picked for a comparison; a bit each, so 2 MB.
+#: Hash values of ids that are told apart when texts or signatures are picked for a comparison; a bit each, so 2 MB.
 SPOTS = 2**24
 
-_SIGNED = "doc_id long, named boolean, n_shingles long, words binary, signature binary"
+_SIGNED = "doc_id long, n_shingles long, words binary, signature binary"
+#: A document's place in a bucket: the pair of blocks (p, q) in which it is compared, and its side there.
+_PLACE = ("bucket", "p", "q", "side", "band", "doc_id", "component")
 
 
 def shingles(text: str) -> np.ndarray:
@@ -74,16 +77,28 @@ def signature(own: np.ndarray) -> np.ndarray:
     return least.astype(np.uint16)
 
 
+def _words(text: str) -> bytes | None:
+    """A digest of the text's words, the same for all texts with these words; None without words."""
+    words = b" ".join(text.encode().lower().split())
+    return hashlib.blake2b(words, digest_size=16).digest() if words else None
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = pa.array(map(_words, batch.column("text").to_pylist()), pa.binary())
+        yield pa.record_batch([batch.column("doc_id"), batch.column("named"), words], ["doc_id", "named", "words"])
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, words, signed = [], [], []
         for text in batch.column("text").to_pylist():
             own = shingles(text)
             sizes.append(len(own))
-            words.append(hashlib.blake2b(b" ".join(text.encode().lower().split()), digest_size=16).digest() if len(own) else None)
+            words.append(_words(text))
             signed.append(signature(own).tobytes() if len(own) else None)
-        columns = [batch.column("doc_id"), batch.column("named"), pa.array(sizes, pa.int64()), pa.array(words, pa.binary()), pa.array(signed, pa.binary())]
-        yield pa.record_batch(columns, ["doc_id", "named", "n_shingles", "words", "signature"])
+        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(words, pa.binary()), pa.array(signed, pa.binary())]
+        yield pa.record_batch(columns, ["doc_id", "n_shingles", "words", "signature"])
 
 
 @lru_cache
@@ -135,22 +150,41 @@ def _shares_first(one: np.ndarray, others: np.ndarray, band: int) -> np.ndarray:
     return (others[:, : BAND * BANDS] == one[: BAND * BANDS]).reshape(len(others), BANDS, BAND).all(axis=2).argmax(axis=1) == band
 
 
-def joined(ids: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np.ndarray, texts: list[str], band: int) -> list[tuple[int, int]]:
-    """Links that join all documents of a bucket that links can join, given the groups that they are in already.
+def _turns(ids: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, int]:
+    """The order in which documents are compared with later ones, and how many get a turn; the largest group needs none, as all others are compared with it."""
+    _, number, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    return np.lexsort((ids, number, sizes[number])), len(ids) - sizes.max()
+
+
+def _rivals(i: int, later: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np.ndarray, band: int) -> np.ndarray:
+    """Those of the rows ``later`` that may be linked with row ``i`` and are in another group.
 
     Only pairs across the two sides count if both are there.  A pair that
     shares several bands is only compared in the first.
     """
-    links, own = [], {}
-    both = side.min() != side.max()
-    _, groups, sizes = np.unique(groups, return_inverse=True, return_counts=True)
-    order = np.lexsort((ids, groups, sizes[groups]))  # the largest group needs no turn: all others are compared with it
+    later = later[(groups[later] != groups[i]) & ((side[later] != side[i]) | (side.min() == side.max()))]
+    later = later[similar(signed[i], signed[later])[0]]
+    return later[_shares_first(signed[i], signed[later], band)]
+
+
+def undecided(ids: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np.ndarray, band: int) -> np.ndarray:
+    """The rows of a bucket that may be linked with one of another group, by their signatures."""
+    order, turns = _turns(ids, groups)
+    found = np.zeros(len(ids), bool)
+    for at, i in enumerate(order[:turns]):
+        later = _rivals(i, order[at + 1 :], groups, side, signed, band)
+        found[later] = True
+        found[i] |= len(later) > 0
+    return np.flatnonzero(found)
+
+
+def joined(ids: np.ndarray, groups: np.ndarray, side: np.ndarray, signed: np.ndarray, texts: list[str], band: int) -> list[tuple[int, int]]:
+    """Links that join all documents of a bucket that links can join, given the groups that they are in already."""
+    links, own, groups = [], {}, groups.copy()
+    order, turns = _turns(ids, groups)
     shingles_of = lambda row: own[row] if row in own else own.setdefault(row, shingles(texts[row]))
-    for at, i in enumerate(order[: -sizes.max()]):
-        later = order[at + 1 :]
-        later = later[(groups[later] != groups[i]) & ((side[later] != side[i]) | (not both))]
-        later = later[similar(signed[i], signed[later])[0]]
-        later = later[_shares_first(signed[i], signed[later], band)]
+    for at, i in enumerate(order[:turns]):
+        later = _rivals(i, order[at + 1 :], groups, side, signed, band)
         if not len(later):
             continue
         mine, theirs = shingles_of(i), [shingles_of(row) for row in later]
@@ -183,8 +217,17 @@ def _propose(bucket: dict[str, list]) -> list[tuple]:
     return proposed(np.array(bucket["doc_id"], np.int64), _signatures(bucket))
 
 
+def _members(bucket: dict[str, list]) -> Iterator[np.ndarray]:
+    return (np.array(bucket[c], np.int64) for c in ("doc_id", "component", "side"))
+
+
+def _open(bucket: dict[str, list]) -> list[tuple]:
+    rows = undecided(*_members(bucket), _signatures(bucket), bucket["band"][0])
+    return list({tuple(bucket[c][row] for c in _PLACE) for row in rows})
+
+
 def _join(bucket: dict[str, list]) -> list[tuple]:
-    return joined(*(np.array(bucket[c], np.int64) for c in ("doc_id", "component", "side")), _signatures(bucket), bucket["text"], bucket["band"][0])
+    return joined(*_members(bucket), _signatures(bucket), bucket["text"], bucket["band"][0])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +269,7 @@ def _with_ids(docs: DataFrame) -> DataFrame:
 
 
 def picked(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """All ``texts`` whose doc_id is among ``ids``, and a few others that share a hash value with one.
+    """All ``texts`` (or signatures) whose doc_id is among ``ids``, and a few others that share a hash value with one.
 
     Joining texts moves each of them across the cluster; after this, only those that the join can use.
     """
@@ -249,24 +292,28 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     only such rows has a generated number as its ``component_id``.
     """
     all_texts = _with_ids(docs)
-    signed = saved(all_texts.mapInArrow(_sign, _SIGNED), "signatures")
-    alike = signed.where("words is not null").groupBy("words").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first")).select("words", "first.*")
-    distinct = saved(alike, "distinct-texts")
+    rows = saved(all_texts.mapInArrow(_read, "doc_id long, named boolean, words binary"), "texts-read")
+    signed = all_texts.mapInArrow(_sign, _SIGNED).where("words is not null")
+    distinct = saved(signed.groupBy("words").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first")).select("words", "first.*"), "distinct-texts")
     band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", 2 * BAND * i + 1, 2 * BAND))
     bands = distinct.select("doc_id", "n_shingles", F.posexplode(F.array(*(band(i) for i in range(BANDS)))).alias("band", "bucket"))
-    # Of buckets with the same documents, the first band's is compared.
-    blocks = F.ceil(F.greatest(F.count("*") / block, F.sum("n_shingles") / ROOM)).alias("blocks")
-    buckets = (
-        bands.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"), F.min("doc_id").alias("least"), F.min("band").alias("band"), blocks).where("n > 1")
-        .groupBy("n", "who", "least").agg(F.min(F.struct("band", "bucket", "blocks")).alias("b")).select("b.bucket", "b.blocks")
+    # Bands take the most room of all, so they are moved once: what a bucket holds is told to each of its documents.
+    whole = Window.partitionBy("bucket")
+    shared = bands.select(
+        "bucket", "band", "doc_id", F.count("*").over(whole).alias("n"), F.sum("n_shingles").over(whole).alias("room"),
+        F.bit_xor(F.xxhash64("doc_id")).over(whole).alias("who"), F.min("doc_id").over(whole).alias("least"),
     )
-    members = saved(bands.drop("n_shingles").join(buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks")), "buckets")
-    signatures = distinct.select("doc_id", "signature")
+    shared = saved(shared.where("n > 1"), "buckets-shared")
+    # Of buckets with the same documents, the first band's is compared.
+    blocks = F.ceil(F.greatest(F.col("n") / block, F.col("room") / ROOM)).alias("blocks")
+    buckets = shared.where("doc_id = least").groupBy("n", "who", "least").agg(F.min(F.struct("band", "bucket", blocks)).alias("b")).select("b.bucket", "b.blocks")
+    members = saved(shared.select("bucket", "band", "doc_id").join(buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks")), "buckets")
+    signatures_of = lambda ids: picked(distinct.select("doc_id", "signature"), ids)
     texts_of = lambda ids: picked(all_texts.select("doc_id", "text"), ids).dropDuplicates(["doc_id"])
     sort = lambda df: df.repartition("bucket", "p", "q").sortWithinPartitions("bucket", "p", "q")
 
     # First each block by itself.
-    own_block = members.select("bucket", "doc_id", F.col("own").alias("p"), F.col("own").alias("q")).join(signatures, "doc_id")
+    own_block = members.select("bucket", "doc_id", F.col("own").alias("p"), F.col("own").alias("q")).join(signatures_of(members), "doc_id")
     pairs = sort(own_block).mapInArrow(_by_bucket(_propose, ("doc_id", "signature"), ["a", "b", "equal"]), "a long, b long, equal long").distinct()
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("equal"), "b"))
     pairs = saved(pairs.withColumn("rank", rank).where(F.col("rank") <= ALL_PROPOSALS).select("a", "b"), "pairs-proposed")
@@ -282,13 +329,15 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
         "bucket", "band", "doc_id", "component", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), (F.col("own") > F.col("other")).cast("int").alias("side")
     )
     placed = saved(placed, "buckets-apart")
+    still = sort(placed.join(signatures_of(placed), "doc_id")).mapInArrow(_by_bucket(_open, (*_PLACE, "signature"), list(_PLACE)), ", ".join(f"{c} long" for c in _PLACE))
+    still = saved(still, "buckets-open")
     columns = ("doc_id", "component", "side", "signature", "text", "band")
-    last = sort(placed.join(signatures, "doc_id").join(texts_of(placed), "doc_id")).mapInArrow(_by_bucket(_join, columns, ["a", "b"]), "a long, b long")
+    last = sort(still.join(signatures_of(still), "doc_id").join(texts_of(still), "doc_id")).mapInArrow(_by_bucket(_join, columns, ["a", "b"]), "a long, b long")
     groups = components(saved(last, "links-joined").union(groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))))
-    named = distinct.select("words", F.col("doc_id").alias("first")).join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select("words", F.coalesce("component", "first").alias("component"))
+    named = distinct.select("words", "n_shingles", F.col("doc_id").alias("first")).join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select("words", "n_shingles", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
-    return signed.select("doc_id", "named", "n_shingles", "words").join(named, "words", "left").select(
-        F.when(F.col("named"), F.col("doc_id")).alias("doc_id"), "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+    return rows.join(named, "words", "left").select(
+        F.when(F.col("named"), F.col("doc_id")).alias("doc_id"), F.coalesce("n_shingles", F.lit(0).cast("long")).alias("n_shingles"), component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
 
