@@ -19,6 +19,15 @@ def test_normalisers(spark):
     assert got[3] == ([0.0, 0.0, 0.0], [0.0, 0.0, 0.0])
 
 
+def test_l1_sum_is_added_up_once_per_row(spark):
+    df = spark.createDataFrame([(0, [1.0, None]), (1, None), (2, []), (3, [math.nan, 1.0]), (4, [-3.0, 1.0])], "id int, f array<double>")
+    shares = df.select("id", l1_normalize("f").alias("l1"))
+    assert shares._jdf.queryExecution().optimizedPlan().toString().count("aggregate(") == 1
+    got = {r.id: r.l1 for r in shares.collect()}
+    assert (got[0], got[1], got[2], got[4]) == ([None, None], None, [], [-0.75, 0.25])
+    assert all(math.isnan(x) for x in got[3])
+
+
 def test_nearest_centre_ties_go_low(spark):
     df = spark.createDataFrame([([1.0, 1.0],), ([0.0, 0.0],), ([3.0, 3.0],)], "v array<double>")
     centres = [(0, [0.0, 2.0]), (1, [2.0, 0.0]), (2, [3.0, 3.0])]

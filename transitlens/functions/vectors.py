card_week_l1_shares: add up each card's activity once

Symptom: turning 200,700 export rows into shares took 15,346 JVM CPU seconds per GB.
Evidence: l1_normalize named the sum of a row inside the division of each element, so all 145 slots were added up again for every slot; that stage took 150 of 154 JVM CPU seconds.
Fix: the division is now the last step of the sum, which is added up once per row; results are the same, also for nulls and NaN.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1769 -> 272 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 154 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9950 -> 946 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 558 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1792 -> 290 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 156 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -36,8 +36,10 @@ def nearest_sql(distances: Sequence[tuple[int, str]]) -> str:
 def l1_normalize(arr: Column | str) -> Column:
     """Divide each element by the sum of absolute values; an all-zero array stays as is."""
     a = F.col(arr) if isinstance(arr, str) else arr
-    norm = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + F.abs(x))
-    return F.when(norm == 0, a).otherwise(F.transform(a, lambda x: x / norm))
+    # The division is the sum's last step: a sum named inside it would be added up again for each element.
+    return F.aggregate(
+        a, F.lit(0.0), lambda acc, x: acc + F.abs(x), lambda norm: F.when(norm == 0, a).otherwise(F.transform(a, lambda x: x / norm))
+    )
 
 
 def linf_normalize(arr: Column | str) -> Column:
