@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from transitlens.operators.layout import standard_layout
 from transitlens.streaming import taps as st
 
 T0 = dt.datetime(2026, 3, 2, 8, 10, 0)  # a Monday
@@ -50,6 +51,24 @@ def test_dedup_compares_with_the_clean_table_alone(spark, scratch):
     assert not os.path.exists(f"{root}/ck/state")
 
 
+def test_scoring_visits_only_used_slots(spark):
+    # Made-up feed: a re-sent copy, a card seen only in an hour without a slot (Monday 02:00), and one as near to both centres.
+    taps = [_tap(1, "c1", 0, 1), _tap(1, "c1", 0, 9), _tap(2, "c1", 5, 6), _tap(3, "c1", 60, 61), _tap(4, "c2", -6 * 60, 2), _tap(5, "c3", 120, 121)]
+    layout = standard_layout()
+    by_hour = layout.pos_by_week_hour()
+    low, high = [0.25] * layout.size, [0.25] * layout.size
+    low[by_hour[8]], high[by_hour[9]] = 2.0, 2.0
+    scored = st.segment_scoring_stream(spark.createDataFrame(taps, st.TAP_SCHEMA), layout, [(3, low), (7, high)])
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("filter(") == 1 and "zip_with(" not in plan
+    rest = (layout.size - 2) / 16
+    got = {r.card_id: (r.cluster, r.distance) for r in scored.collect()}
+    assert got == {"c1": (3, rest + 0.75**2), "c2": (3, rest + 4 + 1 / 16), "c3": (3, rest + 4 + 1 / 16 + 0.5)}
+    # Centres of another length have no distance.
+    short = st.segment_scoring_stream(spark.createDataFrame(taps, st.TAP_SCHEMA), layout, [(3, low[:-1]), (7, high[:-1])])
+    assert {(r.cluster, r.distance) for r in short.collect()} == {(3, None)}
+
+
 def _hourly(spark, src, root, batches):
     for batch in batches:
         _land(spark, src, batch)

@@ -14,17 +14,20 @@ def array_literal_sql(values: Sequence[float]) -> str:
     return "array(" + ", ".join(double_literal(v) for v in values) + ")"
 
 
-def squared_distance_sql(vec: str, centre: Sequence[float]) -> str:
-    """SQL: squared Euclidean distance between the array column ``vec`` and a fixed point.
+def used_positions_sql(vec: str, length: int) -> str:
+    """SQL: the positions, below ``length``, at which the array column ``vec`` isn't zero."""
+    return f"filter(sequence(0, {int(length) - 1}), p -> get({vec}, p) <> 0)"
 
-    Elements past the shorter of the two count as missing (null) - callers
-    check lengths.  The centre is one array literal, so the expression stays
-    small however long the vectors are.
+
+def squared_distance_sql(vec: str, used: str, centre: Sequence[float]) -> str:
+    """SQL: squared Euclidean distance between the array column ``vec`` and a fixed point; null if their lengths differ.
+
+    Only the positions in ``used`` are visited, all at which ``vec`` isn't
+    zero: ``|x - c|^2 = |c|^2 + sum of x (x - 2c)``, to which zeros add nothing.
     """
-    return (
-        f"aggregate(zip_with({vec}, {array_literal_sql(centre)}, (x, c) -> (x - c) * (x - c)), "
-        f"0.0D, (acc, d) -> acc + d)"
-    )
+    norm = double_literal(sum(float(c) * float(c) for c in centre))
+    term = f"get({vec}, p) * (get({vec}, p) - 2.0D * get({array_literal_sql(centre)}, p))"
+    return f"IF(size({vec}) = {len(centre)}, aggregate({used}, {norm}, (acc, p) -> acc + {term}), NULL)"
 
 
 def nearest_sql(distances: Sequence[tuple[int, str]]) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.calendar import hour, wall_clock_micros, weekday
-from ..functions.vectors import nearest_sql, squared_distance_sql
+from ..functions.vectors import nearest_sql, squared_distance_sql, used_positions_sql
 from ..operators import taps as tap_ops
 from ..operators.layout import WeekLayout
 from . import changelog
@@ -181,7 +181,8 @@ def segment_scoring_stream(taps: DataFrame, layout: WeekLayout, centres: Sequenc
     """Running ``(card_id, cluster, distance)`` from each card's entries in the export layout.
 
     State per card is its slot counts (one counter per layout slot); every
-    micro-batch re-scores the cards whose counts changed.
+    micro-batch re-scores the cards whose counts changed.  Most cards use few
+    slots, which are looked up once for all centres.
     """
     entries = tap_ops.counted_entries(taps).select(
         "tap_id", "card_id", weekday("tap_ts").alias("day"), hour("tap_ts").alias("hour")
@@ -192,9 +193,10 @@ def segment_scoring_stream(taps: DataFrame, layout: WeekLayout, centres: Sequenc
     counters = [F.count_if(F.col("pos") == p).alias(f"c{p}") for p in range(layout.size)]
     counts = placed.groupBy("card_id").agg(*counters)
     vec = "array(" + ", ".join(f"CAST(c{p} AS DOUBLE)" for p in range(layout.size)) + ")"
-    best = nearest_sql([(cid, squared_distance_sql("v", c)) for cid, c in centres])
+    best = nearest_sql([(cid, squared_distance_sql("v", "used", c)) for cid, c in centres])
     return (
         counts.selectExpr("card_id", f"{vec} AS v")
+        .selectExpr("card_id", "v", f"{used_positions_sql('v', layout.size)} AS used")
         .selectExpr("card_id", f"{best} AS best")
         .selectExpr("card_id", "best.cluster AS cluster", "best.distance AS distance")
     )
